@@ -101,3 +101,17 @@ def start_stream_stream_join(
     grows with the input; use the RocksDB state store for large inputs.
     """
     return append_to_table(band_members(player_stream, band_stream, salt), target, checkpoint)
+
+
+# ---- reference SQL (DuckDB, tables as views) for checking the results ----
+
+PLAYER_BAND_JOIN_SQL = """
+SELECT p.id AS player_id, p.name AS player_name, p.guitars, p.band,
+       b.name AS band_name, b.hometown, b.year
+FROM guitar_players p JOIN bands b ON p.band = b.id
+"""
+
+BAND_PLAYER_COUNTS_SQL = """
+SELECT band, count(DISTINCT id)::BIGINT AS players FROM guitar_players
+WHERE band IN (SELECT id FROM bands) GROUP BY band
+"""

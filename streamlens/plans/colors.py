@@ -107,3 +107,63 @@ def start_label_counts(stream: DataFrame, target: str, checkpoint: str) -> Strea
     return snapshot_to_table(
         running_count_by(parse_timed_lines(stream), ["color"]), target, checkpoint
     )
+
+
+# ---- reference SQL (DuckDB, tables as views) for checking the batch results ----
+
+_PARSED = """
+SELECT seq, arrival_batch, value,
+  CASE WHEN regexp_matches(split_part(value, ',', 1), '^-?[0-9]+$')
+       THEN try_cast(split_part(value, ',', 1) AS BIGINT) END AS ms,
+  CASE WHEN contains(value, ',') THEN split_part(value, ',', 2) END AS color
+FROM color_lines
+"""
+
+TIMED_LINE_PARSE_SQL = f"""
+SELECT seq, make_timestamp(ms * 1000) AS Created, color FROM ({_PARSED})
+"""
+
+COLOR_LINE_QUARANTINE_SQL = f"""
+SELECT seq, value, CASE WHEN ms IS NULL THEN 'bad_time' ELSE 'no_label' END AS reason
+FROM ({_PARSED}) WHERE ms IS NULL OR color IS NULL
+"""
+
+COLOR_LABEL_COUNTS_SQL = f"""
+SELECT color, count(*)::BIGINT AS count FROM ({_PARSED}) GROUP BY color
+"""
+
+COLOR_WINDOW_COUNTS_COMPLETE_SQL = f"""
+WITH b AS (SELECT ms - (((ms % 2000) + 2000) % 2000) AS s, color FROM ({_PARSED}) WHERE ms IS NOT NULL)
+SELECT make_timestamp(s * 1000) AS start, make_timestamp((s + 2000) * 1000) AS "end",
+       color, count(*)::BIGINT AS count
+FROM b GROUP BY s, color
+"""
+
+# Watermark before batch b: max time of earlier batches minus 2 seconds.
+_COLOR_MARKS = f"""
+p AS ({_PARSED}),
+per_batch AS (SELECT arrival_batch, max(ms) AS bmax FROM p GROUP BY arrival_batch),
+marks AS (
+  SELECT arrival_batch,
+         max(bmax) OVER (ORDER BY arrival_batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - 2000 AS wm
+  FROM per_batch),
+rows AS (
+  SELECT p.*, ms - (((ms % 2000) + 2000) % 2000) AS s, m.wm
+  FROM p JOIN marks m USING (arrival_batch) WHERE ms IS NOT NULL)
+"""
+
+COLOR_LATE_ROWS_DROPPED_SQL = f"""
+WITH {_COLOR_MARKS}
+SELECT seq, make_timestamp(ms * 1000) AS Created, color, arrival_batch,
+       make_timestamp(wm * 1000) AS watermark
+FROM rows WHERE wm IS NOT NULL AND s + 2000 <= wm
+"""
+
+COLOR_FINALIZED_COUNTS_SQL = f"""
+WITH {_COLOR_MARKS},
+kept AS (SELECT * FROM rows WHERE wm IS NULL OR s + 2000 > wm),
+counts AS (SELECT s, color, count(*)::BIGINT AS count FROM kept GROUP BY s, color)
+SELECT make_timestamp(s * 1000) AS start, make_timestamp((s + 2000) * 1000) AS "end", color, count
+FROM counts WHERE s + 2000 <= (SELECT max(ms) FROM p) - 2000
+"""

@@ -150,3 +150,39 @@ def lines_upper_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
         "lines-upper",
     )
     return read_topic_log(spark, f"{job}/topic")
+
+
+# ---- reference SQL (DuckDB, tables as views) for checking the batch results ----
+
+# Lenient integer of a line, in DuckDB.
+_LENIENT = """CASE WHEN regexp_matches(regexp_replace(value, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g'),
+                                   '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)$')
+  THEN try_cast(regexp_extract(regexp_replace(value, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g'),
+                               '^([+-]?[0-9]*)', 1) || '0' AS HUGEINT) // 10 END"""
+
+LENIENT_INT_PARSE_SQL = f"""
+SELECT seq, value, (CASE WHEN n BETWEEN -2147483648 AND 2147483647 THEN n END)::INTEGER AS Number
+FROM (SELECT seq, value, {_LENIENT} AS n FROM text_lines)
+"""
+
+LINE_COUNT_RUNNING_SQL = "SELECT count(*)::BIGINT AS NumberOfLines FROM text_lines"
+
+LINE_COUNT_SNAPSHOTS_SQL = """
+SELECT arrival_batch,
+       (sum(count(*)) OVER (ORDER BY arrival_batch))::BIGINT AS NumberOfLines
+FROM text_lines GROUP BY arrival_batch
+"""
+
+LINE_SUM_RUNNING_SQL = f"""
+SELECT sum(Number)::BIGINT AS SumOfInputNumbers FROM ({LENIENT_INT_PARSE_SQL})
+"""
+
+LINE_STATS_RUNNING_SQL = f"""
+SELECT count(Number)::BIGINT AS numbers, sum(Number)::BIGINT AS SumOfInputNumbers,
+       avg(Number)::DOUBLE AS mean_number, min(Number) AS min_number, max(Number) AS max_number
+FROM ({LENIENT_INT_PARSE_SQL})
+"""
+
+LINE_COUNT_BY_VALUE_SQL = """
+SELECT value AS Names, count(*)::BIGINT AS count FROM text_lines GROUP BY value
+"""

@@ -230,3 +230,104 @@ def purchase_table_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         "purchase-replay",
     )
     return spark.read.parquet(f"{job}/table").select(*PURCHASE_COLUMNS, "batch_id")
+
+
+# ---- reference SQL (DuckDB, tables as views) for checking the batch results ----
+
+_DAY_US = 86_400_000_000
+_HOUR_US = 3_600_000_000
+
+DAILY_ITEM_LEADERBOARD_SQL = f"""
+WITH r AS (SELECT epoch_us(time) AS us, item, quantity FROM purchases WHERE time IS NOT NULL),
+b AS (SELECT us - (((us % {_DAY_US}) + {_DAY_US}) % {_DAY_US}) AS s, item, quantity FROM r)
+SELECT make_timestamp(s) AS StartingDay, make_timestamp(s + {_DAY_US}) AS EndingDay,
+       item AS Products, sum(quantity)::BIGINT AS totalQuantity
+FROM b GROUP BY s, item
+"""
+
+HOURLY_ITEM_TOTALS_SQL = f"""
+WITH r AS (SELECT epoch_us(time) AS us, item, quantity FROM purchases WHERE time IS NOT NULL),
+b AS (SELECT us - (((us % {_HOUR_US}) + {_HOUR_US}) % {_HOUR_US}) AS s, item, quantity FROM r)
+SELECT make_timestamp(s) AS Start, make_timestamp(s + {_HOUR_US}) AS "End",
+       item AS Products, sum(quantity)::BIGINT AS totalQuantity
+FROM b GROUP BY s, item
+"""
+
+ROLLING_ITEM_LEADERBOARD_SQL = f"""
+WITH r AS (SELECT epoch_us(time) AS us, item, quantity FROM purchases WHERE time IS NOT NULL),
+h AS (SELECT us - (((us % {_HOUR_US}) + {_HOUR_US}) % {_HOUR_US}) AS hs, item, quantity FROM r),
+w AS (SELECT hs - i * {_HOUR_US} AS s, item, quantity FROM h CROSS JOIN range(24) t(i))
+SELECT make_timestamp(s) AS Start, make_timestamp(s + {_DAY_US}) AS "End",
+       item AS Products, sum(quantity)::BIGINT AS totalQuantity
+FROM w GROUP BY s, item
+"""
+
+PURCHASE_FILE_SLIDING_TOTALS_SQL = f"""
+WITH r AS (SELECT epoch_us(time) AS us, quantity FROM purchases WHERE time IS NOT NULL),
+h AS (SELECT us - (((us % {_HOUR_US}) + {_HOUR_US}) % {_HOUR_US}) AS hs, quantity FROM r),
+w AS (SELECT hs - i * {_HOUR_US} AS s, quantity FROM h CROSS JOIN range(24) t(i))
+SELECT make_timestamp(s) AS Start, make_timestamp(s + {_DAY_US}) AS "End",
+       sum(quantity)::BIGINT AS totalQuantity
+FROM w GROUP BY s
+"""
+
+DAILY_BEST_SELLER_SQL = f"""
+WITH board AS ({DAILY_ITEM_LEADERBOARD_SQL})
+SELECT StartingDay, EndingDay, Products, totalQuantity FROM board
+WHERE totalQuantity = (SELECT max(totalQuantity) FROM board b2 WHERE b2.StartingDay = board.StartingDay)
+"""
+
+ROLLING_BEST_SELLER_SQL = f"""
+WITH board AS ({ROLLING_ITEM_LEADERBOARD_SQL})
+SELECT Start, "End", Products, totalQuantity FROM board
+WHERE totalQuantity = (SELECT max(totalQuantity) FROM board b2 WHERE b2.Start = board.Start)
+"""
+
+DAILY_TOP5_ITEMS_SQL = f"""
+WITH board AS ({DAILY_ITEM_LEADERBOARD_SQL}),
+ranked AS (
+  SELECT *, (rank() OVER (PARTITION BY StartingDay ORDER BY totalQuantity DESC))::INTEGER AS item_rank
+  FROM board WHERE totalQuantity IS NOT NULL)
+SELECT StartingDay, EndingDay, Products, totalQuantity, item_rank FROM ranked WHERE item_rank <= 5
+"""
+
+ITEM_QUANTITY_RUNNING_SQL = """
+SELECT item AS Products, count(*)::BIGINT AS purchases, sum(quantity)::BIGINT AS totalQuantity
+FROM purchases GROUP BY item
+"""
+
+ITEM_HEAVY_HITTERS_SQL = """
+WITH c AS (SELECT item, count(*) AS n FROM purchases WHERE item IS NOT NULL GROUP BY item)
+SELECT item AS Products, n::BIGINT AS est_rows FROM c
+WHERE n >= 0.01 * (SELECT count(*) FROM purchases WHERE item IS NOT NULL)
+"""
+
+# Watermark before batch b: max time of earlier batches minus the delay.
+_PURCHASE_MARKS = f"""
+per_batch AS (SELECT arrival_batch, max(epoch_us(time)) AS bmax FROM purchases GROUP BY arrival_batch),
+marks AS (
+  SELECT arrival_batch,
+         max(bmax) OVER (ORDER BY arrival_batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - {_HOUR_US} AS wm
+  FROM per_batch),
+rows AS (
+  SELECT p.*, epoch_us(p.time) AS us,
+         epoch_us(p.time) - (((epoch_us(p.time) % {_DAY_US}) + {_DAY_US}) % {_DAY_US}) AS s, m.wm
+  FROM purchases p JOIN marks m USING (arrival_batch))
+"""
+
+PURCHASE_LATE_ROWS_DROPPED_SQL = f"""
+WITH {_PURCHASE_MARKS}
+SELECT id, make_timestamp(us) AS time, item, quantity, arrival_batch, make_timestamp(wm) AS watermark
+FROM rows WHERE us IS NOT NULL AND wm IS NOT NULL AND s + {_DAY_US} <= wm
+"""
+
+DAILY_ITEM_TOTALS_FINALIZED_SQL = f"""
+WITH {_PURCHASE_MARKS},
+kept AS (SELECT * FROM rows WHERE us IS NOT NULL AND (wm IS NULL OR s + {_DAY_US} > wm)),
+totals AS (SELECT s, item, sum(quantity)::BIGINT AS totalQuantity FROM kept GROUP BY s, item)
+SELECT make_timestamp(s) AS StartingDay, make_timestamp(s + {_DAY_US}) AS EndingDay,
+       item AS Products, totalQuantity
+FROM totals
+WHERE s + {_DAY_US} <= (SELECT max(epoch_us(time)) FROM purchases) - {_HOUR_US}
+"""

@@ -168,3 +168,11 @@ def topic_lines_upper_relay(spark: SparkSession, data_dir: str) -> DataFrame:
         "topic-relay",
     )
     return read_topic_log(spark, f"{job}/topic")
+
+
+# ---- reference SQL (DuckDB, tables as views) for checking the results ----
+
+TOPIC_MESSAGE_COUNTS_SQL = """
+SELECT topic, "partition", count(*)::BIGINT AS messages, max("offset") AS max_offset
+FROM topic_records GROUP BY topic, "partition"
+"""
