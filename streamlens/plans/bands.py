@@ -62,6 +62,28 @@ def band_player_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.groupBy("band").agg(F.count_distinct("id").alias("players"))
 
 
+def guitars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The guitar catalog: ``id``, ``make``, ``model``, ``guitar_type``."""
+    return read_table(spark, data_dir, "guitars").select("id", "make", "model", "guitar_type")
+
+
+def band_guitar_types(spark: SparkSession, data_dir: str, max_catalog_rows: int = 1_000_000) -> DataFrame:
+    """Players per existing band and guitar type they play (NULL type a group of its own).
+
+    Each player's guitar list is exploded and matched to the catalog; a player
+    counts once per (band, type) however many such guitars they list. The
+    catalog is broadcast when its row count is within ``max_catalog_rows``.
+    """
+    known = bands(spark, data_dir).select(F.col("id").alias("band"))
+    members = players(spark, data_dir).join(known, on="band", how="left_semi")
+    played = members.select("band", F.col("id").alias("player"), F.explode("guitars").alias("guitar"))
+    catalog = guitars(spark, data_dir).select(F.col("id").alias("guitar"), "guitar_type")
+    if catalog.count() <= max_catalog_rows:
+        catalog = F.broadcast(catalog)
+    typed = played.join(catalog, on="guitar", how="inner")
+    return typed.groupBy("band", "guitar_type").agg(F.count_distinct("player").alias("players"))
+
+
 def parse_with_inferred_schema(
     spark: SparkSession, static_json: str, lines: DataFrame, col: str = "value"
 ) -> DataFrame:
@@ -111,6 +133,14 @@ SELECT p.id AS player_id, p.name AS player_name, p.guitars, p.band,
 FROM guitar_players p JOIN bands b ON p.band = b.id
 """
 
+BAND_GUITAR_TYPES_SQL = """
+WITH played AS (
+  SELECT p.band, p.id AS player, unnest(p.guitars) AS guitar FROM guitar_players p
+  WHERE p.band IN (SELECT id FROM bands))
+SELECT band, g.guitar_type, count(DISTINCT player)::BIGINT AS players
+FROM played JOIN guitars g ON played.guitar = g.id GROUP BY band, g.guitar_type
+"""
+
 BAND_PLAYER_COUNTS_SQL = """
 SELECT band, count(DISTINCT id)::BIGINT AS players FROM guitar_players
 WHERE band IN (SELECT id FROM bands) GROUP BY band

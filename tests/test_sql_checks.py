@@ -35,6 +35,7 @@ CASES = [
     (cars.car_name_counts, cars.CAR_NAME_COUNTS_SQL),
     (bands.player_band_static_join, bands.PLAYER_BAND_JOIN_SQL),
     (bands.band_player_counts, bands.BAND_PLAYER_COUNTS_SQL),
+    (bands.band_guitar_types, bands.BAND_GUITAR_TYPES_SQL),
     (topics.topic_message_counts, topics.TOPIC_MESSAGE_COUNTS_SQL),
 ]
 
