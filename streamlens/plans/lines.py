@@ -186,3 +186,7 @@ FROM ({LENIENT_INT_PARSE_SQL})
 LINE_COUNT_BY_VALUE_SQL = """
 SELECT value AS Names, count(*)::BIGINT AS count FROM text_lines GROUP BY value
 """
+
+LINE_STREAM_TO_TABLE_SQL = "SELECT seq, arrival_batch, value FROM text_lines"
+
+LINES_UPPER_TO_TOPIC_SQL = "SELECT NULL::VARCHAR AS key, upper(value) AS value FROM text_lines"

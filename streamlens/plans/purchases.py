@@ -331,3 +331,13 @@ SELECT make_timestamp(s) AS StartingDay, make_timestamp(s + {_DAY_US}) AS Ending
 FROM totals
 WHERE s + {_DAY_US} <= (SELECT max(epoch_us(time)) FROM purchases) - {_HOUR_US}
 """
+
+PURCHASE_STREAM_INGEST_SQL = """
+SELECT id, make_timestamp(epoch_us(time)) AS time, item, quantity, arrival_batch FROM purchases
+"""
+
+PURCHASE_TABLE_REPLAY_SQL = """
+SELECT id, make_timestamp(epoch_us(time)) AS time, item, quantity, arrival_batch,
+       (dense_rank() OVER (ORDER BY arrival_batch) - 1)::BIGINT AS batch_id
+FROM purchases
+"""

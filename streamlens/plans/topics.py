@@ -176,3 +176,9 @@ TOPIC_MESSAGE_COUNTS_SQL = """
 SELECT topic, "partition", count(*)::BIGINT AS messages, max("offset") AS max_offset
 FROM topic_records GROUP BY topic, "partition"
 """
+
+TOPIC_RAW_INGEST_SQL = """
+SELECT key, value, topic, "partition", "offset", make_timestamp(epoch_us("timestamp")) AS "timestamp",
+       timestampType
+FROM topic_records
+"""

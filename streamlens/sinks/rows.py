@@ -9,13 +9,13 @@ returning an object with ``upsert(rows)`` and ``close()``.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from streamlens.operators.upsert import latest_by_key
-
 
 class FileRowStore:
     """A keyed store kept as files on the shared file system, one per writer.
@@ -36,6 +36,8 @@ class FileRowStore:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Current content: one row per key."""
+        from streamlens.operators.upsert import latest_by_key
+
         rows = spark.read.parquet(self.path)
         return latest_by_key(rows, self.columns[:1], ["epoch"], self.columns[1:])
 
@@ -143,7 +145,12 @@ def write_rows(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Deliver ``columns`` of every row to ``store`` through a per-partition writer."""
+    """Deliver ``columns`` of every row to ``store`` through a per-partition writer.
+
+    The writer classes of this module are shipped with the query by value, so
+    executors run them without having the package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     w = df.select(*columns).writeStream.option("checkpointLocation", checkpoint)
     if trigger:
         w = w.trigger(**trigger)
