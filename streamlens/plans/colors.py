@@ -14,9 +14,12 @@ from streamlens.operators.windows import window_totals
 from streamlens.session import use_utc
 from streamlens.sinks.tables import append_to_table, snapshot_to_table
 from streamlens.sources.tables import read_table
+from streamlens.streaming.late_rows import start_late_rows
 
 WINDOW = "2 seconds"
 DELAY = "2 seconds"
+# Trigger of the live job: a micro-batch every 2 seconds.
+LIVE_TRIGGER = {"processingTime": "2 seconds"}
 
 
 def parse_timed_lines(lines: DataFrame, col: str = "value") -> DataFrame:
@@ -84,8 +87,7 @@ def start_finalized_counts(
 ) -> StreamingQuery:
     """Append-mode counts per colour and window, each window written once it closes.
 
-    ``stream`` holds raw lines in ``value``. Run live with
-    ``trigger={"processingTime": "2 seconds"}``.
+    ``stream`` holds raw lines in ``value``. Run live with ``trigger=LIVE_TRIGGER``.
     """
     rows = parse_timed_lines(stream).where(F.col("Created").isNotNull())
     counts = (
@@ -97,6 +99,14 @@ def start_finalized_counts(
     return append_to_table(out, target, checkpoint, trigger)
 
 
+def start_late_lines(
+    stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Side table of the lines the finalized counts drop as late, beside that job."""
+    rows = parse_timed_lines(stream).select("seq", "Created", "color", "arrival_batch")
+    return start_late_rows(rows, "Created", WINDOW, DELAY, target, checkpoint, trigger)
+
+
 def start_window_counts(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Complete-mode counts per colour and window, late lines included."""
     return snapshot_to_table(window_counts(parse_timed_lines(stream)), target, checkpoint)

@@ -14,6 +14,7 @@ from streamlens.operators.windows import leaderboard, sort_board, top_per_window
 from streamlens.session import use_utc
 from streamlens.sinks.tables import append_batches, append_to_table, snapshot_to_table
 from streamlens.sources.tables import read_table
+from streamlens.streaming.late_rows import start_late_rows
 from streamlens.streaming.run import replay_job
 
 PURCHASE_COLUMNS = ["id", "time", "item", "quantity", "arrival_batch"]
@@ -199,6 +200,13 @@ def start_daily_totals_finalized(
     return append_to_table(out, target, checkpoint, trigger)
 
 
+def start_late_purchases(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Side table of the purchases the finalized daily totals drop as late."""
+    return start_late_rows(
+        stream.select(*PURCHASE_COLUMNS), "time", "1 day", "1 hour", target, checkpoint
+    )
+
+
 def start_id_dedup(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Append each new purchase id once; the checkpointed state remembers seen ids."""
     return append_to_table(first_per_key(stream, "id", "arrival_batch"), target, checkpoint)

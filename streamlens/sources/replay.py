@@ -73,22 +73,25 @@ class Replay:
 
 
 def run_in_batches(
-    query: StreamingQuery,
+    query: StreamingQuery | Sequence[StreamingQuery],
     replays: Sequence[Replay],
     values: Iterable[int] | None = None,
 ) -> int:
     """Feed the replays' slices in batch-value order, one micro-batch per value.
 
-    For each value every replay publishes its slice, then the query processes
-    all available input before the next value is published. Returns the number
-    of values fed. The query is left running; stop it when done.
+    For each value every replay publishes its slice, then each query processes
+    all available input before the next value is published, so queries reading
+    the same feed see the same micro-batches. Returns the number of values fed.
+    The queries are left running; stop them when done.
     """
+    queries = [query] if isinstance(query, StreamingQuery) else list(query)
     if values is None:
         values = sorted({v for r in replays for v in r.slices})
     fed = 0
     for value in values:
         published = [r.publish(value) for r in replays]
         if any(published):
-            query.processAllAvailable()
+            for q in queries:
+                q.processAllAvailable()
             fed += 1
     return fed

@@ -150,3 +150,24 @@ def test_dedup_stream_keeps_first_arrival(spark, workdir):
 
     assert_same_rows(rows_of(streamed), rows_of(first_per_key(table, "id", "arrival_batch")))
     assert [r[4] for r in rows_of(streamed)] == [0, 1, 3]
+
+
+def test_late_rows_side_table_matches_watermark(spark, workdir):
+    from tests.conftest import data_dir
+
+    table = colors.color_lines(spark, data_dir("sf0.001")).select("seq", "arrival_batch", "value")
+    replay = Replay(spark, table, "arrival_batch", f"{workdir}/input")
+    counts = colors.start_finalized_counts(replay.stream(), f"{workdir}/counts", f"{workdir}/ck1")
+    late = colors.start_late_lines(replay.stream(), f"{workdir}/late", f"{workdir}/ck2")
+    try:
+        run_in_batches([counts, late], [replay])
+    finally:
+        counts.stop()
+        late.stop()
+    expected_late = colors.color_late_rows_dropped(spark, data_dir("sf0.001"))
+    got_late = spark.read.parquet(f"{workdir}/late").select(*expected_late.columns)
+    assert_same_rows(rows_of(got_late), rows_of(expected_late))
+    assert len(rows_of(expected_late)) > 0
+    expected = colors.color_finalized_counts(spark, data_dir("sf0.001"))
+    got = spark.read.parquet(f"{workdir}/counts").select(*expected.columns)
+    assert_same_rows(rows_of(got), rows_of(expected))
