@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamlens.functions.json import record_to_json
+from streamlens.functions.json import json_record, record_to_json
 from streamlens.functions.text import utf8_text
 
 
@@ -25,6 +25,22 @@ def conform(df: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> Da
     return df.select(*cols)
 
 
+def parse_json_lines(
+    df: DataFrame,
+    schema: T.StructType,
+    fields: Sequence[str] | None = None,
+    col: str = "value",
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Parse JSON text lines and flatten all (or the chosen) fields of ``schema``.
+
+    A malformed line gives a row of NULLs; ``keep`` columns are carried first.
+    """
+    names = list(fields) if fields is not None else [f.name for f in schema.fields]
+    parsed = df.select(*keep, json_record(col, schema).alias("_r"))
+    return parsed.select(*keep, *[F.col(f"_r.{n}").alias(n) for n in names])
+
+
 def encode_records(df: DataFrame, key: Column | None, value: Column) -> DataFrame:
     """Messages as string ``key`` and ``value``; a None key gives NULL keys."""
     k = key if key is not None else F.lit(None)

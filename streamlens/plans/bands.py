@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from streamlens.functions.json import json_record
 from streamlens.operators.joins import equi_join
+from streamlens.operators.records import parse_json_lines
 from streamlens.sinks.tables import append_to_table
 from streamlens.sources.files import read_json, reusable_schema
 from streamlens.sources.tables import read_table
@@ -92,8 +92,7 @@ def parse_with_inferred_schema(
     ``lines`` may be a stream. The inferred fields come out in alphabetical
     order; a malformed static line does not leak ``_corrupt_record`` into it.
     """
-    schema = reusable_schema(read_json(spark, static_json))
-    return lines.select(json_record(col, schema).alias("r")).select("r.*")
+    return parse_json_lines(lines, infer_schema(spark, static_json), col=col)
 
 
 def infer_schema(spark: SparkSession, static_json: str) -> T.StructType:

@@ -349,3 +349,19 @@ SELECT id, make_timestamp(epoch_us(time)) AS time, item, quantity, arrival_batch
        (dense_rank() OVER (ORDER BY arrival_batch) - 1)::BIGINT AS batch_id
 FROM purchases
 """
+
+# Where copies of an id in its earliest batch differ, any one may be kept; on
+# tables without such copies the result is unique.
+PURCHASE_ID_DEDUP_SQL = """
+SELECT DISTINCT ON (id) id, make_timestamp(epoch_us(time)) AS time, item, quantity, arrival_batch
+FROM purchases WHERE id IS NOT NULL ORDER BY id, arrival_batch
+"""
+
+DAILY_ITEM_LEADERBOARD_DEDUPED_SQL = f"""
+WITH u AS (SELECT DISTINCT ON (id) * FROM purchases WHERE id IS NOT NULL ORDER BY id, arrival_batch),
+r AS (SELECT epoch_us(time) AS us, item, quantity FROM u WHERE time IS NOT NULL),
+b AS (SELECT us - (((us % {_DAY_US}) + {_DAY_US}) % {_DAY_US}) AS s, item, quantity FROM r)
+SELECT make_timestamp(s) AS StartingDay, make_timestamp(s + {_DAY_US}) AS EndingDay,
+       item AS Products, sum(quantity)::BIGINT AS totalQuantity
+FROM b GROUP BY s, item
+"""

@@ -80,3 +80,14 @@ def test_record_to_json_omits_nulls(spark):
         "{}",
         '{"Name":"q\\"t","Cylinders":8}',
     ]
+
+
+def test_parse_json_lines_flattens_chosen_fields(spark):
+    from streamlens.operators.records import parse_json_lines
+
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("z", T.StringType())])
+    # Made-up lines: a good one, a malformed one and a mistyped field.
+    df = spark.createDataFrame([(1, '{"id": 5, "z": "a"}'), (2, "oops"), (3, '{"id": "x", "z": "b"}')],
+                               "seq int, value string")
+    out = parse_json_lines(df, schema, fields=["z", "id"], keep=["seq"]).orderBy("seq").collect()
+    assert [tuple(r) for r in out] == [(1, "a", 5), (2, None, None), (3, "b", None)]
