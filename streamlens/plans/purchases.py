@@ -129,11 +129,11 @@ def daily_item_leaderboard_deduped(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def daily_distinct_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated number of distinct items sold per UTC day (HyperLogLog++, ~1% error)."""
+    """Estimated number of distinct items sold per UTC day (HyperLogLog++, ~1.6% error)."""
     rows = purchases(spark, data_dir).where(F.col("time").isNotNull())
     day = F.window("time", "1 day")
     return rows.groupBy(day.alias("w")).agg(
-        approx_distinct("item", 0.01).alias("distinct_items")
+        approx_distinct("item", 0.02).alias("distinct_items")
     ).select(
         F.col("w.start").alias("StartingDay"), F.col("w.end").alias("EndingDay"), "distinct_items"
     )

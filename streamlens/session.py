@@ -42,3 +42,16 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under :func:`work_root` for one run of one job."""
     return f"{work_root(spark)}/streamlens/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state (dedup ids, join sides, open windows) in RocksDB.
+
+    State then lives off the JVM heap and is checkpointed incrementally, so
+    large state does not pressure executor memory. Set before the first
+    stateful query of the session starts; a query keeps its provider for life.
+    """
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )

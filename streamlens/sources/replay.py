@@ -1,7 +1,10 @@
 """Replay a bounded table as a stream of ordered micro-batches.
 
 The table is written once, in one distributed job, as one Parquet slice per
-value of a batch column. A streaming file source watches a feed folder; the
+value of a batch column. Rows are range-partitioned by (batch value, row hash)
+first, so each task writes one or two slices and a large slice is spread over
+many tasks: the file count stays near the task count instead of tasks times
+slices. A streaming file source watches a feed folder; the
 slices are moved into it one at a time, and after each move the running query
 processes everything available, so micro-batch k holds exactly the k-th
 smallest batch value's rows. Moving a slice is a single directory rename on
@@ -29,7 +32,8 @@ class Replay:
         self.root = root.rstrip("/")
         self.staging = f"{self.root}/staging"
         self.feed = f"{self.root}/feed"
-        df.withColumn(_SLICE, F.col(batch_col)).write.partitionBy(_SLICE).parquet(
+        spread = df.repartitionByRange(F.col(batch_col), F.xxhash64(*df.columns))
+        spread.withColumn(_SLICE, F.col(batch_col)).write.partitionBy(_SLICE).parquet(
             self.staging
         )
         jvm = spark.sparkContext._jvm

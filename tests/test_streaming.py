@@ -171,3 +171,23 @@ def test_late_rows_side_table_matches_watermark(spark, workdir):
     expected = colors.color_finalized_counts(spark, data_dir("sf0.001"))
     got = spark.read.parquet(f"{workdir}/counts").select(*expected.columns)
     assert_same_rows(rows_of(got), rows_of(expected))
+
+
+def test_count_snapshots_stream_equals_batch(spark, workdir):
+    values = ["a", "", "a", "7", "b", "b", "x", "y"]
+    batches = [0, 0, 2, 2, 2, 5, 7, 7]
+    table = spark.createDataFrame(
+        [(i, b, v) for i, (b, v) in enumerate(zip(batches, values, strict=True))],
+        "seq long, arrival_batch int, value string",
+    )
+    streamed = _run(spark, table, "arrival_batch", lines.start_line_count_snapshots, workdir)
+    got = rows_of(streamed.select("arrival_batch", "NumberOfLines"))
+    assert got == [(0, 2), (2, 5), (5, 6), (7, 8)]
+
+
+def test_running_aggregate_takes_any_aggregate(spark):
+    from streamlens.operators.aggregates import running_aggregate
+
+    df = spark.createDataFrame([(" 7 ",), ("x",), ("-3",), ("1.9",)], "value string")
+    assert running_aggregate(df, "value", F.avg, "mean").collect()[0][0] == 5 / 3
+    assert running_aggregate(df, "value", F.max, "top").collect()[0][0] == 7
