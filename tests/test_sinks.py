@@ -103,3 +103,35 @@ def test_append_table_restart_keeps_each_line_once(spark, workdir):
         q.stop()
     fed = table.where(F.col("arrival_batch").isin(first + rest))
     assert_same_rows(rows_of(spark.read.parquet(target)), rows_of(fed))
+
+
+def test_topic_log_restart_resends_nothing(spark, workdir):
+    table = cars.cars(spark, data_dir("odd"))
+    replay = Replay(spark, table, "arrival_batch", f"{workdir}/input")
+    checkpoint, path = f"{workdir}/checkpoint", f"{workdir}/topic"
+    for values in (replay.slices[:4], replay.slices[4:9]):
+        q = cars.start_names_to_topic(replay.stream(), "car-names", checkpoint, path=path)
+        try:
+            run_in_batches(q, [replay], values=values)
+            q.processAllAvailable()
+        finally:
+            q.stop()
+    from streamlens.sinks.topics import read_topic_log
+
+    fed = table.where(F.col("arrival_batch").isin(replay.slices[:9]))
+    assert_same_rows(rows_of(read_topic_log(spark, path)), rows_of(cars.name_messages(fed)))
+
+
+def test_row_writer_retry_of_a_partition_rewrites_same_content(spark, workdir):
+    from streamlens.sinks.rows import KeyedRowWriter
+
+    store = FileRowStore(f"{workdir}/store", ["Name", "Horsepower"], [pa.string(), pa.int64()])
+    rows = [{"Name": "a", "Horsepower": 1}, {"Name": None, "Horsepower": 2}, {"Name": "a", "Horsepower": 3}]
+    for _attempt in range(2):
+        writer = KeyedRowWriter(store, ["Name", "Horsepower"])
+        writer.open(0, 4)
+        for r in rows:
+            writer.process(r)
+        writer.close(None)
+    assert writer.rejected == 1
+    assert rows_of(store.read(spark)) == [("a", 3)]
