@@ -18,6 +18,11 @@ def is_json_object(col: Column | str) -> Column:
     return F.json_object_keys(_col(col)).isNotNull()
 
 
+def _is_json_string(doc: Column, name: str) -> Column:
+    member = F.variant_get(doc, "$['" + name.replace("'", "\\'") + "']", "variant")
+    return F.schema_of_variant(member) == "STRING"
+
+
 def json_record(col: Column | str, schema: T.StructType) -> Column:
     """Parse JSON text into a struct of ``schema``.
 
@@ -25,9 +30,24 @@ def json_record(col: Column | str, schema: T.StructType) -> Column:
     that is missing, null or of the wrong type is NULL on its own (the other
     fields keep their values); malformed text gives all fields NULL. Timestamps
     accept ISO-8601 text (zone offsets are converted to UTC) and JSON integers
-    of epoch seconds.
+    of epoch seconds. String fields take only JSON strings: the JSON reader
+    would render a number or an array as text, so string members are checked
+    against the document's own types (an object with repeated keys, which that
+    check cannot read, keeps the reader's value: the last one).
     """
-    return F.from_json(_col(col), schema, {"mode": "PERMISSIVE"})
+    c = _col(col)
+    parsed = F.from_json(c, schema, {"mode": "PERMISSIVE"})
+    strings = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    if not strings:
+        return parsed
+    doc = F.try_parse_json(c)
+    fields = []
+    for f in schema.fields:
+        value = parsed.getField(f.name)
+        if f.name in strings:
+            value = F.when(doc.isNull() | _is_json_string(doc, f.name), value)
+        fields.append(value.alias(f.name))
+    return F.when(parsed.isNotNull(), F.struct(*fields))
 
 
 def record_to_json(fields: Sequence[str | Column]) -> Column:

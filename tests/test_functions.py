@@ -51,6 +51,8 @@ def test_json_record_fields_fail_one_by_one(spark):
         '{"a":"z"}',
         "oops",
         '{"id":"e","time":"2025-03-01T00:00:00Z","item":"v","quan',
+        '{"id":5,"item":["q"],"quantity":1}',
+        '{"id":"f","id":"g","item":"u"}',
     ]
     out = _one_col(spark, lines, lambda c: json_record(c, PURCHASE_SCHEMA))
     assert [tuple(r) for r in out] == [
@@ -61,8 +63,10 @@ def test_json_record_fields_fail_one_by_one(spark):
         (None, None, None, None),
         (None, None, None, None),
         (None, None, None, None),
+        (None, None, None, 1),
+        ("g", None, "u", None),
     ]
-    assert _one_col(spark, lines, is_json_object) == [True, True, True, True, True, False, False]
+    assert _one_col(spark, lines, is_json_object) == [True, True, True, True, True, False, False, True, True]
 
 
 def test_record_to_json_omits_nulls(spark):
