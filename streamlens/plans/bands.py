@@ -124,7 +124,7 @@ def start_stream_stream_join(
     return append_to_table(band_members(player_stream, band_stream, salt), target, checkpoint)
 
 
-# ---- reference SQL (DuckDB, tables as views) for checking the results ----
+# ---- SQL of the expected result (DuckDB, tables as views), for checking the results ----
 
 PLAYER_BAND_JOIN_SQL = """
 SELECT p.id AS player_id, p.name AS player_name, p.guitars, p.band,

@@ -119,7 +119,7 @@ def start_label_counts(stream: DataFrame, target: str, checkpoint: str) -> Strea
     )
 
 
-# ---- reference SQL (DuckDB, tables as views) for checking the batch results ----
+# ---- SQL of the expected result (DuckDB, tables as views), for checking the batch results ----
 
 _PARSED = """
 SELECT seq, arrival_batch, value,

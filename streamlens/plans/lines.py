@@ -152,7 +152,7 @@ def lines_upper_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic_log(spark, f"{job}/topic")
 
 
-# ---- reference SQL (DuckDB, tables as views) for checking the batch results ----
+# ---- SQL of the expected result (DuckDB, tables as views), for checking the batch results ----
 
 # Lenient integer of a line, in DuckDB.
 _LENIENT = """CASE WHEN regexp_matches(regexp_replace(value, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g'),

@@ -240,7 +240,7 @@ def purchase_table_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{job}/table").select(*PURCHASE_COLUMNS, "batch_id")
 
 
-# ---- reference SQL (DuckDB, tables as views) for checking the batch results ----
+# ---- SQL of the expected result (DuckDB, tables as views), for checking the batch results ----
 
 _DAY_US = 86_400_000_000
 _HOUR_US = 3_600_000_000

@@ -170,7 +170,7 @@ def topic_lines_upper_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic_log(spark, f"{job}/topic")
 
 
-# ---- reference SQL (DuckDB, tables as views) for checking the results ----
+# ---- SQL of the expected result (DuckDB, tables as views), for checking the results ----
 
 TOPIC_MESSAGE_COUNTS_SQL = """
 SELECT topic, "partition", count(*)::BIGINT AS messages, max("offset") AS max_offset

@@ -1,4 +1,4 @@
-"""Batch results of the jobs against reference SQL run in DuckDB over the same tables."""
+"""Batch results of the jobs against SQL of the expected result run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
