@@ -43,6 +43,7 @@ def test_timed_line_fields(spark):
 
 
 def test_json_record_fields_fail_one_by_one(spark):
+    # Made-up purchase lines, several deliberately broken.
     lines = [
         '{"id":"a","time":"2024-01-01T01:30:00.000+02:00","item":"x","quantity":3}',
         '{"id":"b","time":1704067200,"item":"y","quantity":"3"}',
@@ -74,6 +75,7 @@ def test_record_to_json_omits_nulls(spark):
         [T.StructField("Name", T.StringType()), T.StructField("Cylinders", T.LongType()),
          T.StructField("Horsepower", T.LongType())]
     )
+    # Made-up cars.
     df = spark.createDataFrame(
         [("abc 220", 4, 130), ("plymouth 'cuda", None, 5), (None, None, None), ('q"t', 8, None)], schema
     )

@@ -126,6 +126,7 @@ def test_row_writer_retry_of_a_partition_rewrites_same_content(spark, workdir):
     from streamlens.sinks.rows import KeyedRowWriter
 
     store = FileRowStore(f"{workdir}/store", ["Name", "Horsepower"], [pa.string(), pa.int64()])
+    # Made-up rows: a name written twice and a NULL name.
     rows = [{"Name": "a", "Horsepower": 1}, {"Name": None, "Horsepower": 2}, {"Name": "a", "Horsepower": 3}]
     for _attempt in range(2):
         writer = KeyedRowWriter(store, ["Name", "Horsepower"])

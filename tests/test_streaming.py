@@ -12,7 +12,7 @@ from streamlens.plans import bands, colors, lines, purchases
 from streamlens.sources.replay import Replay, run_in_batches
 from tests.conftest import assert_same_rows, rows_of
 
-# A fixed batching of out-of-order timed lines: (batch, line).
+# Made-up timed lines in a fixed, out-of-order batching: (batch, line).
 TRACE = [
     (0, "7000,blue"), (1, "8000,green"), (2, "14000,blue"), (2, "9000,red"),
     (3, "150000,red"), (3, "80000,blue"), (3, "13000,green"), (3, "210000,green"),
@@ -59,6 +59,7 @@ def test_watermark_trace_streaming_equals_batch(spark, workdir):
 
 
 def test_complete_mode_leaderboard_equals_batch(spark, workdir):
+    # Made-up purchases with a NULL time, a NULL item, a NULL quantity and a resent row.
     rows = [
         ("a", "2025-03-01 10:00:00", "x", 3, 0), ("b", "2025-03-01 11:00:00", "y", 5, 0),
         ("c", "2025-03-02 00:00:00", "x", None, 1), ("d", None, "x", 7, 1),
@@ -74,6 +75,7 @@ def test_complete_mode_leaderboard_equals_batch(spark, workdir):
 
 
 def test_running_line_stats_stream_equals_batch(spark, workdir):
+    # Made-up lines: numbers, odd numerals and names.
     values = [" 7 ", "x", "1.9", "", "Anna", "anna", "-3", "3000000000", ".5", "+4"]
     table = spark.createDataFrame(
         [(i, i % 3, v) for i, v in enumerate(values)], "seq long, arrival_batch int, value string"
@@ -138,6 +140,7 @@ def test_sliding_pane_split_equals_native_window(spark):
 
 
 def test_dedup_stream_keeps_first_arrival(spark, workdir):
+    # Made-up purchases: an id resent later, a NULL id, an id changed in a later batch.
     rows = [
         ("a", "2025-03-01 10:00:00", "x", 1, 0), ("a", "2025-03-01 10:00:00", "x", 1, 2),
         ("b", "2025-03-01 11:00:00", "y", 2, 1), (None, "2025-03-01 11:00:00", "z", 3, 1),
@@ -174,6 +177,7 @@ def test_late_rows_side_table_matches_watermark(spark, workdir):
 
 
 def test_count_snapshots_stream_equals_batch(spark, workdir):
+    # Made-up lines arriving in batches 0, 2, 5 and 7.
     values = ["a", "", "a", "7", "b", "b", "x", "y"]
     batches = [0, 0, 2, 2, 2, 5, 7, 7]
     table = spark.createDataFrame(
