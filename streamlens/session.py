@@ -55,3 +55,12 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         "spark.sql.streaming.stateStore.providerClass",
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     )
+
+
+def local_file_path(path: str) -> str:
+    """A ``file:`` URI as a plain path (other paths unchanged), for non-Hadoop clients."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path

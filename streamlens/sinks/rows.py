@@ -29,6 +29,8 @@ class FileRowStore:
 
     def __init__(self, path: str, columns: Sequence[str], types: Sequence):
         self.path = path.rstrip("/")
+        if self.path.startswith("file:"):
+            self.path = "/" + self.path[len("file:"):].lstrip("/")
         self.columns, self.types = list(columns), list(types)
 
     def connect(self, partition_id: int, epoch_id: int) -> _FileConnection:
