@@ -47,7 +47,8 @@ def json_record(col: Column | str, schema: T.StructType) -> Column:
         if f.name in strings:
             value = F.when(doc.isNull() | _is_json_string(doc, f.name), value)
         fields.append(value.alias(f.name))
-    return F.when(parsed.isNotNull(), F.struct(*fields))
+    # A plain struct lets the optimizer drop the fields (and checks) a query never reads.
+    return F.struct(*fields)
 
 
 def record_to_json(fields: Sequence[str | Column]) -> Column:

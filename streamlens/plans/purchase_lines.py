@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from streamlens.functions.json import json_record
@@ -53,8 +54,14 @@ def purchase_json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_purchase_lines(purchase_lines(spark, data_dir))[1]
 
 
+# The window totals read only these two fields of each line.
+TIME_QUANTITY = T.StructType([PURCHASE_SCHEMA["time"], PURCHASE_SCHEMA["quantity"]])
+
+
 def _line_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return purchase_lines(spark, data_dir).select("record.time", "record.quantity")
+    use_utc(spark)
+    raw = read_table(spark, data_dir, "purchase_lines").select("value")
+    return non_blank(raw).select(json_record("value", TIME_QUANTITY).alias("r")).select("r.*")
 
 
 def purchase_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +97,7 @@ def start_quarantine(
 
 def start_sliding_totals(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Complete-mode sliding-window totals from JSON lines, ordered by window start."""
-    rows = parse_purchase_lines(stream).select("record.time", "record.quantity")
+    rows = non_blank(stream).select(json_record("value", TIME_QUANTITY).alias("r")).select("r.*")
     totals = window_totals(rows, "time", "quantity", "1 day", "1 hour").orderBy("Start")
     return snapshot_to_table(totals, target, checkpoint)
 
