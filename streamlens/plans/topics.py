@@ -15,7 +15,7 @@ from streamlens.operators.upsert import latest_by_key
 from streamlens.operators.windows import leaderboard
 from streamlens.schemas import CAR_COLUMNS, CAR_SCHEMA, TOPIC_RECORD_SCHEMA
 from streamlens.session import use_utc
-from streamlens.sinks.tables import append_to_table
+from streamlens.sinks.tables import append_to_table, snapshot_to_table
 from streamlens.sinks.topics import read_topic_log, write_topic
 from streamlens.sources.tables import read_table
 from streamlens.sources.topics import only_topic
@@ -136,6 +136,48 @@ def start_upper_relay(records: DataFrame, topic: str, checkpoint: str, **target)
     return write_topic(relay_lines(records), topic, checkpoint, **target)
 
 
+def start_key_value_pairs(records: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Append each record as text key and value.
+
+    For a live topic pass ``read_topic(..., starting_offsets="latest")``: the
+    first run starts at the latest offsets, later runs resume from the checkpoint.
+    """
+    return append_to_table(key_value_pairs(records), target, checkpoint)
+
+
+def start_value_decode(records: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Append each record's topic and value as text."""
+    return append_to_table(decode_values(records), target, checkpoint)
+
+
+def start_message_counts(records: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Complete-mode messages and largest offset per topic and partition."""
+    return snapshot_to_table(message_counts(records), target, checkpoint)
+
+
+def start_purchase_leaderboard(records: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Complete-mode daily quantity per item from the purchase topic."""
+    board = leaderboard(
+        decode_purchases(records), "time", "item", "quantity", "1 day",
+        start="StartingDay", end="EndingDay",
+    )
+    return snapshot_to_table(board, target, checkpoint)
+
+
+def start_car_quarantine(
+    records: DataFrame, good_target: str, bad_target: str, checkpoint: str
+) -> StreamingQuery:
+    """Pass decodable car messages on and set the others aside with a reason."""
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_cars(batch)
+        named = decoded.where(F.col("Name").isNotNull()).select("partition", "offset", *CAR_COLUMNS)
+        named.write.mode("overwrite").parquet(f"{good_target}/batch={batch_id}")
+        car_rejects(decoded).write.mode("overwrite").parquet(f"{bad_target}/batch={batch_id}")
+
+    return records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(route).start()
+
+
 def start_car_upsert(records: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Upsert the latest horsepower per car name from the car topic each micro-batch."""
     from streamlens.sinks.keyed import upsert_by_key

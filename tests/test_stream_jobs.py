@@ -93,3 +93,34 @@ def test_daily_totals_finalized_job_matches_watermark_replay(spark, workdir):
         ["Products"], "quantity", start="StartingDay", end="EndingDay", total="totalQuantity",
     )
     assert_same_rows(rows_of(got.select(*expected.columns)), rows_of(expected))
+
+
+@pytest.mark.parametrize(
+    "start,batch_job",
+    [
+        (topics.start_message_counts, topics.topic_message_counts),
+        (topics.start_purchase_leaderboard, topics.topic_purchase_daily_leaderboard),
+        (topics.start_value_decode, topics.topic_value_decode),
+    ],
+    ids=["message_counts", "purchase_leaderboard", "value_decode"],
+)
+def test_topic_jobs_end_with_batch_result(spark, workdir, start, batch_job):
+    d = data_dir("odd")
+    got = _feed(spark, topics.topic_records(spark, d), day_number("timestamp"), start, workdir)
+    expected = batch_job(spark, d)
+    assert_same_rows(rows_of(got.select(*expected.columns)), rows_of(expected))
+
+
+def test_topic_car_quarantine_job(spark, workdir):
+    d = data_dir("odd")
+    records = topics.topic_records(spark, d)
+    replay = Replay(spark, records.withColumn("_slot", day_number("timestamp")), "_slot", f"{workdir}/in")
+    query = topics.start_car_quarantine(
+        replay.stream().drop("_slot"), f"{workdir}/good", f"{workdir}/bad", f"{workdir}/checkpoint"
+    )
+    try:
+        run_in_batches(query, [replay])
+    finally:
+        query.stop()
+    bad = spark.read.parquet(f"{workdir}/bad").select("partition", "offset", "value", "reason")
+    assert_same_rows(rows_of(bad), rows_of(topics.topic_car_quarantine(spark, d)))
