@@ -41,13 +41,17 @@ def timed_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return color_lines(spark, data_dir).select("seq", "Created", "color")
 
 
-def color_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines whose time or label cannot be read, with the reason."""
-    rows = color_lines(spark, data_dir)
+def unreadable_lines(rows: DataFrame) -> DataFrame:
+    """Parsed lines whose time or label is missing: ``seq``, ``value``, ``reason``."""
     reason = timed_line_reason(F.col("Created"), F.col("color"))
     return rows.select("seq", "value", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def color_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose time or label cannot be read, with the reason."""
+    return unreadable_lines(color_lines(spark, data_dir))
+
+
 def color_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per colour label over the whole stream, whatever their time."""
     return running_count_by(color_lines(spark, data_dir), ["color"], "count")
@@ -107,6 +111,11 @@ def start_late_lines(
     return start_late_rows(rows, "Created", WINDOW, DELAY, target, checkpoint, trigger)
 
 
+def start_quarantine(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Append unreadable lines, with their reason, to a quarantine table."""
+    return append_to_table(unreadable_lines(parse_timed_lines(stream)), target, checkpoint)
+
+
 def start_window_counts(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Complete-mode counts per colour and window, late lines included."""
     return snapshot_to_table(window_counts(parse_timed_lines(stream)), target, checkpoint)

@@ -65,11 +65,14 @@ def lenient_int_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_lines(spark, data_dir).select("seq", "value", lenient_int("value").alias("Number"))
 
 
+def distinct_lines(rows: DataFrame) -> DataFrame:
+    """Estimated number of distinct whole lines; a mergeable sketch, so it streams."""
+    return rows.agg(approx_distinct("value", 0.01).alias("distinct_lines"))
+
+
 def line_distinct_values_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct whole lines (HyperLogLog++, ~1% error)."""
-    return text_lines(spark, data_dir).agg(
-        approx_distinct("value", 0.01).alias("distinct_lines")
-    )
+    return distinct_lines(text_lines(spark, data_dir))
 
 
 def line_number_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +123,11 @@ def start_name_counts(stream: DataFrame, target: str, checkpoint: str) -> Stream
     return snapshot_to_table(running_count_by(names, ["Names"]), target, checkpoint)
 
 
+def start_distinct_lines(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Complete-mode estimated number of distinct lines."""
+    return snapshot_to_table(distinct_lines(stream), target, checkpoint)
+
+
 def start_line_ingest(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Append every line once to a table; a restart resumes after the last commit."""
     return append_to_table(stream.select("seq", "arrival_batch", "value"), target, checkpoint)

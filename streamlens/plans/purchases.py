@@ -76,14 +76,18 @@ def rolling_item_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboard(purchases(spark, data_dir), "time", "item", "quantity", "1 day", "1 hour")
 
 
-def hourly_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_board(rows: DataFrame) -> DataFrame:
     """Quantity per item per tumbling UTC hour."""
     return window_totals(
-        purchases(spark, data_dir).withColumnRenamed("item", "Products"),
-        "time", "quantity", "1 hour", keys=["Products"],
+        rows.withColumnRenamed("item", "Products"), "time", "quantity", "1 hour", keys=["Products"]
     )
 
 
+def hourly_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity per item per tumbling UTC hour."""
+    return hourly_board(purchases(spark, data_dir))
+
+
 def daily_best_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item or items with the largest quantity in each UTC day (ties kept)."""
     board = daily_board(purchases(spark, data_dir))
@@ -104,19 +108,28 @@ def daily_top5_items(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sliding_totals(rows: DataFrame) -> DataFrame:
+    """Total quantity per one-day window sliding hourly, ordered by window start."""
+    return window_totals(rows, "time", "quantity", "1 day", "1 hour").orderBy("Start")
+
+
 def purchase_file_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total quantity per one-day window sliding hourly, ordered by window start."""
-    totals = window_totals(purchases(spark, data_dir), "time", "quantity", "1 day", "1 hour")
-    return totals.orderBy("Start")
+    return sliding_totals(purchases(spark, data_dir))
 
 
-def item_quantity_running(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and total quantity per item over the whole stream."""
+def item_totals(rows: DataFrame) -> DataFrame:
+    """Rows and total quantity per item."""
     return count_and_total_by(
-        purchases(spark, data_dir), "item", "quantity", "purchases", "totalQuantity"
+        rows, "item", "quantity", "purchases", "totalQuantity"
     ).withColumnRenamed("item", "Products").select("Products", "purchases", "totalQuantity")
 
 
+def item_quantity_running(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and total quantity per item over the whole stream."""
+    return item_totals(purchases(spark, data_dir))
+
+
 def purchase_id_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase id once, from the earliest arrival batch holding it."""
     return first_per_key(purchases(spark, data_dir), "id", "arrival_batch")
@@ -128,9 +141,9 @@ def daily_item_leaderboard_deduped(spark: SparkSession, data_dir: str) -> DataFr
     return sort_board(daily_board(unique), "StartingDay", "totalQuantity", "Products")
 
 
-def daily_distinct_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated number of distinct items sold per UTC day (HyperLogLog++, ~1.6% error)."""
-    rows = purchases(spark, data_dir).where(F.col("time").isNotNull())
+def daily_distinct_items(rows: DataFrame) -> DataFrame:
+    """Estimated number of distinct items per UTC day; a mergeable sketch, so it streams."""
+    rows = rows.where(F.col("time").isNotNull())
     day = F.window("time", "1 day")
     return rows.groupBy(day.alias("w")).agg(
         approx_distinct("item", 0.02).alias("distinct_items")
@@ -139,6 +152,11 @@ def daily_distinct_items_approx(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def daily_distinct_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct items sold per UTC day (HyperLogLog++, ~1.6% error)."""
+    return daily_distinct_items(purchases(spark, data_dir))
+
+
 def daily_quantity_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of quantity per purchase, per UTC day."""
     rows = purchases(spark, data_dir).where(
@@ -185,6 +203,26 @@ def start_rolling_leaderboard(stream: DataFrame, target: str, checkpoint: str) -
     return snapshot_to_table(board, target, checkpoint)
 
 
+def start_hourly_totals(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Complete-mode quantity per item per hour."""
+    return snapshot_to_table(hourly_board(stream), target, checkpoint)
+
+
+def start_item_totals(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Complete-mode rows and total quantity per item."""
+    return snapshot_to_table(item_totals(stream), target, checkpoint)
+
+
+def start_sliding_totals(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Complete-mode sliding-window totals over the declared-schema purchase files."""
+    return snapshot_to_table(sliding_totals(stream), target, checkpoint)
+
+
+def start_daily_distinct_items(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Complete-mode estimated distinct items per day."""
+    return snapshot_to_table(daily_distinct_items(stream), target, checkpoint)
+
+
 def start_daily_totals_finalized(
     stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:

@@ -36,6 +36,12 @@ SNAPSHOT_JOBS = [
     ("color_lines", colors.start_label_counts, colors.color_label_counts),
     ("cars", cars.start_name_counts, cars.car_name_counts),
     ("purchase_lines", purchase_lines.start_sliding_totals, purchase_lines.purchase_sliding_totals),
+    ("purchases", purchases.start_hourly_totals, purchases.hourly_item_totals),
+    ("purchases", purchases.start_item_totals, purchases.item_quantity_running),
+    ("purchases", purchases.start_sliding_totals, purchases.purchase_file_sliding_totals),
+    ("purchases", purchases.start_daily_distinct_items, purchases.daily_distinct_items_approx),
+    ("text_lines", lines.start_distinct_lines, lines.line_distinct_values_approx),
+    ("color_lines", colors.start_quarantine, colors.color_line_quarantine),
 ]
 
 
