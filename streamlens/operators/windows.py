@@ -21,10 +21,6 @@ def _total(value: str | None) -> Column:
     return F.sum(F.col(value).cast("long"))
 
 
-def _merge(partial: str, value: str | None) -> Column:
-    return F.sum(partial) if value is not None else F.sum(partial).cast("long")
-
-
 def window_totals(
     df: DataFrame,
     time: str,
@@ -70,7 +66,7 @@ def window_totals(
     starts = panes.select("*", fan).withColumn(
         "_start", F.col("_pane") - F.col("_k") * F.lit(slide_us)
     )
-    out = starts.groupBy("_start", *keys).agg(_merge("_part", value).alias(total))
+    out = starts.groupBy("_start", *keys).agg(F.sum("_part").alias(total))
     return out.select(
         F.timestamp_micros("_start").alias(start),
         F.timestamp_micros(F.col("_start") + F.lit(size_us)).alias(end),

@@ -42,3 +42,13 @@ def test_compacted_keyed_table_reads_the_same(spark, workdir):
     after = read_keyed(spark, f"{workdir}/c", ["Name"], ["rec_id"], ["Horsepower"])
     assert rows_of(before) == [("a", None), ("b", 2), ("c", 7)]
     assert rows_of(after) == rows_of(before)
+
+
+def test_command_line_lists_every_job():
+    from streamlens.__main__ import jobs
+
+    found = jobs()
+    for name in ["daily_item_leaderboard", "color_finalized_counts", "car_keyed_upsert",
+                 "band_guitar_types", "topic_car_quarantine", "purchase_json_parse"]:
+        assert name in found
+    assert not any(n.startswith("start_") for n in found)
