@@ -38,6 +38,8 @@ class FileRowStore:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Current content: one row per key."""
+        # Imported here: this module is shipped to executors by value and must
+        # not make them import the package.
         from streamlens.operators.upsert import latest_by_key
 
         rows = spark.read.parquet(self.path)

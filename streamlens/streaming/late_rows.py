@@ -41,11 +41,13 @@ def start_late_rows(
         spark = batch.sparkSession
         try:
             earlier = spark.read.parquet(marks).where(F.col("batch_id") < batch_id)
-            latest = earlier.agg(F.max("max_time")).first()[0]
+            # As epoch microseconds: a timestamp round trip through Python would
+            # depend on the driver's local time zone.
+            latest = earlier.agg(F.unix_micros(F.max("max_time"))).first()[0]
         except AnalysisException:
             latest = None
         if latest is not None:
-            wm = F.lit(latest).cast("timestamp") - interval
+            wm = F.timestamp_micros(F.lit(latest)) - interval
             micros = F.unix_micros(F.col(time))
             end = F.timestamp_micros(micros - F.pmod(micros, F.lit(size_us)) + F.lit(size_us))
             late = batch.where(F.col(time).isNotNull() & (end <= wm)).withColumn("watermark", wm)
