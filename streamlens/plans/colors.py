@@ -111,20 +111,26 @@ def start_late_lines(
     return start_late_rows(rows, "Created", WINDOW, DELAY, target, checkpoint, trigger)
 
 
-def start_quarantine(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_quarantine(
+    stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Append unreadable lines, with their reason, to a quarantine table."""
-    return append_to_table(unreadable_lines(parse_timed_lines(stream)), target, checkpoint)
+    return append_to_table(unreadable_lines(parse_timed_lines(stream)), target, checkpoint, trigger)
 
 
-def start_window_counts(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_window_counts(
+    stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Complete-mode counts per colour and window, late lines included."""
-    return snapshot_to_table(window_counts(parse_timed_lines(stream)), target, checkpoint)
+    return snapshot_to_table(window_counts(parse_timed_lines(stream)), target, checkpoint, trigger)
 
 
-def start_label_counts(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_label_counts(
+    stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Complete-mode count per colour label."""
     return snapshot_to_table(
-        running_count_by(parse_timed_lines(stream), ["color"]), target, checkpoint
+        running_count_by(parse_timed_lines(stream), ["color"]), target, checkpoint, trigger
     )
 
 

@@ -85,12 +85,16 @@ def line_number_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFram
 # ---- streaming jobs ----
 
 
-def start_line_count(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_line_count(
+    stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Complete-mode line count, snapshot replaced after each micro-batch."""
-    return snapshot_to_table(running_count(stream), target, checkpoint)
+    return snapshot_to_table(running_count(stream), target, checkpoint, trigger)
 
 
-def start_line_count_snapshots(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_line_count_snapshots(
+    stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Keep every snapshot a complete-mode line count emits, keyed by the latest batch."""
     counts = stream.agg(
         F.max("arrival_batch").alias("arrival_batch"), F.count(F.lit(1)).alias("NumberOfLines")
@@ -99,38 +103,46 @@ def start_line_count_snapshots(stream: DataFrame, target: str, checkpoint: str)
     def keep(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
-    return (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(keep)
-        .start()
-    )
+    w = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.foreachBatch(keep).start()
 
 
-def start_line_sum(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_line_sum(
+    stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Complete-mode running sum of lenient integers."""
-    return snapshot_to_table(running_sum(stream, "value"), target, checkpoint)
+    return snapshot_to_table(running_sum(stream, "value"), target, checkpoint, trigger)
 
 
-def start_line_stats(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_line_stats(
+    stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Complete-mode running count, sum, mean, min and max of lenient integers."""
-    return snapshot_to_table(running_number_stats(stream, "value"), target, checkpoint)
+    return snapshot_to_table(running_number_stats(stream, "value"), target, checkpoint, trigger)
 
 
-def start_name_counts(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_name_counts(
+    stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Complete-mode count per distinct line."""
     names = stream.select(F.col("value").alias("Names"))
-    return snapshot_to_table(running_count_by(names, ["Names"]), target, checkpoint)
+    return snapshot_to_table(running_count_by(names, ["Names"]), target, checkpoint, trigger)
 
 
-def start_distinct_lines(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_distinct_lines(
+    stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Complete-mode estimated number of distinct lines."""
-    return snapshot_to_table(distinct_lines(stream), target, checkpoint)
+    return snapshot_to_table(distinct_lines(stream), target, checkpoint, trigger)
 
 
-def start_line_ingest(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_line_ingest(
+    stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Append every line once to a table; a restart resumes after the last commit."""
-    return append_to_table(stream.select("seq", "arrival_batch", "value"), target, checkpoint)
+    return append_to_table(stream.select("seq", "arrival_batch", "value"), target, checkpoint, trigger)
 
 
 def start_upper_relay(

@@ -95,14 +95,18 @@ def start_quarantine(
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(route).start()
 
 
-def start_sliding_totals(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_sliding_totals(
+    stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Complete-mode sliding-window totals from JSON lines, ordered by window start."""
     rows = non_blank(stream).select(json_record("value", TIME_QUANTITY).alias("r")).select("r.*")
     totals = window_totals(rows, "time", "quantity", "1 day", "1 hour").orderBy("Start")
-    return snapshot_to_table(totals, target, checkpoint)
+    return snapshot_to_table(totals, target, checkpoint, trigger)
 
 
-def start_parsed_ingest(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_parsed_ingest(
+    stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Append parsed purchase rows (NULL fields kept) to a table."""
     rows = parse_purchase_lines(stream).select("seq", "record.*")
-    return append_to_table(rows, target, checkpoint)
+    return append_to_table(rows, target, checkpoint, trigger)

@@ -191,36 +191,48 @@ def purchase_late_rows_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- streaming jobs ----
 
 
-def start_daily_leaderboard(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_daily_leaderboard(
+    stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Complete-mode daily leaderboard, snapshot replaced after each micro-batch."""
     board = sort_board(daily_board(stream), "StartingDay", "totalQuantity", "Products")
-    return snapshot_to_table(board, target, checkpoint)
+    return snapshot_to_table(board, target, checkpoint, trigger)
 
 
-def start_rolling_leaderboard(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_rolling_leaderboard(
+    stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Complete-mode rolling 24-hour leaderboard, snapshot replaced each micro-batch."""
     board = sort_board(rolling_board(stream), "Start", "totalQuantity", "Products")
-    return snapshot_to_table(board, target, checkpoint)
+    return snapshot_to_table(board, target, checkpoint, trigger)
 
 
-def start_hourly_totals(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_hourly_totals(
+    stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Complete-mode quantity per item per hour."""
-    return snapshot_to_table(hourly_board(stream), target, checkpoint)
+    return snapshot_to_table(hourly_board(stream), target, checkpoint, trigger)
 
 
-def start_item_totals(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_item_totals(
+    stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Complete-mode rows and total quantity per item."""
-    return snapshot_to_table(item_totals(stream), target, checkpoint)
+    return snapshot_to_table(item_totals(stream), target, checkpoint, trigger)
 
 
-def start_sliding_totals(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_sliding_totals(
+    stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Complete-mode sliding-window totals over the declared-schema purchase files."""
-    return snapshot_to_table(sliding_totals(stream), target, checkpoint)
+    return snapshot_to_table(sliding_totals(stream), target, checkpoint, trigger)
 
 
-def start_daily_distinct_items(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_daily_distinct_items(
+    stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Complete-mode estimated distinct items per day."""
-    return snapshot_to_table(daily_distinct_items(stream), target, checkpoint)
+    return snapshot_to_table(daily_distinct_items(stream), target, checkpoint, trigger)
 
 
 def start_daily_totals_finalized(
@@ -238,21 +250,27 @@ def start_daily_totals_finalized(
     return append_to_table(out, target, checkpoint, trigger)
 
 
-def start_late_purchases(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_late_purchases(
+    stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Side table of the purchases the finalized daily totals drop as late."""
     return start_late_rows(
-        stream.select(*PURCHASE_COLUMNS), "time", "1 day", "1 hour", target, checkpoint
+        stream.select(*PURCHASE_COLUMNS), "time", "1 day", "1 hour", target, checkpoint, trigger
     )
 
 
-def start_id_dedup(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_id_dedup(
+    stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Append each new purchase id once; the checkpointed state remembers seen ids."""
-    return append_to_table(first_per_key(stream, "id", "arrival_batch"), target, checkpoint)
+    return append_to_table(first_per_key(stream, "id", "arrival_batch"), target, checkpoint, trigger)
 
 
-def start_purchase_ingest(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_purchase_ingest(
+    stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Append purchase rows, resent copies included, exactly once across restarts."""
-    return append_to_table(stream.select(*PURCHASE_COLUMNS), target, checkpoint)
+    return append_to_table(stream.select(*PURCHASE_COLUMNS), target, checkpoint, trigger)
 
 
 def purchase_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

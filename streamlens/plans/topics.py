@@ -127,9 +127,11 @@ def relay_lines(records: DataFrame) -> DataFrame:
 # ---- streaming jobs ----
 
 
-def start_raw_ingest(records: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_raw_ingest(
+    records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Land every record, all seven columns, once; a restart resumes after committed offsets."""
-    return append_to_table(records.select(*RECORD_COLUMNS), target, checkpoint)
+    return append_to_table(records.select(*RECORD_COLUMNS), target, checkpoint, trigger)
 
 
 def start_upper_relay(records: DataFrame, topic: str, checkpoint: str, **target) -> StreamingQuery:
@@ -137,32 +139,40 @@ def start_upper_relay(records: DataFrame, topic: str, checkpoint: str, **target)
     return write_topic(relay_lines(records), topic, checkpoint, **target)
 
 
-def start_key_value_pairs(records: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_key_value_pairs(
+    records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Append each record as text key and value.
 
     For a live topic pass ``read_topic(..., starting_offsets="latest")``: the
     first run starts at the latest offsets, later runs resume from the checkpoint.
     """
-    return append_to_table(key_value_pairs(records), target, checkpoint)
+    return append_to_table(key_value_pairs(records), target, checkpoint, trigger)
 
 
-def start_value_decode(records: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_value_decode(
+    records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Append each record's topic and value as text."""
-    return append_to_table(decode_values(records), target, checkpoint)
+    return append_to_table(decode_values(records), target, checkpoint, trigger)
 
 
-def start_message_counts(records: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_message_counts(
+    records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Complete-mode messages and largest offset per topic and partition."""
-    return snapshot_to_table(message_counts(records), target, checkpoint)
+    return snapshot_to_table(message_counts(records), target, checkpoint, trigger)
 
 
-def start_purchase_leaderboard(records: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_purchase_leaderboard(
+    records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Complete-mode daily quantity per item from the purchase topic."""
     board = leaderboard(
         decode_purchases(records), "time", "item", "quantity", "1 day",
         start="StartingDay", end="EndingDay",
     )
-    return snapshot_to_table(board, target, checkpoint)
+    return snapshot_to_table(board, target, checkpoint, trigger)
 
 
 def start_car_quarantine(
@@ -179,11 +189,14 @@ def start_car_quarantine(
     return records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(route).start()
 
 
-def start_car_upsert(records: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_car_upsert(
+    records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Upsert the latest horsepower per car name from the car topic each micro-batch."""
     decoded = decode_cars(records)
     return upsert_by_key(
-        decoded, target, ["Name"], ["timestamp", "partition", "offset"], ["Horsepower"], checkpoint
+        decoded, target, ["Name"], ["timestamp", "partition", "offset"], ["Horsepower"], checkpoint,
+        trigger,
     )
 
 
