@@ -14,7 +14,9 @@ from streamlens.llm.bpe import bpe_round_trip
 from streamlens.llm.exact_dedup import exact_duplicates
 from streamlens.llm.language_id import identify_languages
 from streamlens.llm.licenses import license_scan
+from streamlens.llm.line_dedup import repeated_lines
 from streamlens.llm.mixing import source_mix
+from streamlens.llm.near_dedup import near_duplicates
 from streamlens.llm.quality import quality_rules
 from streamlens.llm.token_counts import piece_counts
 from streamlens.sources.tables import read_table
@@ -57,3 +59,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document."""
     return identify_languages(read_table(spark, data_dir, "documents"))
+
+
+def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near copies of each document, and which one stays."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each line of the documents occurs first, typing errors aside."""
+    return repeated_lines(read_table(spark, data_dir, "documents"))

@@ -166,3 +166,19 @@ def identify_languages(
     """
     model = fit_languages(rows.filter(~held_out(F.col(id_col))), lang_col, text_col, per_language)
     return predict_languages(rows, model, id_col, text_col).withColumn("held_out", held_out(F.col(id_col)))
+
+
+def keep_languages(
+    rows: DataFrame, id_col: str = "doc_id", lang_col: str = "lang", text_col: str = "text",
+    per_language: int = 1000, most_bits: float = 7.0,
+) -> DataFrame:
+    """The rows whose text is in one of the learned languages, with all their columns.
+
+    Texts without a letter go, and those whose code takes more than ``most_bits`` bits per byte: eight
+    are as good as chance. Without any labelled row there is nothing to go by and only the former go.
+    """
+    model = fit_languages(rows.filter(~held_out(F.col(id_col))), lang_col, text_col, per_language)
+    whole = rows.select(F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("row"))
+    found = predict_languages(whole.withColumn("text", F.col("row")[text_col]), model, "row", "text")
+    has_letter = F.coalesce(F.col("row")[text_col].rlike(r"\p{L}"), F.lit(False))
+    return found.filter(has_letter & (F.coalesce("bits_per_byte", F.lit(0.0)) <= most_bits)).select("row.*")
