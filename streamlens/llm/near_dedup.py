@@ -50,7 +50,7 @@ def sketches(words: list[str]) -> np.ndarray:
         hashes = _mixed(labelled ^ factor)
         taken = np.argpartition(hashes, TAKEN - 1)[:TAKEN] if n > TAKEN else np.arange(n)
         taken.sort()
-        found[k] = (windows[taken] * _PLACE[: len(taken)]).sum() + factor
+        found[k : k + 1] = (windows[taken] * _PLACE[: len(taken)]).sum(keepdims=True) + factor
     return found.view(np.int64)
 
 
