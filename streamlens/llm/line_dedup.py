@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.llm.links import crowded_buckets, find_links, linked_groups
+from streamlens.llm.storing import stored
 
 
 def _keys(line: Column, edits: int) -> Column:
@@ -51,11 +52,12 @@ def repeated_lines(
     group occurs first, by id and line), ``group_size`` and ``kept``, true there. Lines without an
     id come last; rows equal in id and line number are kept together.
     """
-    lines = _lines(rows, id_col, text_col)
-    long = lines.filter(F.length("plain") >= least_chars)
-    entries = crowded_buckets(long.select("node", F.explode(_keys(F.col("plain"), edits)).alias("bucket")))
-    nodes = entries.select("node").distinct()
-    texts = long.select("node", "plain").join(nodes, "node").groupBy("node").agg(F.min("plain").alias("plain"))
+    whole = _lines(rows, id_col, text_col)
+    keys = F.when(F.length("plain") >= least_chars, _keys(F.col("plain"), edits))  # none for short lines
+    lines = stored(whole.select("id", "line_no", "node", keys.alias("keys")), "lines")
+    entries = crowded_buckets(lines.select("node", F.explode("keys").alias("bucket")))
+    texts = whole.select("node", "plain").join(entries.select("node").distinct(), "node")
+    texts = stored(texts.groupBy("node").agg(F.min("plain").alias("plain")), "candidates")
 
     def measure(pairs: DataFrame) -> DataFrame:
         b, a = (texts.select(F.col("node").alias(x), F.col("plain").alias(f"text_{x}")) for x in "ba")
@@ -66,7 +68,7 @@ def repeated_lines(
     groups = linked_groups(find_links(entries, measure, edits))
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "line_no")
     named = (
-        lines.select("id", "line_no", "node", (F.length("plain") >= least_chars).alias("long"))
+        lines.select("id", "line_no", "node", F.col("keys").isNotNull().alias("long"))
         .join(groups, "node", "left")
         .withColumn("root", F.when(F.col("long"), F.coalesce("root", "node")))
         .withColumn("place", place)

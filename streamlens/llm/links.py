@@ -21,7 +21,8 @@ from streamlens.llm.storing import stored
 
 def crowded_buckets(entries: DataFrame) -> DataFrame:
     """The (bucket, node) entries whose bucket holds two nodes or more, written to the work folder."""
-    ends = entries.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b"))
+    short = entries.select("bucket", F.xxhash64("node").alias("node"))
+    ends = short.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b"))
     crowded = ends.filter("a != b").select("bucket")
     return stored(entries.join(crowded, "bucket").select("bucket", "node").distinct(), "crowded")
 

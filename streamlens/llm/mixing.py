@@ -47,22 +47,21 @@ def _targets(ranges: DataFrame, weights: Sequence[float], share: float, most: fl
     )
 
 
-def _taken(
-    rows: DataFrame, id_col: str, source_col: str, text_col: str,
-    weights: Sequence[float], share: float, most: float,
-) -> DataFrame:
-    """``rows`` (one column, ``row``) with size, source_size, target, taken and copies."""
-    row_id = F.col("row")[id_col]
-    words = F.regexp_count(
-        F.coalesce(F.col("row")[text_col], F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")
+def _sized(rows: DataFrame, kept: list[str], source_col: str, text_col: str) -> DataFrame:
+    """The columns ``kept`` as ``row``, beside the source and the number of words."""
+    words = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
+    return rows.select(
+        F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"),
+        F.struct(F.col(source_col).alias("name")).alias("source"),  # a missing name is a source too
+        words.cast("long").alias("size"),
     )
-    rows = rows.withColumns(
-        {
-            "source": F.struct(F.col("row")[source_col].alias("name")),  # a missing name is a source too
-            "size": words.cast("long"),
-            "key": F.shiftrightunsigned(F.xxhash64(row_id, F.lit("mix")), 1),
-        }
-    ).withColumn("range", F.shiftright("key", 63 - _RANGE_BITS))
+
+
+def _taken(rows: DataFrame, id_col: str, weights: Sequence[float], share: float, most: float) -> DataFrame:
+    """The rows of :func:`_sized` with source_size, target, taken and copies."""
+    row_id = F.col("row")[id_col]
+    rows = rows.withColumn("key", F.shiftrightunsigned(F.xxhash64(row_id, F.lit("mix")), 1))
+    rows = rows.withColumn("range", F.shiftright("key", 63 - _RANGE_BITS))
     ranges = stored(rows.groupBy("source", "range").agg(F.sum("size").alias("words")), "mix-ranges")
     earlier = Window.partitionBy("source").orderBy("range")
     plan = ranges.join(_targets(ranges, weights, share, most), "source").select(
@@ -102,8 +101,8 @@ def source_mix(
     Returns one row per input row: the id, ``size``, ``source_size``, ``target`` (of the source)
     and ``taken``, repeats counted.
     """
-    picked = rows.select(F.struct(*{id_col, source_col, text_col}).alias("row"))
-    return _taken(picked, id_col, source_col, text_col, weights, share, most).select(
+    sized = _sized(rows, [id_col], source_col, text_col)
+    return _taken(sized, id_col, weights, share, most).select(
         F.col("row")[id_col].alias(id_col), "size", "source_size", "target", "taken"
     )
 
@@ -116,6 +115,5 @@ def mix_documents(
 
     The last document of a source, of which the budget pays only a part, comes whole.
     """
-    whole = rows.select(F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("row"))
-    taken = _taken(whole, id_col, source_col, text_col, weights, share, most)
+    taken = _taken(_sized(rows, rows.columns, source_col, text_col), id_col, weights, share, most)
     return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
