@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.llm.links import crowded_buckets, find_links, linked_groups
+from streamlens.llm.links import candidate_pairs, crowded_buckets, link_groups
 from streamlens.llm.storing import stored
 
 
@@ -59,13 +59,12 @@ def repeated_lines(
     texts = whole.select("node", "plain").join(entries.select("node").distinct(), "node")
     texts = stored(texts.groupBy("node").agg(F.min("plain").alias("plain")), "candidates")
 
-    def measure(pairs: DataFrame) -> DataFrame:
-        b, a = (texts.select(F.col("node").alias(x), F.col("plain").alias(f"text_{x}")) for x in "ba")
-        apart = F.levenshtein("text_a", "text_b", 2 * edits)  # -1 beyond the band
-        far = F.when(apart < 0, 2 * edits + 1).otherwise(apart)
-        return pairs.join(b, "b").join(a, "a").select("a", "b", far.alias("distance"))
+    def compare(members: DataFrame, leaders: DataFrame) -> DataFrame:
+        apart = F.levenshtein("plain", "plain_a", 2 * edits)  # -1 beyond the band
+        pairs = candidate_pairs(members, leaders, apart >= 0)
+        return pairs.select("bucket", F.col("node_a").alias("a"), F.col("node").alias("b"), apart.alias("distance"))
 
-    groups = linked_groups(find_links(entries, measure, edits))
+    groups = link_groups(entries.join(texts, "node"), compare, edits)
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "line_no")
     named = (
         lines.select("id", "line_no", "node", F.col("keys").isNotNull().alias("long"))

@@ -1,19 +1,20 @@
 """From buckets of candidates to groups of linked texts, without comparing all pairs.
 
 Similar texts share buckets, but a bucket may hold thousands of them, or texts that only look alike.
-Each bucket is worked off in rounds. A few of its members lead and are compared with all others.
-Distances here obey the triangle inequality: a member that is near its leader can have no link to
-one that is farther from the leader by more than the limit. So it leaves the bucket once all others
-are either near the same leader, and thus in its group anyway, or that far away. Rounds go on among the
-rest with more leaders each time, until every link that could join two groups has been tested.
+Each bucket is worked off in rounds. A few of its members lead and are compared with all that aren't in
+their group yet. Distances obey the triangle inequality: a member near its leader can have no link to
+one that is farther from the leader by more than the limit, so it leaves once there is no such
+other. A bucket is done when all that remain are in one group; the others go on with more leaders, until
+every link that could join two groups has been tested.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.llm.storing import stored
@@ -27,45 +28,64 @@ def crowded_buckets(entries: DataFrame) -> DataFrame:
     return stored(entries.join(crowded, "bucket").select("bucket", "node").distinct(), "crowded")
 
 
-def find_links(entries: DataFrame, measure: Callable[[DataFrame], DataFrame], near: float) -> DataFrame:
-    """Links (a, b) that join all nodes of a bucket which lie within ``near`` of each other.
+def candidate_pairs(members: DataFrame, leaders: DataFrame, *also: Column) -> DataFrame:
+    """Each leader beside the later members of its bucket that aren't in its group."""
+    later = F.col("rank_a") < F.struct("settled", "node")
+    where = reduce(and_, also, later & (F.col("root_a") != F.col("root")))
+    return members.join(leaders, (F.col("bucket") == F.col("bucket_a")) & where)
 
-    ``measure`` adds ``distance`` to pairs (a, b): a metric, exact up to twice ``near`` and anything
-    above that beyond.
+
+def link_groups(entries: DataFrame, compare: Callable[[DataFrame, DataFrame], DataFrame], near: float) -> DataFrame:
+    """The group (its smallest node) of each node linked to another: columns node and root.
+
+    Nodes are linked if they share a bucket and lie within ``near``. ``compare`` gets members and
+    leaders, pairs them by :func:`candidate_pairs` and returns (bucket, a, b, distance) for all pairs
+    up to twice ``near`` apart. Other columns of ``entries`` go along, those of leaders with ``_a``.
     """
-    left, leaders, links = entries.withColumn("settled", F.lit(False)), 1, []
+    left = entries.withColumns({"settled": F.lit(False), "root": F.col("node")})
+    leaders, groups = 1, entries.select("node", F.col("node").alias("root")).limit(0)
     while True:
         order = Window.partitionBy("bucket").orderBy("settled", "node")
         first = left.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= leaders)
-        first = first.select("bucket", F.col("node").alias("a"), F.struct("settled", "node").alias("rank"))
-        pairs = left.join(first, "bucket").filter(F.col("rank") < F.struct("settled", "node"))
-        pairs = stored(pairs.select("bucket", "a", F.col("node").alias("b")), "pairs")
-        tested = stored(measure(pairs.select("a", "b").distinct()), "tested")
-        links.append(tested.filter(F.col("distance") <= near).select("a", "b"))
-        if pairs.isEmpty():
-            return reduce(DataFrame.union, links)
-        found = pairs.join(tested, ["a", "b"]).withColumn("near", F.col("distance") <= near)
+        first = first.withColumn("rank", F.struct("settled", "node")).drop("place", "settled")
+        found = stored(compare(left, first.toDF(*(f"{c}_a" for c in first.columns))), "found")
+        found = found.withColumn("near", F.col("distance") <= near)
+        new = found.filter("near").select(F.col("b").alias("node"), F.col("a").alias("root"))
+        groups = linked_groups(groups.union(new))
+
         others = found.filter("!near").groupBy("bucket", "a").agg(F.min("distance").alias("other"))
-        left = stored(
+        alone = F.coalesce(F.col("other") > near + F.col("distance"), F.lit(True))
+        seen = (
             found.join(others, ["bucket", "a"], "left")
-            .withColumn("done", F.col("near") & F.coalesce(F.col("other") > near + F.col("distance"), F.lit(True)))
             .groupBy("bucket", F.col("b").alias("node"))
-            .agg(F.max("near").alias("settled"), F.max("done").alias("done"))
-            .filter("!done")
-            .join(first.select("bucket", F.col("a").alias("node")), ["bucket", "node"], "left_anti")
-            .select("bucket", "node", "settled"),
-            "left",
+            .agg(F.max("near").alias("now_settled"), F.max(F.col("near") & alone).alias("done"))
+        )
+        rest = (
+            left.drop("root")
+            .join(first.select("bucket", "node"), ["bucket", "node"], "left_anti")
+            .join(seen, ["bucket", "node"], "left")
+            .filter("done IS NOT TRUE")
+            .join(groups, "node", "left")
+            .withColumn("root", F.coalesce("root", "node"))
+            .withColumn("settled", F.col("settled") | F.coalesce("now_settled", F.lit(False)))
+            .select(*left.columns)
         )
+        ends = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+        left = stored(rest.join(ends.filter("low != high").select("bucket"), "bucket").select(*left.columns), "left")
+        if left.isEmpty():
+            return groups
         leaders *= 16
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
-    """The group (its smallest node) of each node that has a link: columns node and root.
+    """The group (its smallest node) of each node that has a link, given as node and root.
 
     Every node is tied to the smallest neighbour of its own, then to the smallest of those that it is
     tied to, in turn, until nothing changes; long chains shrink by half or so each time.
     """
-    up = links.filter("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    up = links.filter("node != root").select(
+        F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
+    )
     up, before = stored(up.distinct(), "groups"), None
     while True:
         state = up.agg(F.count("*"), F.expr("bit_xor(xxhash64(node, root))")).first()

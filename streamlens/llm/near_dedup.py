@@ -1,13 +1,13 @@
 """Near duplicates by order-aware MinHash.
 
 A text is the sequence of its five-word windows, equal ones told apart by a running number. Each of
-twenty sketches takes the four windows of smallest hash and keeps them in text order, so texts agree
+32 sketches takes the six windows of smallest hash and keeps them in text order, so texts agree
 in a sketch if they share these windows in the same order. Texts that agree in any sketch are
 candidates; a banded alignment of their window sequences decides.
 
 With c windows aligned of n and m, the similarity is c / (n + m - c): the Jaccard similarity of the
 windows, as far as they stand in the same order. Texts at 0.8 miss each other in all sketches about
-once in 40,000 pairs, closer ones far more rarely.
+once in 16,000 pairs, closer ones far more rarely.
 """
 
 from __future__ import annotations
@@ -20,11 +20,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.llm.links import crowded_buckets, find_links, linked_groups
+from streamlens.llm.links import candidate_pairs, crowded_buckets, link_groups
 from streamlens.llm.storing import stored
 
-WINDOW, SKETCHES, TAKEN = 5, 20, 4
-_ODD = np.random.default_rng(1).integers(1, 2**63, SKETCHES + 2 * WINDOW + 2, dtype=np.uint64) | np.uint64(1)
+WINDOW, SKETCHES, TAKEN = 5, 32, 6
+_ODD = np.random.default_rng(1).integers(1, 2**63, SKETCHES + WINDOW + TAKEN + 2, dtype=np.uint64) | np.uint64(1)
 _SKETCH, _WORD, _PLACE = _ODD[:SKETCHES], _ODD[SKETCHES : SKETCHES + WINDOW], _ODD[SKETCHES + WINDOW : -2]
 
 
@@ -47,7 +47,7 @@ def sketches(words: list[str]) -> np.ndarray:
     labelled = _mixed(windows + number * _ODD[-2])
     found = np.empty(SKETCHES, np.uint64)
     for k, factor in enumerate(_SKETCH):
-        hashes = _mixed(labelled ^ factor)
+        hashes = labelled * factor
         taken = np.argpartition(hashes, TAKEN - 1)[:TAKEN] if n > TAKEN else np.arange(n)
         taken.sort()
         found[k : k + 1] = (windows[taken] * _PLACE[: len(taken)]).sum(keepdims=True) + factor
@@ -80,6 +80,8 @@ def distance(a: list[str], b: list[str], most: float) -> float:
     width = int(most * both / (2 - most) + 1e-9)  # so many windows may stand alone
     if not both or abs(len(a) - len(b)) > width:
         return 1.0
+    if both - 2 * sum(map(set(a).__contains__, b)) > width:
+        return 1.0  # too few windows in common, whatever their order
     start = 0
     while start < min(len(a), len(b)) and a[start] == b[start]:
         start += 1
@@ -131,11 +133,15 @@ def near_duplicates(
                 found.append(distance(words, other.split(" "), 2 * near))
             yield pd.Series(found, dtype="float64")
 
-    def measure(pairs: DataFrame) -> DataFrame:
+    def compare(members: DataFrame, leaders: DataFrame) -> DataFrame:
+        pairs = candidate_pairs(members, leaders)
+        pairs = stored(pairs.select("bucket", F.col("node_a").alias("a"), F.col("node").alias("b")), "pairs")
         b, a = (needed.select(F.col("node").alias(x), F.col("plain").alias(f"text_{x}")) for x in "ba")
-        return pairs.join(b, "b").join(a, "a").select("a", "b", apart("text_a", "text_b").alias("distance"))
+        tested = pairs.select("a", "b").distinct().join(b, "b").join(a, "a")
+        tested = tested.select("a", "b", apart("text_a", "text_b").alias("distance"))
+        return pairs.join(tested.filter(F.col("distance") <= 2 * near), ["a", "b"])
 
-    groups = linked_groups(find_links(entries, measure, near))
+    groups = link_groups(entries, compare, near)
     named = signed.select("id", "node").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = named.groupBy("root").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"))
     return named.join(classes, "root").select(
