@@ -19,7 +19,7 @@ _GIVEN = r"(?:.* )?(?:licensed|released|distributed|available|provided|published
 
 #: Identifiers of sentences and the patterns of their normalised words, whole sentences at a time.
 SENTENCES = [
-    ("spdx", r"(?:.* )?spdx license identifier .*"),
+    ("spdx", r"(?:.* )?spdx license identifier.*"),
     ("mit-notice", _GIVEN + r"(?:mit|x11|expat) license.*"),
     ("apache-2-notice", _GIVEN + r"apache (?:software )?license (?:version )?2(?: 0)?.*"),
     ("agpl-3-notice", _GIVEN + r"gnu affero general public license (?:version |v)?3.*"),
