@@ -13,9 +13,25 @@ def _col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# Date, time and zone of an ISO-8601 text.
+_ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)\z"
+
+
+def _only_object(text: Column, schema: T.StructType) -> Column:
+    """The one JSON object that ``text`` consists of, or NULL.
+
+    The JSON reader stops after the first object of a text and takes single
+    quotes; read as the only member of an array, the text has to be one object.
+    """
+    members = F.from_json(
+        F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"}
+    )
+    return F.when(F.size(members) == 1, F.get(members, F.lit(0)))
+
+
 def is_json_object(col: Column | str) -> Column:
-    """True when the text is a JSON object, false for other JSON, invalid JSON or NULL."""
-    return F.json_object_keys(_col(col)).isNotNull()
+    """True when the text is exactly one JSON object, false for anything else and NULL."""
+    return _only_object(_col(col), T.StructType([T.StructField("_", T.StringType())])).isNotNull()
 
 
 def _is_json_string(doc: Column, name: str) -> Column:
@@ -23,29 +39,41 @@ def _is_json_string(doc: Column, name: str) -> Column:
     return F.schema_of_variant(member) == "STRING"
 
 
+def _json_time(value: Column, is_text: Column) -> Column:
+    """ISO-8601 text with a zone, or a JSON number of epoch seconds, as a timestamp."""
+    seconds = value.try_cast("decimal(18,6)")
+    number = F.when(F.abs(seconds) < 10**11, F.timestamp_seconds(seconds))
+    return F.when(is_text, F.when(value.rlike(_ISO_TIME), value.try_cast("timestamp"))).otherwise(number)
+
+
 def json_record(col: Column | str, schema: T.StructType) -> Column:
     """Parse JSON text into a struct of ``schema``.
 
     Field names match case-sensitively and other members are ignored. A member
     that is missing, null or of the wrong type is NULL on its own (the other
-    fields keep their values); malformed text gives all fields NULL. Timestamps
-    accept ISO-8601 text (zone offsets are converted to UTC) and JSON integers
-    of epoch seconds. String fields take only JSON strings: the JSON reader
-    would render a number or an array as text, so string members are checked
-    against the document's own types (an object with repeated keys, which that
-    check cannot read, keeps the reader's value: the last one).
+    fields keep their values); text that isn't exactly one JSON object gives all
+    fields NULL. Timestamps accept ISO-8601 text with a zone (converted to UTC) and
+    JSON numbers of epoch seconds. String fields take only JSON strings: the JSON
+    reader would render a number or an array as text, so these members are
+    checked against the document's own types (an object with repeated keys, which
+    that check cannot read, keeps the reader's value: the last one).
     """
     c = _col(col)
-    parsed = F.from_json(c, schema, {"mode": "PERMISSIVE"})
-    strings = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
-    if not strings:
-        return parsed
+    as_text = [f.name for f in schema.fields if isinstance(f.dataType, (T.StringType, T.TimestampType))]
+    read = T.StructType(
+        [T.StructField(f.name, T.StringType() if f.name in as_text else f.dataType) for f in schema.fields]
+    )
+    parsed = _only_object(c, read)
     doc = F.try_parse_json(c)
     fields = []
     for f in schema.fields:
         value = parsed.getField(f.name)
-        if f.name in strings:
-            value = F.when(doc.isNull() | _is_json_string(doc, f.name), value)
+        if f.name in as_text:
+            is_text = _is_json_string(doc, f.name)
+            if isinstance(f.dataType, T.TimestampType):
+                value = _json_time(value, F.coalesce(is_text, ~value.try_cast("double").isNotNull()))
+            else:
+                value = F.when(doc.isNull() | is_text, value)
         fields.append(value.alias(f.name))
     # A plain struct lets the optimizer drop the fields (and checks) a query never reads.
     return F.struct(*fields)

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading or trailing ASCII white space: space, tab, carriage return, line feed.
-_EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+_EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+\z"
 # Optional sign, then ASCII digits with an optional fraction: 7, +4, -1.9, 5., .5
-_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def lenient_int(col: Column | str) -> Column:

@@ -20,7 +20,7 @@ def epoch_millis_time(col: Column | str, sep: str = ",") -> Column:
     """
     first = F.substring_index(_col(col), sep, 1)
     micros = F.try_multiply(first.try_cast("long"), F.lit(1000))
-    return F.when(first.rlike(r"^-?[0-9]+$"), F.timestamp_micros(micros))
+    return F.when(first.rlike(r"^-?[0-9]+\z"), F.timestamp_micros(micros))
 
 
 def field_after_first_comma(col: Column | str, sep: str = ",") -> Column:

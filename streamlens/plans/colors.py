@@ -14,6 +14,7 @@ from streamlens.operators.windows import window_totals
 from streamlens.session import use_utc
 from streamlens.sinks.tables import append_to_table, snapshot_to_table
 from streamlens.sources.tables import read_table
+from streamlens.streaming.run import one_watermark
 from streamlens.streaming.late_rows import start_late_rows
 
 WINDOW = "2 seconds"
@@ -100,7 +101,8 @@ def start_finalized_counts(
         .count()
     )
     out = counts.select(F.col("w.start").alias("start"), F.col("w.end").alias("end"), "color", "count")
-    return append_to_table(out, target, checkpoint, trigger)
+    with one_watermark(stream.sparkSession):
+        return append_to_table(out, target, checkpoint, trigger)
 
 
 def start_late_lines(

@@ -20,7 +20,7 @@ PURCHASE_FIELDS = [f.name for f in PURCHASE_SCHEMA.fields]
 
 def non_blank(lines: DataFrame, col: str = "value") -> DataFrame:
     """Lines holding more than JSON white space (blank lines carry no record)."""
-    return lines.where(~F.col(col).rlike(r"^[ \t\r\n]*$"))
+    return lines.where(~F.col(col).rlike(r"^[ \t\r\n]*\z"))
 
 
 def parse_purchase_lines(lines: DataFrame, col: str = "value") -> DataFrame:

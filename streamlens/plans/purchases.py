@@ -15,7 +15,7 @@ from streamlens.session import use_utc
 from streamlens.sinks.tables import append_batches, append_to_table, snapshot_to_table
 from streamlens.sources.tables import read_table
 from streamlens.streaming.late_rows import start_late_rows
-from streamlens.streaming.run import replay_job
+from streamlens.streaming.run import one_watermark, replay_job
 
 PURCHASE_COLUMNS = ["id", "time", "item", "quantity", "arrival_batch"]
 
@@ -247,7 +247,8 @@ def start_daily_totals_finalized(
         F.col("w.start").alias("StartingDay"), F.col("w.end").alias("EndingDay"),
         "Products", "totalQuantity",
     )
-    return append_to_table(out, target, checkpoint, trigger)
+    with one_watermark(stream.sparkSession):
+        return append_to_table(out, target, checkpoint, trigger)
 
 
 def start_late_purchases(

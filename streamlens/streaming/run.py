@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,23 @@ def replay_job(
     return f"{root}/job"
 
 
+@contextmanager
+def one_watermark(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside drop late rows by the watermark of the current batch.
+
+    By default, so that stateful operators can be chained, Spark drops rows by the
+    watermark of the batch before, which lets some late rows in when batches follow
+    each other at once. A query keeps the setting that it started with.
+    """
+    key = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def day_number(col: str) -> F.Column:
     """Days since the epoch of a timestamp: a batch column for replaying by day."""
     return F.floor(F.unix_seconds(F.col(col)) / F.lit(86_400)).cast("int")

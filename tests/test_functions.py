@@ -97,3 +97,29 @@ def test_parse_json_lines_flattens_chosen_fields(spark):
                                "seq int, value string")
     out = parse_json_lines(df, schema, fields=["z", "id"], keep=["seq"]).orderBy("seq").collect()
     assert [tuple(r) for r in out] == [(1, "a", 5), (2, None, None), (3, "b", None)]
+
+
+def test_json_text_must_be_one_object(spark):
+    good = '{"id":"a","time":"2025-03-01T00:00:00Z","item":"x","quantity":1}'
+    rows = [good, good + " tail", good + good, good.replace('"', "'"), good + "," + good, "[" + good + "]", "1", "{"]
+    frame = spark.createDataFrame([(r,) for r in rows], "value string")
+    got = frame.select(json_record("value", PURCHASE_SCHEMA).alias("r"), is_json_object("value")).collect()
+    assert [r[1] for r in got] == [True] + [False] * 7
+    assert got[0].r.id == "a" and all(v is None for r in got[1:] for v in r.r)
+
+
+def test_json_times(spark):
+    times = {"1740787200.5": 1740787200500000, "1740787200": 1740787200000000, '"2025"': None, '"1740787200"': None,
+             '"2025-03-01T00:00:00"': None, '"2025-03-01T02:00:00+02:00"': 1740787200000000, "null": None,
+             '"2025-02-30T00:00:00Z"': None, "1e99": None}
+    frame = spark.createDataFrame([('{"quantity":2,"time":%s}' % t,) for t in times], "value string")
+    record = json_record("value", PURCHASE_SCHEMA)
+    got = frame.select(F.unix_micros(record["time"]), record["quantity"]).collect()
+    assert [tuple(r) for r in got] == [(t, 2) for t in times.values()]
+
+
+def test_final_line_breaks_are_not_ignored(spark):
+    frame = spark.createDataFrame([("7\u0085",), ("7\u2028",), ("7\n",)], "value string")
+    assert [r[0] for r in frame.select(lenient_int("value")).collect()] == [None, None, 7]
+    lines = spark.createDataFrame([("7000\n,blue",), ("7000,blue",)], "value string")
+    assert [r[0] is None for r in lines.select(epoch_millis_time("value")).collect()] == [True, False]

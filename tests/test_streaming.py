@@ -12,11 +12,12 @@ from streamlens.plans import bands, colors, lines, purchases
 from streamlens.sources.replay import Replay, run_in_batches
 from tests.conftest import assert_same_rows, rows_of
 
-# Made-up timed lines in a fixed, out-of-order batching: (batch, line).
+# Made up for the test: (batch, line). The watermark of a batch is two seconds before the latest time
+# of the batches before it: 2.5 s for batch 1, then 3.2, 9, 10.1, 28.5 and 28.5 s.
 TRACE = [
-    (0, "7000,blue"), (1, "8000,green"), (2, "14000,blue"), (2, "9000,red"),
-    (3, "150000,red"), (3, "80000,blue"), (3, "13000,green"), (3, "210000,green"),
-    (4, "40000, purple"), (5, "17000,green"),
+    (0, "3000,red"), (0, "4500,red"), (1, "5200,teal"), (2, "11000,red"), (2, "2500,teal"),
+    (3, "12100,teal"), (3, "8900,red"), (4, "30500,amber"), (5, "11900,amber"), (5, "29000,red"),
+    (6, "61000,teal"),
 ]
 
 
@@ -43,19 +44,14 @@ def test_watermark_trace_streaming_equals_batch(spark, workdir):
         parsed, "Created", "arrival_batch", "2 seconds", "2 seconds", ["color"], None,
         start="start", end="end", total="count",
     )
-    expected = [
-        (datetime(1970, 1, 1, 0, 0, 6), datetime(1970, 1, 1, 0, 0, 8), "blue", 1),
-        (datetime(1970, 1, 1, 0, 0, 8), datetime(1970, 1, 1, 0, 0, 10), "green", 1),
-        (datetime(1970, 1, 1, 0, 0, 8), datetime(1970, 1, 1, 0, 0, 10), "red", 1),
-        (datetime(1970, 1, 1, 0, 0, 12), datetime(1970, 1, 1, 0, 0, 14), "green", 1),
-        (datetime(1970, 1, 1, 0, 0, 14), datetime(1970, 1, 1, 0, 0, 16), "blue", 1),
-        (datetime(1970, 1, 1, 0, 1, 20), datetime(1970, 1, 1, 0, 1, 22), "blue", 1),
-        (datetime(1970, 1, 1, 0, 2, 30), datetime(1970, 1, 1, 0, 2, 32), "red", 1),
-    ]
+    # The last window, from 60 s, stays open: the watermark ends at 59 s.
+    closed = [(2, "red"), (2, "teal"), (4, "red"), (4, "teal"), (8, "red"), (10, "red"), (12, "teal"),
+              (28, "red"), (30, "amber")]
+    expected = [(datetime(1970, 1, 1, 0, 0, s), datetime(1970, 1, 1, 0, 0, s + 2), c, 1) for s, c in closed]
     assert rows_of(batch) == expected
     assert rows_of(streamed.select("start", "end", "color", "count")) == expected
     late = late_rows(parsed, "Created", "arrival_batch", "2 seconds", "2 seconds")
-    assert sorted(r.value for r in late.collect()) == ["17000,green", "40000, purple"]
+    assert sorted(r.value for r in late.collect()) == ["11900,amber"]
 
 
 def test_complete_mode_leaderboard_equals_batch(spark, workdir):
