@@ -30,7 +30,7 @@ def crowded_buckets(entries: DataFrame) -> DataFrame:
 
 def candidate_pairs(members: DataFrame, leaders: DataFrame, *also: Column) -> DataFrame:
     """Each leader beside the later members of its bucket that aren't in its group."""
-    later = F.col("rank_a") < F.struct("settled", "node")
+    later = F.col("rank_a") < F.struct("alone", "node")
     where = reduce(and_, also, later & (F.col("root_a") != F.col("root")))
     return members.join(leaders, (F.col("bucket") == F.col("bucket_a")) & where)
 
@@ -42,23 +42,24 @@ def link_groups(entries: DataFrame, compare: Callable[[DataFrame, DataFrame], Da
     leaders, pairs them by :func:`candidate_pairs` and returns (bucket, a, b, distance) for all pairs
     up to twice ``near`` apart. Other columns of ``entries`` go along, those of leaders with ``_a``.
     """
-    left = entries.withColumns({"settled": F.lit(False), "root": F.col("node")})
+    left = entries.withColumns({"alone": F.lit(True), "root": F.col("node")})
     leaders, groups = 1, entries.select("node", F.col("node").alias("root")).limit(0)
     while True:
-        order = Window.partitionBy("bucket").orderBy("settled", "node")
+        # Members with a group lead: the others then meet a few of them instead of the whole group.
+        order = Window.partitionBy("bucket").orderBy("alone", "node")
         first = left.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= leaders)
-        first = first.withColumn("rank", F.struct("settled", "node")).drop("place", "settled")
+        first = first.withColumn("rank", F.struct("alone", "node")).drop("place", "alone")
         found = stored(compare(left, first.toDF(*(f"{c}_a" for c in first.columns))), "found")
         found = found.withColumn("near", F.col("distance") <= near)
         new = found.filter("near").select(F.col("b").alias("node"), F.col("a").alias("root"))
         groups = linked_groups(groups.union(new))
 
         others = found.filter("!near").groupBy("bucket", "a").agg(F.min("distance").alias("other"))
-        alone = F.coalesce(F.col("other") > near + F.col("distance"), F.lit(True))
+        no_other = F.coalesce(F.col("other") > near + F.col("distance"), F.lit(True))
         seen = (
             found.join(others, ["bucket", "a"], "left")
             .groupBy("bucket", F.col("b").alias("node"))
-            .agg(F.max("near").alias("now_settled"), F.max(F.col("near") & alone).alias("done"))
+            .agg(F.max("near").alias("linked"), F.max(F.col("near") & no_other).alias("done"))
         )
         rest = (
             left.drop("root")
@@ -67,7 +68,7 @@ def link_groups(entries: DataFrame, compare: Callable[[DataFrame, DataFrame], Da
             .filter("done IS NOT TRUE")
             .join(groups, "node", "left")
             .withColumn("root", F.coalesce("root", "node"))
-            .withColumn("settled", F.col("settled") | F.coalesce("now_settled", F.lit(False)))
+            .withColumn("alone", F.col("alone") & ~F.coalesce("linked", F.lit(False)))
             .select(*left.columns)
         )
         ends = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
