@@ -2,7 +2,8 @@
 
 Similar texts share buckets, but a bucket may hold thousands of them, or texts that only look alike.
 Each bucket is worked off in rounds. A few of its members lead and are compared with all that aren't in
-their group yet. Distances obey the triangle inequality: a member near its leader can have no link to
+their group yet. Members that meet the most others lead first: that is how the original of many altered
+copies stands out, to which most of them are linked. Distances obey the triangle inequality: a member near its leader can have no link to
 one that is farther from the leader by more than the limit, so it leaves once there is no such
 other. A bucket is done when all that remain are in one group; the others go on with more leaders, until
 every link that could join two groups has been tested.
@@ -30,25 +31,37 @@ def crowded_buckets(entries: DataFrame) -> DataFrame:
 
 def candidate_pairs(members: DataFrame, leaders: DataFrame, *also: Column) -> DataFrame:
     """Each leader beside the later members of its bucket that aren't in its group."""
-    later = F.col("rank_a") < F.struct("alone", "node")
+    later = F.col("rank_a") < F.struct("alone", "met", "node")
     where = reduce(and_, also, later & (F.col("root_a") != F.col("root")))
     return members.join(leaders, (F.col("bucket") == F.col("bucket_a")) & where)
 
 
-def link_groups(entries: DataFrame, compare: Callable[[DataFrame, DataFrame], DataFrame], near: float) -> DataFrame:
+def _met(entries: DataFrame) -> DataFrame:
+    """``entries`` with ``met``: minus the number of entries in all buckets of the node."""
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+    met = entries.select("bucket", "node").join(sizes, "bucket").groupBy("node").agg((-F.sum("size")).alias("met"))
+    return stored(entries.join(met, "node"), "members")
+
+
+def link_groups(
+    entries: DataFrame, compare: Callable[[DataFrame, DataFrame], DataFrame], near: float,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The group (its smallest node) of each node linked to another: columns node and root.
 
     Nodes are linked if they share a bucket and lie within ``near``. ``compare`` gets members and
     leaders, pairs them by :func:`candidate_pairs` and returns (bucket, a, b, distance) for all pairs
     up to twice ``near`` apart. Other columns of ``entries`` go along, those of leaders with ``_a``.
+    ``finish``, if given, takes what the first round leaves and returns the links (node, root) that
+    join its groups, in place of further rounds.
     """
-    left = entries.withColumns({"alone": F.lit(True), "root": F.col("node")})
+    left = _met(entries).withColumns({"alone": F.lit(True), "root": F.col("node")})
     leaders, groups = 1, entries.select("node", F.col("node").alias("root")).limit(0)
     while True:
         # Members with a group lead: the others then meet a few of them instead of the whole group.
-        order = Window.partitionBy("bucket").orderBy("alone", "node")
+        order = Window.partitionBy("bucket").orderBy("alone", "met", "node")
         first = left.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= leaders)
-        first = first.withColumn("rank", F.struct("alone", "node")).drop("place", "alone")
+        first = first.withColumn("rank", F.struct("alone", "met", "node")).drop("place", "alone", "met")
         found = stored(compare(left, first.toDF(*(f"{c}_a" for c in first.columns))), "found")
         found = found.withColumn("near", F.col("distance") <= near)
         new = found.filter("near").select(F.col("b").alias("node"), F.col("a").alias("root"))
@@ -75,9 +88,40 @@ def link_groups(entries: DataFrame, compare: Callable[[DataFrame, DataFrame], Da
         left = stored(rest.join(ends.filter("low != high").select("bucket"), "bucket").select(*left.columns), "left")
         if left.isEmpty():
             return groups
+        if finish:
+            return linked_groups(groups.union(finish(left)))
         leaders *= 16
 
 
+def blocks(members: DataFrame, most: int) -> DataFrame:
+    """What is left of each bucket, in blocks that hold every pair of members of different groups.
+
+    Members have a ``size``. A block (bucket, i, j) has up to about ``most`` of it on either side: those
+    that ask, which are outside the leading group of the bucket, and those that they are to be
+    compared with. The leading group is never compared with itself.
+    """
+    main = members.groupBy("bucket").agg(F.min_by("root", F.struct("alone", "met", "node")).alias("main"))
+    members = members.join(main, "bucket").withColumn("asks", F.col("root") != F.col("main"))
+
+    def parts(size: Column) -> Column:
+        return F.greatest(F.ceil(size / most), F.lit(1)).cast("int")
+
+    counts = members.groupBy("bucket").agg(
+        parts(F.sum(F.when(F.col("asks"), F.col("size")))).alias("rows"), parts(F.sum("size")).alias("columns")
+    )
+    members = members.join(counts, "bucket")
+
+    def dealt(own: str, own_parts: str, other: str, other_parts: str) -> dict[str, Column]:
+        return {
+            own: F.pmod(F.xxhash64("node"), F.col(own_parts)).cast("int"),
+            other: F.explode(F.sequence(F.lit(0), F.col(other_parts) - 1)),
+        }
+
+    asking = members.filter("asks").withColumns(dealt("i", "rows", "j", "columns"))
+    asked = members.withColumn("asks", F.lit(False)).withColumns(dealt("j", "columns", "i", "rows"))
+    return asking.unionByName(asked).groupBy("bucket", "i", "j", "node", "root").agg(F.max("asks").alias("asks"))
+
+
 def linked_groups(links: DataFrame) -> DataFrame:
     """The group (its smallest node) of each node that has a link, given as node and root.
 

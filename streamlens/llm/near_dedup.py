@@ -20,10 +20,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.llm.links import candidate_pairs, crowded_buckets, link_groups
+from streamlens.llm.links import blocks, candidate_pairs, crowded_buckets, link_groups
 from streamlens.llm.storing import stored
 
 WINDOW, SKETCHES, TAKEN = 5, 32, 6
+_AT_ONCE = 100_000  # hashes in memory while sketching
+_BLOCK = 4_000_000  # characters on either side of a block of comparisons
 _ODD = np.random.default_rng(1).integers(1, 2**63, SKETCHES + WINDOW + TAKEN + 2, dtype=np.uint64) | np.uint64(1)
 _SKETCH, _WORD, _PLACE = _ODD[:SKETCHES], _ODD[SKETCHES : SKETCHES + WINDOW], _ODD[SKETCHES + WINDOW : -2]
 
@@ -33,25 +35,34 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(29)
 
 
-def sketches(words: list[str]) -> np.ndarray:
-    """One number for each sketch of a text; none for texts of fewer than five words."""
-    n = len(words) - WINDOW + 1
-    if n < 1:
-        return np.zeros(0, np.int64)
+def hashed_windows(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the five-word windows of a text, without and with the number of their occurrence."""
+    n = max(len(words) - WINDOW + 1, 0)
     ids = np.fromiter((crc32(w.encode("utf-8", "replace")) for w in words), np.uint64, len(words))
     windows = _mixed(sum((ids[k : k + n] * _WORD[k] for k in range(WINDOW)), np.zeros(n, np.uint64)))
     order = np.argsort(windows, kind="stable")
-    new = np.r_[True, np.diff(windows[order]) != 0]
+    new = np.r_[True, np.diff(windows[order]) != 0][:n]
     number = np.empty(n, np.uint64)
     number[order] = np.arange(n) - np.maximum.accumulate(np.where(new, np.arange(n), 0))
-    labelled = _mixed(windows + number * _ODD[-2])
-    found = np.empty(SKETCHES, np.uint64)
-    for k, factor in enumerate(_SKETCH):
-        hashes = labelled * factor
-        taken = np.argpartition(hashes, TAKEN - 1)[:TAKEN] if n > TAKEN else np.arange(n)
-        taken.sort()
-        found[k : k + 1] = (windows[taken] * _PLACE[: len(taken)]).sum(keepdims=True) + factor
-    return found.view(np.int64)
+    return windows, _mixed(windows + number * _ODD[-2])
+
+
+def sketches(words: list[str]) -> np.ndarray:
+    """One number for each sketch of a text; none for texts of fewer than five words."""
+    windows, labelled = hashed_windows(words)
+    n = len(windows)
+    if not n:
+        return np.zeros(0, np.int64)
+    found, step = [], max(_AT_ONCE // n, 1)
+    for k in range(0, SKETCHES, step):
+        factors = _SKETCH[k : k + step]
+        if n > TAKEN:
+            taken = np.argpartition(labelled * factors[:, None], TAKEN - 1)[:, :TAKEN]
+            taken.sort()
+        else:
+            taken = np.tile(np.arange(n), (len(factors), 1))
+        found.append((windows[taken] * _PLACE[: taken.shape[1]]).sum(axis=1) + factors)
+    return np.concatenate(found).view(np.int64)
 
 
 def aligned(a: list, b: list, width: int) -> int:
@@ -92,6 +103,32 @@ def distance(a: list[str], b: list[str], most: float) -> float:
     return 1 - common / (both - common) if both - 2 * common <= width else 1.0
 
 
+def block_links(rows: pd.DataFrame, near: float) -> pd.DataFrame:
+    """Links (node, root) that join the groups of a block, as few as needed.
+
+    Each row that asks is compared with all of other groups. The windows that two texts have in common,
+    in any order, limit their similarity; only texts that may be near are aligned.
+    """
+    texts, nodes = rows["plain"].tolist(), rows["node"].tolist()
+    windows = [hashed_windows(t.split(" "))[1] for t in texts]
+    sizes = np.array([len(w) for w in windows])
+    starts = np.cumsum(sizes) - sizes
+    ids = np.unique(np.concatenate(windows), return_inverse=True)[1]
+    group, own = pd.factorize(rows["root"])[0], np.zeros(len(ids), np.int32)
+    found = []
+    for a in np.flatnonzero(rows["asks"]):
+        mine = ids[starts[a] : starts[a] + sizes[a]]
+        own[mine] = 1
+        common = np.minimum(np.add.reduceat(own[ids], starts), sizes[a])
+        own[mine] = 0
+        maybe = 1 - common / (sizes[a] + sizes - common) <= near
+        for b in np.flatnonzero(maybe & (group != group[a])):
+            if group[a] != group[b] and distance(texts[a].split(" "), texts[b].split(" "), near) <= near:
+                found.append((nodes[a], nodes[b]))
+                group[group == group[b]] = group[a]
+    return pd.DataFrame(found, columns=["node", "root"])
+
+
 def _plain(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+", " "))
 
@@ -141,7 +178,14 @@ def near_duplicates(
         tested = tested.select("a", "b", apart("text_a", "text_b").alias("distance"))
         return pairs.join(tested.filter(F.col("distance") <= 2 * near), ["a", "b"])
 
-    groups = link_groups(entries, compare, near)
+    def finish(left: DataFrame) -> DataFrame:
+        sizes = needed.select("node", F.length("plain").alias("size"))
+        dealt = blocks(left.join(sizes, "node"), _BLOCK).join(needed, "node")
+        return dealt.groupBy("bucket", "i", "j").applyInPandas(
+            lambda rows: block_links(rows, near), "node binary, root binary"
+        )
+
+    groups = link_groups(entries, compare, near, finish)
     named = signed.select("id", "node").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = named.groupBy("root").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"))
     return named.join(classes, "root").select(
