@@ -102,10 +102,10 @@ def fit_languages(
     labelled = rows.select(
         F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash")
     ).filter(F.col("lang").isNotNull() & (F.length("text") > 0))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    picked = (
-        labelled.select("lang", "hash").distinct().withColumn("place", place).filter(F.col("place") <= per_language)
-    )
+    picked = labelled.select("lang", "hash").distinct()
+    for part in (F.pmod("hash", F.lit(64)), F.lit(0)):  # in parts first, as one language may have most rows
+        place = F.row_number().over(Window.partitionBy("lang", part).orderBy("hash"))
+        picked = picked.withColumn("place", place).filter(F.col("place") <= per_language).drop("place")
     texts = (
         labelled.join(F.broadcast(picked.select("lang", "hash")), ["lang", "hash"])
         .groupBy("lang", "hash")
