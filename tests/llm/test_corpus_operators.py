@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from streamlens.llm.language_id import identify_languages, keep_languages
 from streamlens.llm.licenses import license_scan
 from streamlens.llm.line_dedup import repeated_lines
 from streamlens.llm.mixing import mix_documents, source_mix
-from streamlens.llm.near_dedup import distance, drop_near_duplicates, near_duplicates
+from streamlens.llm.near_dedup import block_links, distance, drop_near_duplicates, near_duplicates
 from streamlens.llm.quality import quality_rules, repeated_words
 from streamlens.llm.token_counts import PieceCounter, piece_counts
 
@@ -110,6 +111,34 @@ def test_near_copies_match_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(group))
 
 
+def test_block_links_join_what_all_pairs_join():
+    near, made, texts = 0.2 + 1e-9, random.Random(6), ["a a a a a a a", "a a a a a a", "b b b b b"]
+    for k in range(4):
+        words = prose(k, 80).split()
+        for _ in range(12):
+            own = list(words)
+            for _ in range(made.randint(0, 4)):
+                own[made.randrange(len(own))] = "new" + str(made.random())
+            texts.append(" ".join(own))
+    nodes = [bytes([k]) for k in range(len(texts))]
+    rows = pd.DataFrame({"node": nodes, "root": nodes, "plain": texts, "asks": [k > 0 for k in range(len(texts))]})
+    links = block_links(rows, near)
+
+    def groups(pairs):
+        group = {n: n for n in nodes}
+        for a, b in pairs:
+            old, new = max(group[a], group[b]), min(group[a], group[b])
+            group = {n: new if g == old else g for n, g in group.items()}
+        return group
+
+    every = [
+        (nodes[a], nodes[b]) for b in range(len(texts)) for a in range(b)
+        if distance(texts[a].split(), texts[b].split(), near) <= near
+    ]
+    assert groups(links.itertuples(index=False)) == groups(every)
+    assert len(links) == len(texts) - len(set(groups(every).values()))  # no link more than needed
+
+
 def test_near_copies_of_odd_rows(docs):
     found = {(r.doc_id, r.class_id, r.class_size, r.kept) for r in near_duplicates(docs).collect()}
     assert {(1, 1, 3, True), (2, 1, 3, False), (3, 1, 3, False), (4, 4, 1, True), (5, 5, 3, True)} <= found
