@@ -8,10 +8,9 @@ and only windows ending at or before it have been emitted.
 
 These functions reproduce exactly that outcome from the whole table (for
 backfills, audits and tests of the streaming job) without running the stream.
-The per-batch table has one row per micro-batch. It is counted first and
-broadcast when it has at most ``max_batches`` rows (a few bytes each), so the
-large side is never shuffled by batch, where one batch would land in one
-task; beyond that bound it is joined with an ordinary shuffle join.
+The per-batch table has one row per micro-batch, a few bytes each; adaptive
+execution broadcasts it by its measured size, or splits large batches of a
+shuffled join.
 """
 
 from __future__ import annotations
@@ -40,13 +39,6 @@ def batch_watermarks(df: DataFrame, time: str, batch: str, delay: str) -> DataFr
     )
 
 
-def _with_watermarks(
-    rows: DataFrame, marks: DataFrame, batch: str, max_batches: int
-) -> DataFrame:
-    small = marks.count() <= max_batches
-    return rows.join(F.broadcast(marks) if small else marks, on=batch, how="inner")
-
-
 def final_watermark(df: DataFrame, time: str, delay: str) -> Column:
     """The watermark after the last batch, as a scalar-subquery column."""
     return df.agg((F.max(time) - _interval(delay)).alias("wm")).scalar()
@@ -60,16 +52,14 @@ def _window_end(time: str, size: str) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(size_us)) + F.lit(size_us))
 
 
-def late_rows(
-    df: DataFrame, time: str, batch: str, size: str, delay: str, max_batches: int = 100_000
-) -> DataFrame:
+def late_rows(df: DataFrame, time: str, batch: str, size: str, delay: str) -> DataFrame:
     """The input rows a ``delay`` watermark drops from ``size`` tumbling windows.
 
     Returns the rows with a ``watermark`` column: the watermark of their batch.
     Rows with a NULL time are never late.
     """
     marks = batch_watermarks(df, time, batch, delay)
-    joined = _with_watermarks(df, marks, batch, max_batches)
+    joined = df.join(marks, batch)
     return joined.where(
         F.col(time).isNotNull() & (_window_end(time, size) <= F.col("watermark"))
     )
@@ -86,7 +76,6 @@ def finalized_window_totals(
     start: str,
     end: str,
     total: str,
-    max_batches: int = 100_000,
 ) -> DataFrame:
     """Per tumbling window and keys, the total an append-mode watermarked stream emits.
 
@@ -101,7 +90,7 @@ def finalized_window_totals(
     part = F.count(F.lit(1)) if value is None else F.sum(F.col(value).cast("long"))
     partial = rows.groupBy(batch, win.alias("_start"), *keys).agg(part.alias("_part"))
     marks = batch_watermarks(df, time, batch, delay)
-    kept = _with_watermarks(partial, marks, batch, max_batches).where(
+    kept = partial.join(marks, batch).where(
         F.col("watermark").isNull()
         | (F.timestamp_micros(F.col("_start") + F.lit(size_us)) > F.col("watermark"))
     )

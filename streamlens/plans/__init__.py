@@ -2,11 +2,9 @@
 
 Each public function ``name(spark, data_dir)`` reads the tables it needs from
 ``data_dir`` (``<data_dir>/<table>.parquet``) and returns the job's result as a
-DataFrame. Jobs whose result is a function of all input (running aggregates,
-window totals, joins without a watermark) return the batch plan of the same
-transformation the streaming job runs, because a stream fed any cut of the
-input ends with the same answer. Jobs whose answer depends on micro-batch
-boundaries compute the watermark per batch exactly. Jobs that deliver to a
-sink run the streaming job over the replayed input and return what it wrote.
+DataFrame. Running aggregates, window totals and joins are computed in one pass
+over the tables; watermark jobs compute the watermark of each batch exactly.
+Jobs that deliver to a sink run the streaming job over the replayed input and
+return what it wrote, and :mod:`streamlens.plans.live` does so for the others.
 The ``start_*`` functions start the streaming form of each job.
 """

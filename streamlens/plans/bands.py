@@ -67,19 +67,16 @@ def guitars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "guitars").select("id", "make", "model", "guitar_type")
 
 
-def band_guitar_types(spark: SparkSession, data_dir: str, max_catalog_rows: int = 1_000_000) -> DataFrame:
+def band_guitar_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players per existing band and guitar type they play (NULL type a group of its own).
 
     Each player's guitar list is exploded and matched to the catalog; a player
-    counts once per (band, type) however many such guitars they list. The
-    catalog is broadcast when its row count is within ``max_catalog_rows``.
+    counts once per (band, type) however many such guitars they list.
     """
     known = bands(spark, data_dir).select(F.col("id").alias("band"))
     members = players(spark, data_dir).join(known, on="band", how="left_semi")
     played = members.select("band", F.col("id").alias("player"), F.explode("guitars").alias("guitar"))
     catalog = guitars(spark, data_dir).select(F.col("id").alias("guitar"), "guitar_type")
-    if catalog.count() <= max_catalog_rows:
-        catalog = F.broadcast(catalog)
     typed = played.join(catalog, on="guitar", how="inner")
     return typed.groupBy("band", "guitar_type").agg(F.count_distinct("player").alias("players"))
 

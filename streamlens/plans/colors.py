@@ -30,11 +30,15 @@ def parse_timed_lines(lines: DataFrame, col: str = "value") -> DataFrame:
     )
 
 
+def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw line table: ``seq``, ``arrival_batch``, ``value``."""
+    use_utc(spark)
+    return read_table(spark, data_dir, "color_lines").select("seq", "arrival_batch", "value")
+
+
 def color_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The colour-line table with its parsed time and label."""
-    use_utc(spark)
-    raw = read_table(spark, data_dir, "color_lines").select("seq", "arrival_batch", "value")
-    return parse_timed_lines(raw)
+    return parse_timed_lines(raw_lines(spark, data_dir))
 
 
 def timed_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:

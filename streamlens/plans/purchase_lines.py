@@ -30,9 +30,7 @@ def parse_purchase_lines(lines: DataFrame, col: str = "value") -> DataFrame:
 
 def purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw line table, parsed."""
-    use_utc(spark)
-    raw = read_table(spark, data_dir, "purchase_lines").select("seq", "arrival_batch", "value")
-    return parse_purchase_lines(raw)
+    return parse_purchase_lines(raw_lines(spark, data_dir))
 
 
 def purchase_json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,25 +56,37 @@ def purchase_json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 TIME_QUANTITY = T.StructType([PURCHASE_SCHEMA["time"], PURCHASE_SCHEMA["quantity"]])
 
 
-def _line_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw line table: ``seq``, ``arrival_batch``, ``value``."""
     use_utc(spark)
-    raw = read_table(spark, data_dir, "purchase_lines").select("value")
-    return non_blank(raw).select(json_record("value", TIME_QUANTITY).alias("r")).select("r.*")
+    return read_table(spark, data_dir, "purchase_lines").select("seq", "arrival_batch", "value")
+
+
+def _line_records(lines: DataFrame) -> DataFrame:
+    return non_blank(lines).select(json_record("value", TIME_QUANTITY).alias("r")).select("r.*")
+
+
+def sliding_totals(lines: DataFrame) -> DataFrame:
+    """Total quantity per one-day window sliding hourly, ordered by window start."""
+    return window_totals(_line_records(lines), "time", "quantity", "1 day", "1 hour").orderBy("Start")
+
+
+def tumbling_totals(lines: DataFrame) -> DataFrame:
+    """Total quantity per UTC day, in order."""
+    totals = window_totals(
+        _line_records(lines), "time", "quantity", "1 day", start="StartingDay", end="NextDay"
+    )
+    return totals.orderBy("StartingDay")
 
 
 def purchase_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total quantity per one-day window sliding hourly, from JSON lines."""
-    totals = window_totals(_line_records(spark, data_dir), "time", "quantity", "1 day", "1 hour")
-    return totals.orderBy("Start")
+    return sliding_totals(raw_lines(spark, data_dir))
 
 
 def purchase_tumbling_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total quantity per UTC day, from JSON lines."""
-    totals = window_totals(
-        _line_records(spark, data_dir), "time", "quantity", "1 day",
-        start="StartingDay", end="NextDay",
-    )
-    return totals.orderBy("StartingDay")
+    return tumbling_totals(raw_lines(spark, data_dir))
 
 
 # ---- streaming jobs ----
@@ -99,9 +109,14 @@ def start_sliding_totals(
     stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Complete-mode sliding-window totals from JSON lines, ordered by window start."""
-    rows = non_blank(stream).select(json_record("value", TIME_QUANTITY).alias("r")).select("r.*")
-    totals = window_totals(rows, "time", "quantity", "1 day", "1 hour").orderBy("Start")
-    return snapshot_to_table(totals, target, checkpoint, trigger)
+    return snapshot_to_table(sliding_totals(stream), target, checkpoint, trigger)
+
+
+def start_tumbling_totals(
+    stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Complete-mode totals per UTC day from JSON lines, in order."""
+    return snapshot_to_table(tumbling_totals(stream), target, checkpoint, trigger)
 
 
 def start_parsed_ingest(

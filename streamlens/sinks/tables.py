@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -27,17 +28,39 @@ def append_to_table(
 def snapshot_to_table(
     df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Replace the Parquet table at ``path`` with the full result after each micro-batch.
+    """Replace the snapshot under ``path`` with the full result after each micro-batch.
 
-    For complete-mode aggregations, whose every batch carries the whole answer.
+    For complete-mode aggregations, whose every batch carries the whole answer. Each
+    snapshot is a folder of its own, so :func:`read_snapshot` never finds a part of
+    one. The last two of a run stay, for readers that still hold the one before.
     """
+    written: list[str] = []
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        written.append(f"{path}/snapshot-{batch_id:012d}-{uuid.uuid4().hex[:12]}")
+        batch.write.parquet(written[-1])
+        if len(written) > 2:
+            old, fs = _folder(batch.sparkSession, written.pop(0))
+            fs.delete(old, True)
 
     return _writer(df, checkpoint, "complete", trigger).foreachBatch(replace).start()
 
 
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete snapshot under ``path``."""
+    root, fs = _folder(spark, path)
+    found = [str(s.getPath().toString()) for s in fs.listStatus(root)]
+    complete = [f for f in found if fs.exists(_folder(spark, f"{f}/_SUCCESS")[0])]
+    return spark.read.parquet(max(complete))
+
+
+def _folder(spark: SparkSession, path: str) -> tuple:
+    """A path and its file system, as Hadoop's objects."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(context._jsc.hadoopConfiguration())
+
+
 def append_batches(
     df: DataFrame,
     path: str,

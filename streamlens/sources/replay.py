@@ -52,6 +52,10 @@ class Replay:
                 values.append(int(name.split("=", 1)[1]))
         return sorted(values)
 
+    def size(self) -> int:
+        """Bytes of the staged table."""
+        return self._fs.getContentSummary(self._path(self.staging)).getLength()
+
     def stream(self, **options: str) -> DataFrame:
         """The streaming DataFrame of the replayed rows (the table's columns).
 

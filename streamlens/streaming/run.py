@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,16 +28,42 @@ def replay_job(
     fed as one micro-batch, in increasing batch order; the query is stopped at
     the end (or on error) and the job folder is returned for reading results.
     """
+    return replay_jobs(spark, [table], batch_col, start, purpose)
+
+
+def replay_jobs(
+    spark: SparkSession, tables: Sequence[DataFrame], batch_col: str, start: Callable[..., StreamingQuery], purpose: str
+) -> str:
+    """:func:`replay_job` for several tables: ``start(*streams, job_dir)``."""
     root = new_work_dir(spark, purpose)
-    replay = Replay(spark, table, batch_col, f"{root}/input")
-    query = start(replay.stream(), f"{root}/job")
+    replays = [Replay(spark, table, batch_col, f"{root}/input-{k}") for k, table in enumerate(tables)]
+    with state_partitions(spark, sum(r.size() for r in replays)):
+        query = start(*(r.stream() for r in replays), f"{root}/job")
     try:
-        run_in_batches(query, [replay])
+        run_in_batches(query, replays)
     finally:
         query.stop()
     return f"{root}/job"
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, input_bytes: int) -> Iterator[None]:
+    """Queries started inside deal their state over partitions that suit their input.
+
+    Each partition costs a state file per micro-batch and is never merged with others, so
+    small inputs get one per core, larger ones one per 64 MB, up to the session's number of
+    shuffle partitions. A query keeps its number for life.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    fitting = max(spark.sparkContext.defaultParallelism, input_bytes >> 26)
+    spark.conf.set(key, str(min(int(before), fitting)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 @contextmanager
 def one_watermark(spark: SparkSession) -> Iterator[None]:
     """Queries started inside drop late rows by the watermark of the current batch.

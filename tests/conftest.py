@@ -16,6 +16,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from streamlens.sinks.tables import read_snapshot
+
 TABLES = [
     "purchases", "purchase_lines", "text_lines", "color_lines", "cars",
     "bands", "guitar_players", "guitars", "topic_records",
@@ -50,6 +52,13 @@ def workdir(tmp_path):
     return str(tmp_path)
 
 
+def result_table(spark, path: str):
+    """What a streaming job has written: its newest snapshot, or all rows appended."""
+    if any(name.startswith("snapshot-") for name in os.listdir(path)):
+        return read_snapshot(spark, path)
+    return spark.read.parquet(path)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

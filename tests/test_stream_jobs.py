@@ -9,7 +9,7 @@ from streamlens.operators.lateness import finalized_window_totals
 from streamlens.plans import cars, colors, lines, purchase_lines, purchases, topics
 from streamlens.sources.replay import Replay, run_in_batches
 from streamlens.streaming.run import day_number
-from tests.conftest import assert_same_rows, data_dir, rows_of
+from tests.conftest import assert_same_rows, data_dir, result_table, rows_of
 
 
 def _feed(spark, table, slot, start, workdir):
@@ -20,7 +20,7 @@ def _feed(spark, table, slot, start, workdir):
         run_in_batches(query, [replay])
     finally:
         query.stop()
-    return spark.read.parquet(f"{workdir}/out")
+    return result_table(spark, f"{workdir}/out")
 
 
 def thirds():

@@ -10,7 +10,7 @@ from streamlens.operators.lateness import finalized_window_totals, late_rows
 from streamlens.operators.windows import window_totals
 from streamlens.plans import bands, colors, lines, purchases
 from streamlens.sources.replay import Replay, run_in_batches
-from tests.conftest import assert_same_rows, rows_of
+from tests.conftest import assert_same_rows, result_table, rows_of
 
 # Made up for the test: (batch, line). The watermark of a batch is two seconds before the latest time
 # of the batches before it: 2.5 s for batch 1, then 3.2, 9, 10.1, 28.5 and 28.5 s.
@@ -33,7 +33,7 @@ def _run(spark, table, batch_col, start, workdir):
         run_in_batches(query, [replay])
     finally:
         query.stop()
-    return spark.read.parquet(f"{workdir}/out")
+    return result_table(spark, f"{workdir}/out")
 
 
 def test_watermark_trace_streaming_equals_batch(spark, workdir):
