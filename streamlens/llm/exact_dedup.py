@@ -29,6 +29,7 @@ def _grouped(rows: DataFrame, id_col: str, text_col: str, piece_rows: int) -> Da
     rows = rows.withColumns(
         {
             "digest": F.sha2(_content(text), 256),
+            "start": F.substring(_content(text), 1, 32),
             "rank": F.struct(
                 (-F.length(F.coalesce(text, F.lit("")))).alias("shorter"),
                 row_id.isNull().alias("no_id"),
@@ -43,14 +44,9 @@ def _grouped(rows: DataFrame, id_col: str, text_col: str, piece_rows: int) -> Da
         .orderBy(F.desc("all_copies"), "digest")
         .limit(10_000)
     )
-    dealt = rows.join(F.broadcast(frequent), "digest", "left").withColumns(
-        {
-            "start": F.substring(_content(F.substring(text, 1, 64)), 1, 32),
-            "piece": F.pmod(
-                F.xxhash64(row_id),
-                F.coalesce(F.ceil(F.col("all_copies") / piece_rows), F.lit(1)),
-            ),
-        }
+    dealt = rows.join(F.broadcast(frequent), "digest", "left").withColumn(
+        "piece",
+        F.pmod(F.xxhash64(row_id), F.coalesce(F.ceil(F.col("all_copies") / piece_rows), F.lit(1))),
     )
     equal = Window.partitionBy("start", "digest", "piece", "content").orderBy("rank")
     whole = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -69,6 +69,13 @@ def test_exact_copies_match_a_dictionary(docs):
     assert kept.columns == docs.columns and kept.count() == len(groups)
 
 
+def test_exact_copies_may_begin_with_much_white_space(spark):
+    text = prose(7, 40)
+    rows = [(1, text), (2, "\n" * 40 + text), (3, text.replace(" ", " " * 30))]
+    found = exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in found} == {(1, 3, 3, False), (2, 3, 3, False), (3, 3, 3, True)}
+
+
 def test_distance_is_exact_within_its_band():
     def plain(a, b):
         a, b = ([tuple(x[k : k + 5]) for k in range(len(x) - 4)] for x in (a, b))
