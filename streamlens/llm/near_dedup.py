@@ -2,12 +2,13 @@
 
 A text is the sequence of its five-word windows, equal ones told apart by a running number. Each of
 32 sketches takes the six windows of smallest hash and keeps them in text order, so texts agree
-in a sketch if they share these windows in the same order. Texts that agree in any sketch are
-candidates; a banded alignment of their window sequences decides.
+in a sketch if they share these windows in the same order. One changed word alters a large part of a
+short text, so texts of up to 60 windows have 20 further sketches of three windows. Texts that agree in
+any sketch are candidates; a banded alignment of their window sequences decides.
 
 With c windows aligned of n and m, the similarity is c / (n + m - c): the Jaccard similarity of the
-windows, as far as they stand in the same order. Texts at 0.8 miss each other in all sketches about
-once in 16,000 pairs, closer ones far more rarely.
+windows, as far as they stand in the same order. Texts at 0.8 miss each other in all sketches at most
+about once in 8,000 pairs, closer ones far more rarely.
 """
 
 from __future__ import annotations
@@ -24,10 +25,12 @@ from streamlens.llm.links import blocks, candidate_pairs, crowded_buckets, link_
 from streamlens.llm.storing import stored
 
 WINDOW, SKETCHES, TAKEN = 5, 32, 6
+SHORT, SHORT_SKETCHES, SHORT_TAKEN = 60, 20, 3  # for texts of up to SHORT windows
 _AT_ONCE = 100_000  # hashes in memory while sketching
 _BLOCK = 4_000_000  # characters on either side of a block of comparisons
 _ODD = np.random.default_rng(1).integers(1, 2**63, SKETCHES + WINDOW + TAKEN + 2, dtype=np.uint64) | np.uint64(1)
 _SKETCH, _WORD, _PLACE = _ODD[:SKETCHES], _ODD[SKETCHES : SKETCHES + WINDOW], _ODD[SKETCHES + WINDOW : -2]
+_SHORT_SKETCH = np.random.default_rng(2).integers(1, 2**63, SHORT_SKETCHES, dtype=np.uint64) | np.uint64(1)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -48,20 +51,18 @@ def hashed_windows(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketches(words: list[str]) -> np.ndarray:
-    """One number for each sketch of a text; none for texts of fewer than five words."""
+    """One number for each sketch of a text; none for texts of too few windows to be near but not equal."""
     windows, labelled = hashed_windows(words)
     n = len(windows)
-    if not n:
-        return np.zeros(0, np.int64)
-    found, step = [], max(_AT_ONCE // n, 1)
-    for k in range(0, SKETCHES, step):
-        factors = _SKETCH[k : k + step]
-        if n > TAKEN:
-            taken = np.argpartition(labelled * factors[:, None], TAKEN - 1)[:, :TAKEN]
+    found, step = [np.zeros(0, np.uint64)], max(_AT_ONCE // max(n, 1), 1)
+    for all_factors, count, most in ((_SKETCH, TAKEN, n), (_SHORT_SKETCH, SHORT_TAKEN, SHORT)):
+        if not count <= n <= most:
+            continue
+        for k in range(0, len(all_factors), step):
+            factors = all_factors[k : k + step]
+            taken = np.argpartition(labelled * factors[:, None], count - 1)[:, :count]
             taken.sort()
-        else:
-            taken = np.tile(np.arange(n), (len(factors), 1))
-        found.append((windows[taken] * _PLACE[: taken.shape[1]]).sum(axis=1) + factors)
+            found.append((windows[taken] * _PLACE[:count]).sum(axis=1) + factors)
     return np.concatenate(found).view(np.int64)
 
 

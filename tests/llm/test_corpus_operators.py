@@ -118,6 +118,21 @@ def test_near_copies_match_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(group))
 
 
+def test_short_near_copies_match_all_pairs(spark):
+    texts = []
+    for k in range(160):
+        words = prose(1000 + k, 5 + k % 16).split()
+        texts += [" ".join(words), " ".join([*words, "more"]), " ".join(["new", *words[1:]])]
+    group = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b - b % 3, b):
+            if distance(texts[a].split(), texts[b].split(), 0.2 + 1e-9) <= 0.2 + 1e-9:
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(group))
+
+
 def test_block_links_join_what_all_pairs_join():
     near, made, texts = 0.2 + 1e-9, random.Random(6), ["a a a a a a a", "a a a a a a", "b b b b b"]
     for k in range(4):
