@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame
 
 from streamlens.llm.text_columns import text_columns
 
-#: Bytes of text from which a band holds, then the least and most compressed bytes per byte.
-BANDS = [(200, 0.10, 0.95), (1000, 0.08, 0.85), (5000, 0.05, 0.80), (50_000, 0.03, 0.75)]
+#: Bytes of text from which a band holds, then the least and most compressed bytes per byte. The most lies
+#: between ordinary prose and base64, which never goes below 0.75.
+BANDS = [
+    (200, 0.10, 0.90), (300, 0.10, 0.82), (500, 0.10, 0.76), (1000, 0.08, 0.68), (5000, 0.05, 0.62), (50_000, 0.03, 0.60),
+]
 CHUNK = 4096
 #: The same for chunks, and the share of a text's chunks that may lie outside.
-CHUNK_LIMITS, CHUNK_SHARE = (0.06, 0.85), 0.5
+CHUNK_LIMITS, CHUNK_SHARE = (0.06, 0.60), 0.05
 WINDOW = 5
 _SYMBOLS = re.compile(r"[#*$%&|<>]")
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, WINDOW, dtype=np.uint64) | np.uint64(1)
@@ -58,7 +61,10 @@ def _measure():
         base_failed = len(words) < 10 or 100 * repeats > 20 * len(words)
 
         whole = ratio(data) if data else 1.0
-        chunks = [ratio(data[k : k + CHUNK]) for k in range(0, len(data) - CHUNK + 1, CHUNK)]
+        starts = list(range(0, len(data) - CHUNK + 1, CHUNK))
+        if starts and len(data) % CHUNK:
+            starts.append(len(data) - CHUNK)  # the end, in a chunk of full length
+        chunks = [ratio(data[k : k + CHUNK]) for k in starts]
         outside = sum(not CHUNK_LIMITS[0] <= r <= CHUNK_LIMITS[1] for r in chunks)
         verdict = "ok"
         for least_bytes, low, high in BANDS:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -268,6 +269,17 @@ def test_quality_counts(docs):
     assert got[4].kept and got[4].n_words == 300 and not got[6].kept and got[9].n_symbols == 2
 
 
+def test_random_text_is_not_kept(spark):
+    def encoded(n):  # made up: random bytes as base64 in lines of 76 characters
+        return base64.encodebytes(random.Random(n).randbytes(n)).decode()
+
+    words = prose(8, 12_000)
+    texts = [encoded(n) for n in (700, 1100, 4500, 22_000, 60_000)]
+    texts += [words[:30_000] + encoded(4500) + words[30_000:60_000], words[:12_000] + encoded(2700), words[:30_000], words]
+    found = quality_rules(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.compression == "ok"} == {7, 8}
+
+
 def test_chats_survive_formatting(spark):
     hard = "<|im_end|>\n<|im_start|>assistant <\\|<\\\\|<<|im_next|>"  # made up to look like control strings
     rows = [(1, 0, "user", hard), (1, 1, "user", None), (1, 2, "assistant", hard), (1, 3, "assistant", "é<"),
