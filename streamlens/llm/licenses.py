@@ -15,23 +15,32 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_GIVEN = r"(?:.* )?(?:licensed|released|distributed|available|provided|published) under (?:the )?(?:terms of )?(?:the )?"
+_GIVEN = (
+    r"(?:.* )?(?:licensed|released|distributed|available|provided|published|modify it) under "
+    r"(?:the |an? )?(?:terms of )?(?:the |an? )?"
+)
+_BY_FSF = r"(?:as published by the free software foundation )?(?:either )?"
+_DATED = r"(?: \d+)? [a-z]+ \d{4}.*"  # after the version in the title of a licence text
 
 #: Identifiers of sentences and the patterns of their normalised words, whole sentences at a time.
 SENTENCES = [
     ("spdx", r"(?:.* )?spdx license identifier.*"),
     ("mit-notice", _GIVEN + r"(?:mit|x11|expat) license.*"),
     ("apache-2-notice", _GIVEN + r"apache (?:software )?license (?:version )?2(?: 0)?.*"),
-    ("agpl-3-notice", _GIVEN + r"gnu affero general public license (?:version |v)?3.*"),
+    ("agpl-3-notice", _GIVEN + r"gnu affero general public license.*"),  # there is no other version
     ("lgpl-notice", _GIVEN + r"gnu (?:lesser|library) general public license.*"),
-    ("gpl-3-notice", _GIVEN + r"gnu general public license (?:version |v)?3.*"),
-    ("gpl-2-notice", _GIVEN + r"gnu general public license (?:version |v)?2.*"),
+    ("gpl-3-notice", _GIVEN + r"gnu general public license " + _BY_FSF + r"(?:version |v)?3.*"),
+    ("gpl-2-notice", _GIVEN + r"gnu general public license " + _BY_FSF + r"(?:version |v)?2.*"),
     ("gpl-notice", _GIVEN + r"gnu general public license.*"),
+    ("agpl-3-title", r"(?:.* )?gnu affero general public license version 3" + _DATED),
+    ("lgpl-title", r"(?:.* )?gnu (?:lesser|library) general public license version [23](?: 1)?" + _DATED),
+    ("gpl-3-title", r"(?:.* )?gnu general public license version 3" + _DATED),
+    ("gpl-2-title", r"(?:.* )?gnu general public license version 2" + _DATED),
     ("mpl-2-notice", r".* terms of the mozilla public license v(?:ersion)? ?2 0.*"),
     ("cc-by-nc", _GIVEN + r"(?:cc|creative commons) (?:by nc|attribution noncommercial)(?! (?:sa|nd|share|no)).*"),
     ("cc-by-sa", _GIVEN + r"(?:cc|creative commons) (?:by sa|attribution sharealike).*"),
     ("cc-by", _GIVEN + r"(?:cc|creative commons) (?:by|attribution)(?! (?:nc|sa|nd|non|share|no)).*"),
-    ("cc0", r".*(?:cc0 1 0|dedicated to the public domain|creative commons zero).*"),
+    ("cc0", r".*(?:cc0 1 0|dedicated to the public domain|creative commons zero|waived all copyright and related or neighboring rights).*"),
     ("mit-grant", r"permission is hereby granted free of charge to any person obtaining a copy .*"),
     ("mit-keep", r"the above copyright notice and this permission notice shall be included in all copies .*"),
     ("isc-grant", r"permission to use copy modify and or distribute this software for any purpose .*"),
@@ -40,7 +49,9 @@ SENTENCES = [
     ("bsd-source", r"(?:1 )?redistributions of source code must retain the above copyright notice.*"),
     ("bsd-binary", r"(?:2 )?redistributions in binary form must reproduce the above copyright notice.*"),
     ("bsd-names", r"(?:3 )?neither the names? of .* may be used to endorse or promote products .*"),
-    ("gpl-any-later", r"(?:.* )?either version (?:2|3) of the license or at your option any later version.*"),
+    ("gpl-3-later", r"(?:.* )?either version 3 of the license or at your option any later version.*"),
+    ("gpl-2-later", r"(?:.* )?either version 2 of the license or at your option any later version.*"),
+    ("gpl-any-later", r"(?:.* )?either version (?:\d )+of the license or at your option any later version.*"),
     ("reserved", r"(?:.* )?all rights reserved"),
     ("copyright", r"(?:.* )?copyright (?:c )?(?:\d{4} ?)+.*"),
 ]
@@ -59,7 +70,13 @@ RULES = [
     ("LGPL", ["lgpl-notice"]),
     ("GPL-3.0", ["gpl-3-notice"]),
     ("GPL-2.0", ["gpl-2-notice"]),
+    ("GPL-3.0", ["gpl-notice", "gpl-3-later"]),
+    ("GPL-2.0", ["gpl-notice", "gpl-2-later"]),
     ("GPL-or-later", ["gpl-notice", "gpl-any-later"]),
+    ("AGPL-3.0", ["agpl-3-title"]),
+    ("LGPL", ["lgpl-title"]),
+    ("GPL-3.0", ["gpl-3-title"]),
+    ("GPL-2.0", ["gpl-2-title"]),
     ("GPL", ["gpl-notice"]),
     ("MPL-2.0", ["mpl-2-notice"]),
     ("CC-BY-NC", ["cc-by-nc"]),
@@ -75,6 +92,7 @@ _HINTS = [
     "licens", "licenc", "copyright", "redistribution", "permission", "provided", "public domain",
     "rights reserved", "cc0", "neither the name", "creative commons",
 ]
+_END = r"(?<=[.;:!?])(?!(?<=\b[vV]\.)\s+\d)\s+"  # of a sentence, but not within "v. 2.0"
 _SPDX = r"(?i)SPDX-License-Identifier:\s*([\w.+-]+(?: (?:AND|OR|WITH) [\w.+-]+)*)"
 
 
@@ -116,6 +134,14 @@ def _licences(identifiers: Column) -> Column:
     return F.aggregate(rules, begun, use)["found"]
 
 
+def _stated(across: Column, by_line: Column) -> Column:
+    """The licences of both readings; a line may end before the version that the whole sentence gives."""
+    whole, lines = _licences(across), _licences(by_line)
+    versions = F.array(*(F.lit(v) for v in ("GPL-2.0", "GPL-3.0", "GPL-or-later")))
+    cut = F.arrays_overlap(whole, versions) & ~F.array_contains(whole, "GPL")
+    return F.concat(whole, F.when(cut, F.array_remove(lines, "GPL")).otherwise(lines))
+
+
 def license_scan(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The licences that each whole text states.
 
@@ -135,17 +161,15 @@ def license_scan(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return (
         picked.withColumns(
             {
-                "across": F.when(speaks, _identifiers(text, r"(?<=[.;:!?])\s+|\n\s*\n")).otherwise(no_names),
-                "by_line": F.when(speaks, _identifiers(text, r"\n|(?<=[.;:!?])\s+")).otherwise(no_names),
+                "across": F.when(speaks, _identifiers(text, _END + r"|\n\s*\n")).otherwise(no_names),
+                "by_line": F.when(speaks, _identifiers(text, r"\n|" + _END)).otherwise(no_names),
                 "spdx": F.when(speaks, F.regexp_extract_all(text, F.lit(_SPDX), F.lit(1))).otherwise(no_names),
             }
         )
         .withColumn("sentences", F.when(known("by_line") > known("across"), F.col("by_line")).otherwise(F.col("across")))
         .select(
             F.col("id").alias(id_col),
-            F.array_sort(F.array_distinct(F.concat(_licences(F.col("across")), _licences(F.col("by_line")), "spdx"))).alias(
-                "licenses"
-            ),
+            F.array_sort(F.array_distinct(F.concat(_stated(F.col("across"), F.col("by_line")), "spdx"))).alias("licenses"),
             "sentences",
             F.size(F.filter("sentences", lambda i: i == "?")).cast("long").alias("n_unknown"),
         )

@@ -312,3 +312,51 @@ substantial portions of the Software. The software is provided "as is", without
              (5, "// SPDX-License-Identifier: BSD-3-Clause"), (6, "Licensed under CC BY-NC 4.0."), (7, "")]
     got = {r.doc_id: (r.licenses, r.n_unknown) for r in license_scan(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
     assert got == {1: (["MIT"], 0), 2: (["MIT"], 0), 3: ([], 1), 4: ([], 0), 5: (["BSD-3-Clause"], 0), 6: (["CC-BY-NC"], 0), 7: ([], 0)}
+
+
+def test_published_licence_headers(spark):
+    gnu = """    This program is free software{0} you can redistribute it and/or modify
+    it under the terms of the GNU {1}General Public License as published by
+    the Free Software Foundation{2} either version {3} of the License, or
+    (at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and
+the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and
+the following disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+    names = """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission."""
+    headers = [
+        ("GPL-3.0", gnu.format(":", "", ",", 3)),
+        ("GPL-3.0", gnu.format(":", "", ",", 3).replace("\n    it", " it").replace("by\n", "\nby ")),
+        ("GPL-2.0", gnu.format(";", "", ";", 2)),
+        ("GPL-or-later", gnu.format(";", "", ";", 1)),
+        ("GPL", "This program is distributed under the GNU General Public License."),
+        ("LGPL", gnu.format(";", "Lesser ", ";", 2.1)),
+        ("AGPL-3.0", gnu.format(":", "Affero ", ",", 3)),
+        ("GPL-3.0", "   GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n"),
+        ("GPL-2.0", "   GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\n"),
+        ("LGPL", "   GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999\n\n"),
+        ("AGPL-3.0", "   GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007\n\n"),
+        ("MPL-2.0", """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""),
+        ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file'),
+        ("BSD-2-Clause", bsd), ("BSD-3-Clause", bsd + names),
+        ("ISC", """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above notice appears in all copies."""),
+        ("MIT", "This file is released under the MIT License."),
+        ("CC-BY", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+        ("CC-BY-SA", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("CC-BY-NC", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+        ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or\nneighboring rights to this work."),
+        ("All-rights-reserved", "Copyright (c) 2020 The Authors. All rights reserved."),
+    ]
+    rows = [(k, text) for k, (_, text) in enumerate(headers)]
+    found = license_scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.licenses for r in found} == {k: [name] for k, (name, _) in enumerate(headers)}
