@@ -87,25 +87,31 @@ RULES = [
     ("All-rights-reserved", ["reserved"]),
 ]
 
-#: A sentence without any of these is no licence sentence, known or not.
+#: A sentence without any of these in its normalised words is no licence sentence, known or not.
 _HINTS = [
     "licens", "licenc", "copyright", "redistribution", "permission", "provided", "public domain",
     "rights reserved", "cc0", "neither the name", "creative commons",
 ]
+#: Single words of the hints: line breaks and comment marks may stand between the words of a text.
+_HINT_WORDS = sorted({max(hint.split(), key=len) for hint in _HINTS})
 _END = r"(?<=[.;:!?])(?!(?<=\b[vV]\.)\s+\d)\s+"  # of a sentence, but not within "v. 2.0"
 _SPDX = r"(?i)SPDX-License-Identifier:\s*([\w.+-]+(?: (?:AND|OR|WITH) [\w.+-]+)*)"
 
 
-def _speaks(text: Column) -> Column:
-    """Whether a text may speak of licences; plain searches are much faster than a pattern."""
-    small = F.lower(text)
-    return reduce(or_, (F.contains(small, F.lit(hint)) for hint in _HINTS))
+def _has_any(text: Column, hints: list[str]) -> Column:
+    """Whether a lower-case text has any of the hints; plain searches are much faster than a pattern."""
+    return reduce(or_, (F.contains(text, F.lit(hint)) for hint in hints))
+
+
+def _may_speak(text: Column) -> Column:
+    return _has_any(F.lower(text), _HINT_WORDS)
 
 
 def _identifiers(text: Column, break_at: str) -> Column:
     """Identifiers of the sentences between matches of ``break_at`` that speak of licences; '?' if unknown."""
-    sentences = F.filter(F.split(text, break_at), _speaks)
+    sentences = F.filter(F.split(text, break_at), _may_speak)
     words = F.transform(sentences, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
+    words = F.filter(words, lambda s: _has_any(s, _HINTS))
 
     def known(sentence: Column) -> Column:
         found = F.lit("?")
@@ -151,7 +157,7 @@ def license_scan(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     none. Rows are scanned by themselves, without a shuffle.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    speaks = _speaks(text)
+    speaks = _may_speak(text)
 
     def known(sentences: str) -> Column:
         return F.size(F.filter(sentences, lambda i: i != "?"))

@@ -360,3 +360,9 @@ purpose with or without fee is hereby granted, provided that the above notice ap
     rows = [(k, text) for k, (_, text) in enumerate(headers)]
     found = license_scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.licenses for r in found} == {k: [name] for k, (name, _) in enumerate(headers)}
+
+
+def test_licence_notices_may_wrap_anywhere(spark):
+    rows = [(1, "This work is dedicated to the public\ndomain."), (2, "# All rights\n# reserved."), (3, "The domain is reserved.")]
+    found = license_scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.licenses, r.n_unknown) for r in found} == {1: (["CC0-1.0"], 0), 2: (["All-rights-reserved"], 0), 3: ([], 0)}
