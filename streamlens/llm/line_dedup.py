@@ -1,10 +1,11 @@
-"""Lines that repeat across documents, up to a typing error.
+"""Lines that repeat across documents, up to a few typing errors.
 
 If two lines differ by at most E edits and one is cut into E + 1 segments, at least one segment
 occurs unchanged in the other, shifted by no more than the edits around it. Every line is indexed by
 its segments and their place, together with its length, and looked up by the substrings that could match
-a segment of a line up to E characters shorter. Lines that meet are compared by edit distance within
-a band. Only Spark expressions are used.
+a segment of a line up to E characters shorter. Long lines may differ by one edit more, so they have
+segments of their own; the shorter line of a pair decides. Lines that meet are compared by edit
+distance within a band. Only Spark expressions are used.
 """
 
 from __future__ import annotations
@@ -16,8 +17,12 @@ from streamlens.llm.links import candidate_pairs, crowded_buckets, link_groups
 from streamlens.llm.storing import stored
 
 
-def _keys(line: Column, edits: int) -> Column:
-    """Hashes of the segments of a line and of the substrings that can match a shorter line's."""
+def _keys(line: Column, edits: int, long_chars: int, long: bool) -> Column:
+    """Hashes of the segments of a line and of the substrings that can match a shorter line's.
+
+    Only segments of lines of ``long_chars`` or more are looked for if ``long``, else only those of shorter
+    lines. The last bit of a hash tells which.
+    """
     keys, length = [], F.length(line)
     for shorter in range(edits + 1):
         indexed = length - shorter  # the length of the line whose segments are looked for
@@ -29,8 +34,10 @@ def _keys(line: Column, edits: int) -> Column:
             first, last = max(-k, shorter - (edits - k)), min(k, shorter + (edits - k))
             for shift in range(first, last + 1):
                 part = F.substring(line, start + shift, size)
-                keys.append(F.xxhash64(indexed, F.lit(k), part))
-    return F.array_distinct(F.array(*keys))
+                key = F.shiftleft(F.xxhash64(indexed, F.lit(k), part), 1).bitwiseOR(F.lit(int(long)))
+                keys.append(F.when((indexed >= long_chars) == F.lit(long), key))
+    held = length >= long_chars if long else length < long_chars + edits
+    return F.when(held, F.array_distinct(F.array_compact(F.array(*keys)))).otherwise(F.array().cast("array<long>"))
 
 
 def _lines(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -40,40 +47,50 @@ def _lines(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def repeated_lines(
-    rows: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 1, least_chars: int = 20
+    rows: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 1, least_chars: int = 20,
+    long_chars: int = 60,
 ) -> DataFrame:
     """The group of equal or nearly equal lines that each line belongs to.
 
     Lines are compared in lower case with single spaces. Those of ``least_chars`` characters or more
-    are linked if at most ``edits`` apart, and groups join all linked lines; shorter ones (headings,
-    brackets, blank lines) are never repeats. A missing text has no lines.
+    are linked if at most ``edits`` apart, or one more if both have ``long_chars`` or more, and groups join
+    all linked lines. Shorter ones are repeats only if equal, blank lines never. A missing text has no
+    lines.
 
     Returns one row per line: the id, ``line_no`` from 0, ``first_id`` and ``first_line`` (where the
     group occurs first, by id and line), ``group_size`` and ``kept``, true there. Lines without an
     id come last; rows equal in id and line number are kept together.
     """
     whole = _lines(rows, id_col, text_col)
-    keys = F.when(F.length("plain") >= least_chars, _keys(F.col("plain"), edits))  # none for short lines
-    lines = stored(whole.select("id", "line_no", "node", keys.alias("keys")), "lines")
+    both = F.concat(*(_keys(F.col("plain"), edits + long, long_chars, bool(long)) for long in (0, 1)))
+    keys = F.when(F.length("plain") >= least_chars, both)  # none for short lines
+    blank = (F.col("plain") == "").alias("blank")
+    lines = stored(whole.select("id", "line_no", "node", blank, keys.alias("keys")), "lines")
     entries = crowded_buckets(lines.select("node", F.explode("keys").alias("bucket")))
     texts = whole.select("node", "plain").join(entries.select("node").distinct(), "node")
     texts = stored(texts.groupBy("node").agg(F.min("plain").alias("plain")), "candidates")
 
+    scale = max(edits, 1)
+
     def compare(members: DataFrame, leaders: DataFrame) -> DataFrame:
-        apart = F.levenshtein("plain", "plain_a", 2 * edits)  # -1 beyond the band
+        # -1 beyond the band; scaled so that the limit is the same number for long lines
+        long = F.col("bucket").bitwiseAND(F.lit(1)) == 1
+        apart = F.when(long, F.levenshtein("plain", "plain_a", 2 * edits + 2) * scale).otherwise(
+            F.levenshtein("plain", "plain_a", 2 * edits) * (edits + 1)
+        )
         pairs = candidate_pairs(members, leaders, apart >= 0)
         return pairs.select("bucket", F.col("node_a").alias("a"), F.col("node").alias("b"), apart.alias("distance"))
 
-    groups = link_groups(entries.join(texts, "node"), compare, edits)
+    groups = link_groups(entries.join(texts, "node"), compare, scale * (edits + 1))
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "line_no")
     named = (
-        lines.select("id", "line_no", "node", F.col("keys").isNotNull().alias("long"))
+        lines.select("id", "line_no", "node", "blank")
         .join(groups, "node", "left")
-        .withColumn("root", F.when(F.col("long"), F.coalesce("root", "node")))
+        .withColumn("root", F.when(~F.col("blank"), F.coalesce("root", "node")))
         .withColumn("place", place)
     )
     repeated = (
-        named.filter("long").groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("group_size"))
+        named.filter("!blank").groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("group_size"))
         .filter("group_size > 1")
     )
     first = F.coalesce("first", "place")

@@ -185,12 +185,17 @@ def test_repeated_lines_match_all_pairs(spark):
         for _ in range(4):
             at = made.randrange(len(line))
             lines.append(line[:at] + made.choice(["", "z", line[at] + "z"]) + line[at + 1 :])
+    for k in range(3):  # long lines with up to three changed characters, and others around the limit of length
+        line = prose(50 + k, 30)[:80].replace(" ", "q")
+        lines += [line, "00" + line[2:], line[:40] + "000" + line[43:], line[:59], "0" + line[1:60], line[:57] + "000"]
     plain = [" ".join(x.lower().split()) for x in lines]
     for edits in (1, 2):
         group = list(range(len(lines)))
         for b in range(len(lines)):
             for a in range(b):
-                if min(len(plain[a]), len(plain[b])) >= 20 and apart(plain[a], plain[b]) <= edits:
+                least = min(len(plain[a]), len(plain[b]))
+                most = edits + (least >= 60) if least >= 20 else 0
+                if least and abs(len(plain[a]) - len(plain[b])) <= most and apart(plain[a], plain[b]) <= most:
                     old, new = max(group[a], group[b]), min(group[a], group[b])
                     group = [new if g == old else g for g in group]
         rows = spark.createDataFrame([(0, "\n".join(lines[:40])), (1, "\n".join(lines[40:])), (2, None)], "doc_id long, text string")
