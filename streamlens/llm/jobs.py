@@ -18,6 +18,9 @@ from streamlens.llm.line_dedup import repeated_lines
 from streamlens.llm.mixing import source_mix
 from streamlens.llm.near_dedup import near_duplicates
 from streamlens.llm.quality import quality_rules
+from streamlens.llm.secrets import secret_scan
+from streamlens.llm.source_divergence import source_divergence
+from streamlens.llm.token_alignment import align_tokens
 from streamlens.llm.token_counts import piece_counts
 from streamlens.sources.tables import read_table
 
@@ -69,3 +72,19 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each line of the documents occurs first, typing errors aside."""
     return repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def document_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the vocabulary of each source differs from the others of its language."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the documents hold passwords, keys and tokens."""
+    return secret_scan(read_table(spark, data_dir, "documents"))
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Which tokens of two vocabularies cover the same text of each document."""
+    files = (_vocabulary(tokenizers, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokens(read_table(spark, data_dir, "documents"), *files)

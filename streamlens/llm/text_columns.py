@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def text_columns(
@@ -17,7 +18,7 @@ def text_columns(
     ``start`` is called once per task and returns the function, which gives one value for each
     column of ``schema``. Rows stay where they are: there is no shuffle.
     """
-    names = [c.split()[0] for c in schema.split(",")]
+    names = T.StructType.fromDDL(schema).fieldNames()
 
     @F.pandas_udf(schema)
     def columns(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
