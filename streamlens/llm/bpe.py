@@ -16,6 +16,8 @@ import heapq
 import json
 import re
 import unicodedata
+import weakref
+from copy import copy
 from functools import lru_cache
 from itertools import pairwise
 
@@ -29,7 +31,7 @@ from streamlens.llm.text_columns import text_columns
 _SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{L}}\p{{N}}]+")
 _GAPS = re.compile(f"[{_SPACE}]+")
-_CACHED = 400_000
+_CACHED = 30_000_000  # bytes of cached results, about
 _SHORT, _NEVER = 100, 1 << 60
 
 
@@ -45,12 +47,14 @@ class _Cache(dict):
 
     def __init__(self, make):
         super().__init__()
-        self._make = make
+        self._make, self._size = make, 0
 
     def __missing__(self, key):
-        if len(self) >= _CACHED:
+        if self._size >= _CACHED:
             self.clear()
+            self._size = 0
         self[key] = made = self._make(key)
+        self._size += 200 + 2 * len(made)  # the key is about as long as its ids
         return made
 
 
@@ -72,8 +76,18 @@ class WordEndBpe:
         self._tokens[list(all_ids.values())] = list(all_ids)
         self._letters = byte_letters()
         self._packed = {t: np.uint32(i).tobytes() for t, i in self._ids.items()}
-        self._fragments = _Cache(self._encode_fragment)
-        self._chunks = _Cache(self._encode_chunk)
+        self._start_caches()
+
+    def _start_caches(self) -> None:
+        own = weakref.proxy(self)  # so that the caches go when the encoder does
+        self._fragments = _Cache(lambda fragment: own._encode_fragment(fragment))
+        self._chunks = _Cache(lambda chunk: own._encode_chunk(chunk))
+
+    def for_task(self) -> WordEndBpe:
+        """An encoder with the same tables and caches of its own."""
+        made = copy(self)
+        made._start_caches()
+        return made
 
     def _encode_fragment(self, fragment: tuple[str, bool]) -> bytes:
         """Ids of a fragment; the flag says that the word ends here."""
@@ -174,7 +188,7 @@ def bpe_round_trip(
         sent = rows.sparkSession.sparkContext.broadcast(file.read())
 
     def start():
-        bpe = _loaded(sent.value)
+        bpe = _loaded(sent.value).for_task()
 
         def coded(text: str | None) -> tuple:
             ids = bpe.encode(text or "")

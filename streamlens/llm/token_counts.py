@@ -11,13 +11,14 @@ A word is counted with a space before it, as byte-level vocabularies store the s
 from __future__ import annotations
 
 import base64
+from copy import copy
 from functools import lru_cache
 
 from pyspark.sql import DataFrame
 
 from streamlens.llm.text_columns import text_columns
 
-_CACHED = 300_000
+_CACHED = 30_000_000  # bytes of cached counts, about
 
 
 class PieceCounter:
@@ -40,6 +41,7 @@ class PieceCounter:
             raise ValueError("the vocabulary lacks single bytes")
         self._link(ends)
         self._counts: dict[bytes, int] = {}
+        self._size = 0
 
     def _link(self, ends: dict[int, bool]) -> None:
         """``_fail[v]``: the node for what remains of v's bytes after its first pieces are taken, and
@@ -73,13 +75,21 @@ class PieceCounter:
             node = fail[node]
         return total
 
+    def for_task(self) -> PieceCounter:
+        """A counter with the same tables and a cache of its own, which goes when it does."""
+        made = copy(self)
+        made._counts, made._size = {}, 0
+        return made
+
     def count_words(self, words: list[bytes]) -> int:
         counts, total = self._counts, 0
         for word in words:
             n = counts.get(word)
             if n is None:
-                if len(counts) >= _CACHED:
+                if self._size >= _CACHED:
                     counts.clear()
+                    self._size = 0
+                self._size += 150 + len(word)
                 n = counts[word] = self.count(b" " + word)
             total += n
         return total
@@ -110,7 +120,7 @@ def piece_counts(
         sent = rows.sparkSession.sparkContext.broadcast(file.read())
 
     def start():
-        counter = _loaded(sent.value)
+        counter = _loaded(sent.value).for_task()
 
         def counted(text: str | None) -> tuple:
             words = (text or "").encode("utf-8", "replace").split()
