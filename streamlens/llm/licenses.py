@@ -51,9 +51,9 @@ SENTENCES = [
     ("bsd-names", r"(?:3 )?neither the names? of .* may be used to endorse or promote products .*"),
     ("gpl-3-later", r"(?:.* )?either version 3 of the license or at your option any later version.*"),
     ("gpl-2-later", r"(?:.* )?either version 2 of the license or at your option any later version.*"),
-    ("gpl-any-later", r"(?:.* )?either version (?:\d )+of the license or at your option any later version.*"),
+    ("gpl-any-later", r"(?:.* )?either version \d[\d ]* of the license or at your option any later version.*"),
     ("reserved", r"(?:.* )?all rights reserved"),
-    ("copyright", r"(?:.* )?copyright (?:c )?(?:\d{4} ?)+.*"),
+    ("copyright", r"(?:.* )?copyright (?:c )?\d{4}.*"),
 ]
 
 #: Licences and the sentences that make them, in this order; earlier rules go first.
@@ -83,9 +83,9 @@ RULES = [
     ("CC-BY-SA", ["cc-by-sa"]),
     ("CC-BY", ["cc-by"]),
     ("CC0-1.0", ["cc0"]),
-    ("All-rights-reserved", ["copyright", "reserved"]),
-    ("All-rights-reserved", ["reserved"]),
 ]
+#: What a text states that reserves all rights and has no other licence sentence, known or not.
+RESERVED = "All-rights-reserved"
 
 #: A sentence without any of these in its normalised words is no licence sentence, known or not.
 _HINTS = [
@@ -95,7 +95,7 @@ _HINTS = [
 #: Single words of the hints: line breaks and comment marks may stand between the words of a text.
 _HINT_WORDS = sorted({max(hint.split(), key=len) for hint in _HINTS})
 _END = r"(?<=[.;:!?])(?!(?<=\b[vV]\.)\s+\d)\s+"  # of a sentence, but not within "v. 2.0"
-_SPDX = r"(?i)SPDX-License-Identifier:\s*([\w.+-]+(?: (?:AND|OR|WITH) [\w.+-]+)*)"
+_SPDX = r"(?i)SPDX-License-Identifier:\s*([\w.+-]+(?: (?:AND|OR|WITH) [\w.+-]+)*+)"
 
 
 def _has_any(text: Column, hints: list[str]) -> Column:
@@ -148,6 +148,12 @@ def _stated(across: Column, by_line: Column) -> Column:
     return F.concat(whole, F.when(cut, F.array_remove(lines, "GPL")).otherwise(lines))
 
 
+def _reserved(identifiers: Column) -> Column:
+    """Whether sentences reserve all rights and say no more than whose these are."""
+    only = F.forall(identifiers, lambda i: i.isin("reserved", "copyright"))
+    return only & F.array_contains(identifiers, "reserved")
+
+
 def license_scan(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The licences that each whole text states.
 
@@ -175,7 +181,9 @@ def license_scan(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .withColumn("sentences", F.when(known("by_line") > known("across"), F.col("by_line")).otherwise(F.col("across")))
         .select(
             F.col("id").alias(id_col),
-            F.array_sort(F.array_distinct(F.concat(_stated(F.col("across"), F.col("by_line")), "spdx"))).alias("licenses"),
+            F.when(_reserved(F.col("sentences")) & (F.size("spdx") == 0), F.array(F.lit(RESERVED)))
+            .otherwise(F.array_sort(F.array_distinct(F.concat(_stated(F.col("across"), F.col("by_line")), "spdx"))))
+            .alias("licenses"),
             "sentences",
             F.size(F.filter("sentences", lambda i: i == "?")).cast("long").alias("n_unknown"),
         )
