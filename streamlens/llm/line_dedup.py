@@ -17,15 +17,14 @@ from streamlens.llm.links import candidate_pairs, crowded_buckets, link_groups
 from streamlens.llm.storing import stored
 
 
-def _keys(line: Column, edits: int, long_chars: int, long: bool) -> Column:
+def _keys(line: Column, length: Column, edits: int, long: bool) -> list[tuple[Column, Column]]:
     """Hashes of the segments of a line and of the substrings that can match a shorter line's.
 
-    Only segments of lines of ``long_chars`` or more are looked for if ``long``, else only those of shorter
-    lines. The last bit of a hash tells which.
+    Each goes with the length of the line whose segments are looked for. Its last bit tells ``long`` lines' keys.
     """
-    keys, length = [], F.length(line)
+    keys = []
     for shorter in range(edits + 1):
-        indexed = length - shorter  # the length of the line whose segments are looked for
+        indexed = length - shorter
         short = F.floor(indexed / (edits + 1)).cast("int")
         longer = F.pmod(indexed, F.lit(edits + 1))  # so many segments at the end have one more
         for k in range(edits + 1):
@@ -35,9 +34,20 @@ def _keys(line: Column, edits: int, long_chars: int, long: bool) -> Column:
             for shift in range(first, last + 1):
                 part = F.substring(line, start + shift, size)
                 key = F.shiftleft(F.xxhash64(indexed, F.lit(k), part), 1).bitwiseOR(F.lit(int(long)))
-                keys.append(F.when((indexed >= long_chars) == F.lit(long), key))
-    held = length >= long_chars if long else length < long_chars + edits
-    return F.when(held, F.array_distinct(F.array_compact(F.array(*keys)))).otherwise(F.array().cast("array<long>"))
+                keys.append((indexed, key))
+    return keys
+
+
+def _all_keys(line: Column, length: Column, edits: int, least_chars: int, long_chars: int) -> Column:
+    """The keys of a line of any length; those just around ``long_chars`` can match shorter and longer lines."""
+    short, long = _keys(line, length, edits, False), _keys(line, length, edits + 1, True)
+    both = [F.when(n < long_chars, key) for n, key in short] + [F.when(n >= long_chars, key) for n, key in long]
+    return (
+        F.when(length < least_chars, F.array().cast("array<long>"))
+        .when(length < long_chars, F.array(*(key for _, key in short)))
+        .when(length > long_chars + edits, F.array(*(key for _, key in long)))
+        .otherwise(F.array_compact(F.array(*both)))
+    )
 
 
 def _lines(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -62,12 +72,12 @@ def repeated_lines(
     id come last; rows equal in id and line number are kept together.
     """
     whole = _lines(rows, id_col, text_col)
-    both = F.concat(*(_keys(F.col("plain"), edits + long, long_chars, bool(long)) for long in (0, 1)))
-    keys = F.when(F.length("plain") >= least_chars, both)  # none for short lines
-    blank = (F.col("plain") == "").alias("blank")
-    lines = stored(whole.select("id", "line_no", "node", blank, keys.alias("keys")), "lines")
+    keys = _all_keys(F.col("plain"), F.col("length"), edits, least_chars, long_chars)
+    measured = whole.withColumn("length", F.length("plain"))
+    lines = stored(measured.select("id", "line_no", "node", (F.col("length") == 0).alias("blank"), keys.alias("keys")), "lines")
     entries = crowded_buckets(lines.select("node", F.explode("keys").alias("bucket")))
-    texts = whole.select("node", "plain").join(entries.select("node").distinct(), "node")
+    nodes = stored(entries.select("node").distinct(), "nodes")  # so their size is known before texts are moved
+    texts = whole.select("node", "plain").join(nodes, "node")
     texts = stored(texts.groupBy("node").agg(F.min("plain").alias("plain")), "candidates")
 
     scale = max(edits, 1)

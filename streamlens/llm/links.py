@@ -25,7 +25,8 @@ def crowded_buckets(entries: DataFrame) -> DataFrame:
     """The (bucket, node) entries whose bucket holds two nodes or more, written to the work folder."""
     short = entries.select("bucket", F.xxhash64("node").alias("node"))
     ends = short.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b"))
-    crowded = ends.filter("a != b").select("bucket")
+    # Written first: if they are few, they are sent to the entries instead of moving all of these.
+    crowded = stored(ends.filter("a != b").select("bucket"), "buckets")
     return stored(entries.join(crowded, "bucket").select("bucket", "node").distinct(), "crowded")
 
 

@@ -157,7 +157,8 @@ def near_duplicates(
     signed = stored(plain.select("id", "node", sketch("plain").alias("sketches")), "sketches")
     texts = signed.groupBy("node").agg(F.first("sketches").alias("sketches"))
     entries = crowded_buckets(texts.select("node", F.explode("sketches").alias("bucket")))
-    needed = plain.select("node", "plain").join(entries.select("node").distinct(), "node")
+    nodes = stored(entries.select("node").distinct(), "nodes")  # so their size is known before texts are moved
+    needed = plain.select("node", "plain").join(nodes, "node")
     needed = stored(needed.groupBy("node").agg(F.min("plain").alias("plain")), "candidates")
 
     @F.pandas_udf("double")

@@ -36,6 +36,7 @@ KINDS = ["assign", "access", "hex", "format"]
 _RUN = re.compile("[A-Za-z0-9+/_.=-]{16,}")
 _WORD = re.compile("[A-Za-z0-9+/_.=-]{8,}")
 _SYMBOLS = 67  # characters of a run, and its end
+_PARTS = 32  # of each sample
 _LONGEST = 200  # longer credentials are not learnt from
 
 
@@ -164,11 +165,11 @@ def _learnt(scanned: DataFrame, most: int) -> dict[str, FormatAutomaton]:
     samples = labelled.select("*", F.xxhash64("value").alias("key")).union(
         words.select("kind", "value", F.xxhash64("id", "value").alias("key"))
     )
-    place = F.row_number().over(Window.partitionBy("kind").orderBy("key", "value"))
-    some = F.row_number().over(Window.partitionBy("kind", F.pmod("key", F.lit(64))).orderBy("key", "value"))
-    chosen = samples.withColumn("place", some).filter(F.col("place") <= most).withColumn("place", place)
+    # Ranked in parts, so that no task has all words.
+    place = F.row_number().over(Window.partitionBy("kind", F.pmod("key", F.lit(_PARTS))).orderBy("key", "value"))
+    chosen = samples.withColumn("place", place).filter(F.col("place") <= -(-most // _PARTS))
     strings: dict[str, list[str]] = {}
-    for row in chosen.filter(F.col("place") <= most).orderBy("kind", "place").collect():
+    for row in chosen.orderBy("kind", "key", "value").collect():
         strings.setdefault(row["kind"], []).append(row["value"])
     return {kind: FormatAutomaton(own) for kind, own in strings.items()}
 
@@ -178,8 +179,8 @@ def secret_scan(
 ) -> DataFrame:
     """The secrets in each whole text.
 
-    Formats are learnt from what the patterns label, at most ``most_learnt`` credentials of each kind and as
-    many ordinary words. A run of 16 or more characters that no pattern covers is a secret too if its
+    Formats are learnt from what the patterns label, about ``most_learnt`` credentials of each kind at most, and
+    from as many ordinary words. A run of 16 or more characters that no pattern covers is a secret too if its
     format saves ``margin`` bits a character. A missing text counts as empty; repeated rows get equal results.
 
     Returns the id, ``n_assign``, ``n_access`` and ``n_hex`` (spans of the patterns), ``base_sha256`` (of these

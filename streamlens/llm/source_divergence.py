@@ -24,7 +24,7 @@ from streamlens.llm.storing import stored
 
 _BITS = 512  # terms of a block, on average
 _GROUPS = 64  # groups of a part, on average
-_HELD = 300_000  # counted terms in memory
+_HELD = 700_000  # counted terms in memory
 _SLICE = 1 << 20  # bytes of a text that are cut into terms at once
 
 #: Bytes to terms: letters in lower case, other characters beyond ASCII as they are, all else a space.

@@ -6,9 +6,9 @@ from the byte-level one, byte spans from the piece model. Tokens that hold only
 have no span of their own there; their decoded bytes give the exact place.
 
 Neither tokenizer ever joins across a single space between two other characters, so texts are cut there
-first and each distinct stretch is aligned once. Texts are worked off in blocks of bounded size. A block
-keeps its stretches and the pairs of tokens that they link; only these pairs, not those of each text, are
-counted over the whole corpus and looked up again.
+first. They are worked off in blocks of bounded size, in which each distinct stretch between such spaces
+is tokenized once, many of them at a time. How many texts link a pair of tokens is counted per block, then
+over the whole corpus, and each block gets back the counts of its own pairs only.
 """
 
 from __future__ import annotations
@@ -16,9 +16,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections import Counter
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -33,36 +31,9 @@ from streamlens.llm.storing import stored
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _BLOCK = 16_000_000  # characters of text in a block
-_CACHED = 32_000_000  # characters of what is kept of earlier stretches
 _AT_ONCE = 200_000  # characters given to the tokenizers at once
-
-
-class Aligned:
-    """The alignment of one stretch of text.
-
-    ``groups`` spells it out, ``links`` counts the occurrences of each pair of ids; both are None if
-    the tokens don't give back the text.
-    """
-
-    __slots__ = ("groups", "links", "n_a", "n_b", "n_groups", "n_links")
-
-    def __init__(self, groups: list[tuple[list[int], list[int]]] | None):
-        self.groups = self.links = None
-        if groups is None:
-            return
-        found: Counter = Counter()
-        for a, b in groups:
-            if len(a) == len(b) == 1:
-                found[a[0], b[0]] += 1
-                continue
-            times_b = Counter(b).items()
-            for x, m in Counter(a).items():
-                for y, n in times_b:
-                    found[x, y] += m * n
-        self.groups = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups).encode()
-        self.links = found
-        self.n_groups, self.n_links = len(groups), found.total()
-        self.n_a, self.n_b = (sum(len(g[side]) for g in groups) for side in (0, 1))
+_SLICE = 1_000_000  # characters of a text that are cut at once
+_ROWS = 2000  # rows handed to Spark at once
 
 
 class TokenAligner:
@@ -76,7 +47,8 @@ class TokenAligner:
         self._b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         letters = {letter: byte for byte, letter in enumerate(byte_letters())}
         vocabulary = json.loads(byte_level)["model"]["vocab"]
-        self._a_bytes = {i: bytes(map(letters.__getitem__, token)) for token, i in vocabulary.items()}
+        a_bytes = {i: bytes(map(letters.__getitem__, token)) for token, i in vocabulary.items()}
+        self._a_bytes = [a_bytes.get(i, b"") for i in range(max(a_bytes) + 1)]
         names = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
         if any("▁" in name.lstrip("▁") for name in names):
             raise ValueError("the piece model joins words across spaces")
@@ -84,115 +56,156 @@ class TokenAligner:
             bytes([int(name[3:-1], 16)]) if self._b.is_byte(i) else name.replace("▁", " ").encode()
             for i, name in enumerate(names)
         ]
-        self._known: dict[str, Aligned] = {}
-        self._held = 0
-
-    def align(self, stretches: list[str]) -> list[Aligned]:
-        """The alignments of stretches of text, each read with a space before it."""
-        new = [s for s in dict.fromkeys(stretches) if s not in self._known]
-        if self._held > _CACHED:
-            new, self._held = list(dict.fromkeys(stretches)), 0
-            self._known.clear()
-        while new:
-            size = taken = 0
-            while taken < len(new) and (not taken or size + len(new[taken]) <= _AT_ONCE):
-                size += len(new[taken])
-                taken += 1
-            part, new = new[:taken], new[taken:]
-            coded = self._a.encode_batch([f" {s}" for s in part], add_special_tokens=False)
-            protos = self._b.encode(part, return_type="proto", num_threads=1)
-            for s, a, b in zip(part, coded, protos, strict=True):
-                self._known[s] = Aligned(self._groups(f" {s}", a, b))
-            self._held += 40 * len(part) + 20 * size
-        return [self._known[s] for s in stretches]
-
-    def _groups(self, text: str, coded, proto) -> list[tuple[list[int], list[int]]] | None:
-        a, b = coded.ids, [p.id for p in proto.pieces]
-        a_bytes, b_bytes = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == text.encode("utf-8", "replace"):
-            return None
-        spans = coded.offsets
-        if not text.isascii():
-            at = np.cumsum([0, *(len(c.encode()) for c in text)]).tolist()
-            spans = [(at[start], at[end]) for start, end in spans]
-        a_ends = _ends(spans, a_bytes)
-        # The piece model doesn't count the space that it adds in front.
-        b_ends = _ends([(p.begin + 1 if k else 0, p.end + 1) for k, p in enumerate(proto.pieces)], b_bytes)
-        cuts = sorted(set(a_ends).intersection(b_ends))
-        places = {end: k + 1 for k, end in enumerate(a_ends)}, {end: k + 1 for k, end in enumerate(b_ends)}
-        bounds = [(0, 0), *((places[0][c], places[1][c]) for c in cuts)]
-        return [(a[i:k], b[j:m]) for (i, j), (k, m) in pairwise(bounds)]
-
-
-def _ends(spans: list[tuple[int, int]], tokens: list[bytes]) -> list[int]:
+        self._sizes = [np.array(list(map(len, tokens))) for tokens in (self._a_bytes, self._b_bytes)]
+        self._names = np.array([str(i) for i in range(max(len(self._a_bytes), len(names)))], object)
+
+    def align(self, stretches: list[str]) -> tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+        """The alignments of stretches of text, each read with a space before it.
+
+        Returns an array with the numbers of A tokens, B tokens, groups, links and linked pairs of each, the
+        groups spelt out, and for all stretches in turn the linked pairs and how many times they are. A pair
+        is one number, the A id in its upper half. The counts of a stretch are -1 if the tokens don't give it
+        back. Several stretches at once must not begin or end with white space.
+        """
+        text = " " + " ".join(stretches)
+        coded = self._a.encode(text, add_special_tokens=False)
+        pieces = self._b.encode(text[1:], return_type="proto").pieces
+        ids_a = coded.ids
+        found = [(p.id, p.begin, p.end) for p in pieces]
+        plain = text.encode("utf-8", "replace")
+        tokens = (map(self._a_bytes.__getitem__, ids_a), (self._b_bytes[x[0]] for x in found))
+        if not all(b"".join(side) == plain for side in tokens):
+            half = len(stretches) // 2
+            if not half:
+                return np.array([[-1, -1, -1, -1, 0]]), [b""], *np.zeros((2, 0), np.int64)
+            one, two = self.align(stretches[:half]), self.align(stretches[half:])
+            return tuple(x + y if isinstance(x, list) else np.concatenate([x, y]) for x, y in zip(one, two, strict=True))
+
+        a, spans_a = np.array(ids_a), np.array(coded.offsets)
+        at = np.cumsum(np.r_[0, _byte_sizes(text)])  # the byte of each character
+        b, *spans_b = np.array(found).T
+        spans_b = np.stack(spans_b, 1) + 1  # the piece model doesn't count the space that it adds in front
+        spans_b[0, 0] = 0
+        ends_a, ends_b = _ends(at[spans_a], self._sizes[0][a]), _ends(spans_b, self._sizes[1][b])
+        cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        of_a, of_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)  # the group of each token
+        n_a, n_b = np.bincount(of_a), np.bincount(of_b)
+        last = np.searchsorted(cuts, at[np.cumsum([len(s) + 1 for s in stretches])])  # group of each stretch
+        group, pairs, times = _links(of_a, a, of_b, b)
+        n_pairs = np.bincount(group, minlength=len(cuts))
+        counts = np.stack([n_a, n_b, np.ones_like(cuts), n_a * n_b, n_pairs], 1)
+        counts = np.diff(np.cumsum(counts, axis=0)[last], axis=0, prepend=0)
+        return counts, self._spelt(a, b, n_a, n_b, last), pairs, times
+
+    def _spelt(self, a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, last: np.ndarray) -> list[bytes]:
+        """The groups of each stretch as text: ids with commas, A and B parted by a bar, groups by semicolons."""
+        both = np.stack([n_a, n_b], 1).ravel()
+        ends = np.cumsum(both)
+        side = np.repeat(np.arange(len(both)) % 2, both)
+        names, marks = np.empty(len(side), object), np.full(len(side), ",", object)
+        names[side == 0], names[side == 1] = self._names[a], self._names[b]
+        marks[ends[::2] - 1], marks[ends[1::2] - 1] = "|", ";"
+        marks[ends[1::2][last] - 1] = " "
+        return "".join(np.stack([names, marks], 1).ravel().tolist()).encode().split(b" ")[:-1]
+
+
+def _byte_sizes(text: str) -> np.ndarray:
+    """How many bytes each character has in UTF-8."""
+    points = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
+    return 1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF).astype(np.int64)
+
+
+def _ends(spans: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The byte where each token ends: that of its span, unless the token is a part of a character."""
-    ends, last = [], 0
-    for (start, end), token in zip(spans, tokens, strict=True):
-        last = end if start == last and end - start == len(token) else last + len(token)
-        ends.append(last)
-    return ends
+    return np.where(spans[:, 1] - spans[:, 0] == sizes, spans[:, 1], np.cumsum(sizes))
+
+
+def _links(of_a: np.ndarray, a: np.ndarray, of_b: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair of ids that a group links: the group, the pair and how many times, by group."""
+    (a, times_a), (b, times_b) = (np.unique(g << 32 | x, return_counts=True) for g, x in ((of_a, a), (of_b, b)))
+    n_b = np.bincount(b >> 32)
+    first_b = np.cumsum(n_b) - n_b
+    each = n_b[a >> 32]
+    left = np.repeat(np.arange(len(a)), each)
+    right = np.arange(len(left)) - np.repeat(np.cumsum(each) - each, each) + first_b[a[left] >> 32]
+    low = (1 << 32) - 1
+    return a[left] >> 32, (a[left] & low) << 32 | b[right] & low, times_a[left] * times_b[right]
 
 
 class _Block:
-    """What is known of a block of texts: one row per text and one per linked pair."""
+    """A block of texts as the numbers of their stretches."""
 
     def __init__(self, number: int):
         self.number, self.size = number, 0
         self._stretches: dict[str, int] = {}
-        self._pairs: dict[tuple[int, int], int] = {}
-        self._linked: list[np.ndarray] = []  # the pairs of each stretch
-        self._times: list[np.ndarray] = []
         self._texts: list[tuple] = []
-        self._holders: Counter = Counter()  # texts that hold each pair
-
-    def add(self, row_id, text: str | None, aligner: TokenAligner) -> None:
-        parts = _CUT.split(text) if text else []
-        self.size += len(text or "") + 50
-        found = aligner.align(parts)
-        if not found or any(x.groups is None for x in found):
-            self._texts.append((row_id, 0, 0, 0, 0, "", [], []))
-            return
-        own: Counter = Counter()
-        for part, x in zip(parts, found, strict=True):
-            k = self._stretches.get(part)
-            if k is None:
-                k = self._stretches[part] = len(self._linked)
-                ids = [self._pairs.setdefault(pair, len(self._pairs)) for pair in x.links]
-                self._linked.append(np.array(ids, np.int32))
-                self._times.append(np.fromiter(x.links.values(), np.int64, len(ids)))
-            own[k] += 1
-        self._holders.update(set().union(*(self._linked[k].tolist() for k in own)))
-        digest = hashlib.sha256(b";".join([x.groups for x in found])).hexdigest()
-        sums = (sum(getattr(x, name) for x in found) for name in ("n_a", "n_b", "n_groups", "n_links"))
-        self._texts.append((row_id, *sums, digest, list(own), list(own.values())))
-
-    def tables(self) -> Iterator[pd.DataFrame]:
-        names = ["id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "stretches", "times"]
-        yield pd.DataFrame(self._texts, columns=names).assign(block=self.number, a=None, b=None, holders=None)
-        if not self._pairs:
-            return
-        # The same links, by pair: which stretches hold it, and how many times.
-        sizes = [len(x) for x in self._linked]
-        pair, times = np.concatenate(self._linked), np.concatenate(self._times)
-        order = np.argsort(pair, kind="stable")
-        cuts = np.cumsum(np.bincount(pair, minlength=len(self._pairs)))[:-1]
-        a, b = np.array(list(self._pairs)).T
-        empty = dict.fromkeys(names[:6])
-        yield pd.DataFrame(
-            {
-                "stretches": np.split(np.repeat(np.arange(len(sizes)), sizes)[order], cuts),
-                "times": np.split(times[order], cuts), "a": a, "b": b,
-                "holders": [self._holders[k] for k in range(len(a))],
-            }
-        ).assign(block=self.number, **empty)
-
-
-def _best_links(texts: pd.DataFrame, stretches: pd.DataFrame) -> pd.DataFrame:
-    """``n_best`` and ``count_sum`` of the texts of a block from those of its stretches."""
-    best, sums = (np.zeros(int(stretches["stretch"].max()) + 1 if len(stretches) else 0, np.int64) for _ in range(2))
-    best[stretches["stretch"]], sums[stretches["stretch"]] = stretches["best"], stretches["sum"]
-    held, times = texts.pop("stretches"), texts.pop("times")
-    for name, values in (("n_best", best), ("count_sum", sums)):
+
+    def add(self, row_id, text: str | None) -> None:
+        text, at, found = text or "", 0, []
+        self.size += len(text) + 50
+        while at < len(text):
+            cut = _CUT.search(text, at + _SLICE)
+            end = cut.start() if cut else len(text)
+            parts = _CUT.split(text[at:end])
+            found.append(np.array([self._stretches.setdefault(p, len(self._stretches)) for p in parts], np.int32))
+            at = end + 1
+        self._texts.append((row_id, np.concatenate(found) if found else np.zeros(0, np.int32)))
+
+    def _batches(self) -> Iterator[list[int]]:
+        """The numbers of stretches to be aligned together; those that end in white space stay alone."""
+        part, size = [], 0
+        for k, stretch in enumerate(self._stretches):
+            if stretch[0].isspace() or stretch[-1].isspace():
+                yield [k]
+                continue
+            if part and size + len(stretch) > _AT_ONCE:
+                yield part
+                part, size = [], 0
+            part.append(k)
+            size += len(stretch) + 1
+        yield part
+
+    def tables(self, aligner: TokenAligner) -> Iterator[pd.DataFrame]:
+        """One row per text, with the pairs that it links, then one row per pair."""
+        none, stretches = np.zeros(0, np.int64), list(self._stretches)
+        counts, spelt = np.zeros((len(stretches), 5), np.int64), [b""] * len(stretches)
+        starts, at, pairs, times = np.zeros(len(stretches), np.int64), 0, [none], [none]
+        for batch in filter(None, self._batches()):
+            counts[batch], names, own_pairs, own_times = aligner.align([stretches[k] for k in batch])
+            for k, name in zip(batch, names, strict=True):
+                spelt[k] = name
+            starts[batch] = at + np.cumsum(counts[batch, 4]) - counts[batch, 4]
+            pairs.append(own_pairs)
+            times.append(own_times)
+            at += len(own_pairs)
+        pairs, linked = np.unique(np.concatenate(pairs), return_inverse=True)
+        times, sizes = np.concatenate(times), counts[:, 4]
+        holders, rows = np.zeros(len(pairs), np.int64), []
+        names = ["id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"]
+        for row_id, own in self._texts:
+            if not len(own) or (counts[own, 0] < 0).any():
+                rows.append((row_id, 0, 0, 0, 0, "", none, none))
+            else:
+                digest = hashlib.sha256(b";".join([spelt[k] for k in own.tolist()])).hexdigest()
+                used, often = np.unique(own, return_counts=True)
+                each = sizes[used]
+                places = np.arange(each.sum()) + np.repeat(starts[used] - np.cumsum(each) + each, each)
+                held, group = np.unique(linked[places], return_inverse=True)
+                sums = np.bincount(group, times[places] * np.repeat(often, each)).astype(np.int64)
+                holders[held] += 1
+                rows.append((row_id, *counts[own, :4].sum(axis=0).tolist(), digest, held, sums))
+            if len(rows) == _ROWS:
+                yield pd.DataFrame(rows, columns=names).assign(block=self.number, pair=None, holders=None)
+                rows = []
+        yield pd.DataFrame(rows, columns=names).assign(block=self.number, pair=None, holders=None)
+        yield pd.DataFrame({"pair": pairs, "holders": holders}).assign(block=self.number, **dict.fromkeys(names))
+
+
+def _with_counts(texts: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
+    """``n_best`` and ``count_sum`` of the texts of a block from the counts of its pairs."""
+    pairs = pairs.sort_values("pair")  # in the order in which the texts number them
+    held, times = texts.pop("pairs"), texts.pop("times")
+    for name, values in (("n_best", pairs["is_best"].to_numpy(np.int64)), ("count_sum", pairs["count"].to_numpy())):
         texts[name] = [int(values[k] @ n) if len(k) else 0 for k, n in zip(held, times, strict=True)]
     return texts.drop(columns="block")
 
@@ -225,34 +238,25 @@ def align_tokens(
         block = _Block(number)
         for batch in batches:
             for row_id, text in zip(batch["id"].astype(object), batch["text"], strict=True):
-                block.add(None if pd.isna(row_id) else row_id, text, aligner)
+                block.add(None if pd.isna(row_id) else row_id, text)
                 if block.size >= _BLOCK:
-                    yield from block.tables()
+                    yield from block.tables(aligner)
                     number += 1
                     block = _Block(number)
-        yield from block.tables()
+        yield from block.tables(aligner)
 
-    texts = f"block long, id {id_type}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
-    lists = "stretches array<int>, times array<long>"
-    made = stored(picked.mapInPandas(coded, f"{texts}, {lists}, a int, b int, holders long"), "alignments")
+    texts = f"id {id_type}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
+    lists = "pairs array<int>, times array<long>, pair long, holders long"
+    made = stored(picked.mapInPandas(coded, f"block long, {texts}, {lists}"), "alignments")
 
-    pairs = made.filter("a IS NOT NULL")
-    counts = pairs.groupBy("a", "b").agg(F.sum("holders").alias("count"))
+    held = made.filter("pair IS NOT NULL").select(F.col("block").alias("in_block"), "pair", "holders")
+    counts = held.groupBy("pair").agg(F.sum("holders").alias("count")).withColumn("a", F.shiftright("pair", 32))
     highest = counts.groupBy("a").agg(F.max("count").alias("highest"))
-    counts = counts.join(highest, "a").select("a", "b", "count", (F.col("count") == F.col("highest")).alias("is_best"))
-    held = pairs.select("block", "a", "b", F.explode(F.arrays_zip("stretches", "times")).alias("in"))
-    valued = (
-        held.join(counts, ["a", "b"])
-        .groupBy(F.col("block").alias("in_block"), F.col("in.stretches").alias("stretch"))
-        .agg(
-            F.sum(F.when(F.col("is_best"), F.col("in.times")).otherwise(0)).alias("best"),
-            F.sum(F.col("in.times") * F.col("count")).alias("sum"),
-        )
-    )
-    sums = "n_best long, count_sum long"
-    whole = made.filter("a IS NULL").drop("a", "b", "holders")
-    joined = whole.groupBy("block").cogroup(valued.groupBy("in_block")).applyInPandas(
-        _best_links, f"{texts.split(', ', 1)[1]}, {sums}"
+    counts = counts.join(highest, "a").select("pair", "count", (F.col("count") == F.col("highest")).alias("is_best"))
+    known = held.join(counts, "pair").select("in_block", "pair", "count", "is_best")
+    whole = made.filter("pair IS NULL").drop("pair", "holders")
+    joined = whole.groupBy("block").cogroup(known.groupBy("in_block")).applyInPandas(
+        _with_counts, f"{texts}, n_best long, count_sum long"
     )
     return joined.select(
         F.col("id").alias(id_col), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"

@@ -371,3 +371,18 @@ def test_licence_notices_may_wrap_anywhere(spark):
     rows = [(1, "This work is dedicated to the public\ndomain."), (2, "# All rights\n# reserved."), (3, "The domain is reserved.")]
     found = license_scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.licenses, r.n_unknown) for r in found} == {1: (["CC0-1.0"], 0), 2: (["All-rights-reserved"], 0), 3: ([], 0)}
+
+
+def test_licences_of_endless_lists(spark):
+    # Made up: lists far longer than a matcher that calls itself for each item could follow.
+    rows = [(1, "SPDX-License-Identifier: MIT" + " OR MIT" * 30_000), (2, "Copyright" + " 2020" * 30_000 + " all rights reserved"),
+            (3, "Released under the GNU General Public License, either version" + " 9" * 30_000 + " of the License")]
+    found = {r.doc_id: r.licenses for r in license_scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: ["MIT" + " OR MIT" * 30_000], 2: ["All-rights-reserved"], 3: ["GPL"]}
+
+
+def test_reserved_rights_are_no_licence_beside_others(spark):
+    known = "Copyright (c) 2020 The Authors. All rights reserved.\n\nReleased under the MIT License."
+    unknown = "Copyright (c) 2020 The Authors. All rights reserved.\n\nThis file is licensed on terms to be agreed."
+    rows = spark.createDataFrame([(1, known), (2, unknown)], "doc_id long, text string")
+    assert {r.doc_id: r.licenses for r in license_scan(rows).collect()} == {1: ["MIT"], 2: []}
