@@ -10,9 +10,9 @@ import argparse
 import inspect
 import sys
 
-from streamlens.plans import bands, cars, colors, lines, purchase_lines, purchases, topics
+from streamlens.plans import bands, cars, colors, lines, purchase_lines, purchases, sales, topics
 
-_MODULES = [purchases, purchase_lines, lines, colors, cars, bands, topics]
+_MODULES = [purchases, sales, purchase_lines, lines, colors, cars, bands, topics]
 
 
 def jobs() -> dict:

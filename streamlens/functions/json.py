@@ -17,66 +17,63 @@ def _col(col: Column | str) -> Column:
 _ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)\z"
 
 
-def _only_object(text: Column, schema: T.StructType) -> Column:
-    """The one JSON object that ``text`` consists of, or NULL.
+#: A member put behind a text: it is read as one only if the text is one whole JSON value.
+_END = "~end"
 
-    The JSON reader stops after the first object of a text and takes single
-    quotes; read as the only member of an array, the text has to be one object.
+
+def _only_object(text: Column, names: Sequence[str] = ()) -> Column:
+    """The members ``names`` of the one JSON object that ``text`` consists of, as variants, or NULL.
+
+    The JSON reader stops where the first value of a text is complete and takes single quotes. As the first of
+    two members of an array, with a known one behind it, the text has to be one object.
     """
-    members = F.from_json(
-        F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"}
+    members = T.StructType([T.StructField(name, T.VariantType()) for name in [*names, _END]])
+    found = F.from_json(
+        F.concat(F.lit("["), text, F.lit(f',{{"{_END}":7}}]')), T.ArrayType(members), {"allowSingleQuotes": "false"}
     )
-    return F.when(F.size(members) == 1, F.get(members, F.lit(0)))
+    whole = (F.size(found) == 2) & F.get(found, F.lit(1))[_END].isNotNull()
+    return F.when(whole, F.get(found, F.lit(0)))
 
 
 def is_json_object(col: Column | str) -> Column:
     """True when the text is exactly one JSON object, false for anything else and NULL."""
-    return _only_object(_col(col), T.StructType([T.StructField("_", T.StringType())])).isNotNull()
+    return _only_object(_col(col)).isNotNull()
 
 
-def _is_json_string(doc: Column, name: str) -> Column:
-    member = F.variant_get(doc, "$['" + name.replace("'", "\\'") + "']", "variant")
-    return F.schema_of_variant(member) == "STRING"
+def _typed(member: Column, wanted: T.DataType, epoch_times: bool) -> Column:
+    """A member of a JSON object as a value of the wanted type, NULL if it is of another."""
+    kind = F.schema_of_variant(member)
+    if isinstance(wanted, T.StringType):
+        return F.when(kind == "STRING", F.try_variant_get(member, "$", "string"))
+    if isinstance(wanted, T.TimestampType):
+        text, seconds = (F.try_variant_get(member, "$", t) for t in ("string", "decimal(18,6)"))
+        time = F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp"))
+        number = F.when(F.abs(seconds) < 10**11, F.timestamp_seconds(seconds))
+        time = F.when(kind == "STRING", time)
+        return time.when(_is_number(kind), number) if epoch_times else time
+    value = F.try_variant_get(member, "$", wanted.simpleString())
+    if isinstance(wanted, T.IntegralType):
+        return F.when(kind == "BIGINT", value)
+    if isinstance(wanted, T.NumericType):
+        return F.when(_is_number(kind), value)
+    return value
 
 
-def _json_time(value: Column, is_text: Column) -> Column:
-    """ISO-8601 text with a zone, or a JSON number of epoch seconds, as a timestamp."""
-    seconds = value.try_cast("decimal(18,6)")
-    number = F.when(F.abs(seconds) < 10**11, F.timestamp_seconds(seconds))
-    return F.when(is_text, F.when(value.rlike(_ISO_TIME), value.try_cast("timestamp"))).otherwise(number)
+def _is_number(kind: Column) -> Column:
+    return kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
 
 
-def json_record(col: Column | str, schema: T.StructType) -> Column:
+def json_record(col: Column | str, schema: T.StructType, epoch_times: bool = True) -> Column:
     """Parse JSON text into a struct of ``schema``.
 
-    Field names match case-sensitively and other members are ignored. A member
-    that is missing, null or of the wrong type is NULL on its own (the other
-    fields keep their values); text that isn't exactly one JSON object gives all
-    fields NULL. Timestamps accept ISO-8601 text with a zone (converted to UTC) and
-    JSON numbers of epoch seconds. String fields take only JSON strings: the JSON
-    reader would render a number or an array as text, so these members are
-    checked against the document's own types (an object with repeated keys, which
-    that check cannot read, keeps the reader's value: the last one).
+    Field names match case-sensitively and other members are ignored; of repeated ones the last counts. A
+    member that is missing, null or of the wrong type is NULL on its own (the other fields keep their
+    values); text that isn't exactly one JSON object gives all fields NULL. Timestamps accept ISO-8601 text
+    with a zone (converted to UTC) and, with ``epoch_times``, JSON numbers of epoch seconds.
     """
-    c = _col(col)
-    as_text = [f.name for f in schema.fields if isinstance(f.dataType, (T.StringType, T.TimestampType))]
-    read = T.StructType(
-        [T.StructField(f.name, T.StringType() if f.name in as_text else f.dataType) for f in schema.fields]
-    )
-    parsed = _only_object(c, read)
-    doc = F.try_parse_json(c)
-    fields = []
-    for f in schema.fields:
-        value = parsed.getField(f.name)
-        if f.name in as_text:
-            is_text = _is_json_string(doc, f.name)
-            if isinstance(f.dataType, T.TimestampType):
-                value = _json_time(value, F.coalesce(is_text, ~value.try_cast("double").isNotNull()))
-            else:
-                value = F.when(doc.isNull() | is_text, value)
-        fields.append(value.alias(f.name))
+    found = _only_object(_col(col), [f.name for f in schema.fields])
     # A plain struct lets the optimizer drop the fields (and checks) a query never reads.
-    return F.struct(*fields)
+    return F.struct(*(_typed(found[f.name], f.dataType, epoch_times).alias(f.name) for f in schema.fields))
 
 
 def record_to_json(fields: Sequence[str | Column]) -> Column:

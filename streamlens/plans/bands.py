@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from streamlens.functions.json import record_to_json
 from streamlens.operators.joins import equi_join
-from streamlens.operators.records import parse_json_lines
+from streamlens.operators.records import conform, encode_records, parse_json_lines
+from streamlens.schemas import BAND_SCHEMA
+from streamlens.session import new_work_dir
 from streamlens.sinks.tables import append_to_table
+from streamlens.sinks.topics import publish, read_topic_log
 from streamlens.sources.files import read_json, reusable_schema
 from streamlens.sources.tables import read_table
+from streamlens.streaming.run import replay_job
 
 MEMBER_COLUMNS = ["player_id", "player_name", "guitars", "band", "band_name", "hometown", "year"]
 
@@ -97,6 +102,74 @@ def infer_schema(spark: SparkSession, static_json: str) -> T.StructType:
     return reusable_schema(read_json(spark, static_json))
 
 
+# ---- player profiles ----
+
+PROFILE_SCHEMA = (
+    "id bigint, name string, bands array<struct<name: string, hometown: string, year: bigint>>, "
+    "guitars array<struct<make: string, model: string, guitar_type: string>>"
+)
+
+
+def player_profiles(player_rows: DataFrame, band_rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each player with the rows of their band and the guitars they play, written out.
+
+    ``bands`` is in order of year, hometown and name (NULLs first) and empty for an unknown or missing band.
+    ``guitars`` keeps the order and repeats of the player's list without unknown guitars; a NULL list stays NULL.
+    """
+    of_band = band_rows.groupBy(F.col("id").alias("band")).agg(
+        F.sort_array(F.collect_list(F.struct("year", "hometown", "name"))).alias("bands")
+    )
+    of_band = of_band.withColumn("bands", F.transform("bands", lambda b: F.struct(b["name"], b["hometown"], b["year"])))
+    listed = player_rows.select("id", F.posexplode("guitars").alias("place", "guitar"))
+    known = listed.join(catalog.withColumnRenamed("id", "guitar"), "guitar")
+    played = known.groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("place", "make", "model", "guitar_type"))).alias("played")
+    )
+    played = played.withColumn("played", F.transform("played", lambda g: F.struct(g["make"], g["model"], g["guitar_type"])))
+    whole = player_rows.join(of_band, "band", "left").join(played, "id", "left")
+    return whole.select(
+        "id", "name", F.coalesce("bands", F.array()).alias("bands"),
+        F.when(F.col("guitars").isNotNull(), F.coalesce("played", F.array())).alias("guitars"),
+    )
+
+
+def player_profiles_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one JSON message per player with their band and guitars; returns the profiles read back from the topic."""
+    profiles = player_profiles(players(spark, data_dir), bands(spark, data_dir), guitars(spark, data_dir))
+    topic = new_work_dir(spark, "player-profiles")
+    publish(encode_records(profiles, F.col("id"), record_to_json(profiles.columns)), "player-profiles", path=topic)
+    return read_topic_log(spark, topic).select(F.from_json("value", PROFILE_SCHEMA).alias("p")).select("p.*")
+
+
+# ---- bands arriving as JSON lines ----
+
+
+def line_members(lines: DataFrame, schema: T.StructType, player_rows: DataFrame) -> DataFrame:
+    """Each JSON line of a band paired with every player who names its id; ``lines`` may be a stream."""
+    parsed = parse_json_lines(lines, schema, keep=["seq"])
+    known = conform(parsed, BAND_SCHEMA, keep=["seq"])  # a field that the static bands lack is NULL
+    p = player_rows.select(F.col("id").alias("player_id"), F.col("name").alias("player_name"), "guitars", "band")
+    return equi_join(known, p, "id", "band").drop("band")
+
+
+def start_line_members(
+    lines: DataFrame, schema: T.StructType, player_table: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append the players of each arriving band line; the player table is static."""
+    return append_to_table(line_members(lines, schema, player_table), target, checkpoint, trigger)
+
+
+def band_lines_with_players(spark: SparkSession, data_dir: str, static_json: str) -> DataFrame:
+    """Stream the band lines, read with the schema of the static JSON bands, into a table with their players."""
+    lines = read_table(spark, data_dir, "band_lines").select("seq", "arrival_batch", "value")
+    schema, static = infer_schema(spark, static_json), players(spark, data_dir)
+    job = replay_job(
+        spark, lines, "arrival_batch",
+        lambda s, d: start_line_members(s, schema, static, f"{d}/table", f"{d}/checkpoint"), "band-lines",
+    )
+    return spark.read.parquet(f"{job}/table")
+
+
 # ---- streaming jobs ----
 
 

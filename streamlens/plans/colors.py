@@ -8,8 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamlens.functions.timed import epoch_millis_time, field_after_first_comma
 from streamlens.operators.aggregates import running_count_by
+from streamlens.operators.durations import duration_micros
 from streamlens.operators.lateness import finalized_window_totals, late_rows
 from streamlens.operators.quarantine import timed_line_reason
+from streamlens.operators.runs import numbered_runs
 from streamlens.operators.windows import window_totals
 from streamlens.session import use_utc
 from streamlens.sinks.tables import append_to_table, snapshot_to_table
@@ -88,6 +90,31 @@ def color_late_rows_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.select("seq", "Created", "color", "arrival_batch", "watermark")
 
 
+def activity_bursts(rows: DataFrame, pause: str = "2 seconds") -> DataFrame:
+    """Each colour's lines in bursts that end when no line follows within ``pause``.
+
+    A burst ends ``pause`` after its last line; a pause of exactly that length doesn't end it. Lines without a
+    readable time are left out, late and repeated ones count.
+    """
+    longest = duration_micros(pause)
+    # Lines of one colour and time first become one row, so a busy colour is small before it is sorted.
+    times = rows.where(F.col("Created").isNotNull()).groupBy("color", F.unix_micros("Created").alias("at")).agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    runs = numbered_runs(
+        times, ["color"], "at", "at", lambda before, own: own - before <= longest, F.floor(F.col("at") / 3_600_000_000)
+    )
+    return runs.groupBy("color", "run").agg(
+        F.timestamp_micros(F.min("at")).alias("start"), F.timestamp_micros(F.max("at") + longest).alias("end"),
+        F.sum("lines").alias("count"),
+    ).select("start", "end", "color", "count")
+
+
+def color_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each colour was active: bursts of lines that end after two quiet seconds."""
+    return activity_bursts(color_lines(spark, data_dir))
+
+
 # ---- streaming jobs ----
 
 

@@ -13,6 +13,7 @@ from streamlens.operators.quarantine import message_reason
 from streamlens.operators.records import decode_values, key_value_pairs, upper_lines
 from streamlens.operators.upsert import latest_by_key
 from streamlens.operators.windows import leaderboard
+from streamlens.plans.cars import cars
 from streamlens.schemas import CAR_COLUMNS, CAR_SCHEMA, TOPIC_RECORD_SCHEMA
 from streamlens.session import use_utc
 from streamlens.sinks.keyed import upsert_by_key
@@ -109,7 +110,7 @@ def topic_car_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_purchases(records: DataFrame) -> DataFrame:
     """Purchase messages as ``time``, ``item``, ``quantity`` (bad fields NULL)."""
-    msg = json_record(message_text(), PURCHASE_MESSAGE_SCHEMA)
+    msg = json_record(message_text(), PURCHASE_MESSAGE_SCHEMA, epoch_times=False)
     return only_topic(records, PURCHASE_TOPIC).select(msg.alias("m")).select("m.*")
 
 
@@ -124,6 +125,30 @@ def relay_lines(records: DataFrame) -> DataFrame:
     return upper_lines(only_topic(records, LINE_TOPIC).select(utf8_text("value").alias("value")))
 
 
+def compare_latest(left: DataFrame, right: DataFrame, key: str, value: str, sides: tuple[str, str]) -> DataFrame:
+    """Where two tables of one row per ``key`` agree on ``value``, differ (NULL equals NULL) or lack the key.
+
+    ``sides`` names them: each gives a column ``<side>_<value>``, and ``<side>s_only`` or ``<side>_only`` as status.
+    """
+    a, b = (
+        t.select(F.col(key), F.col(value).alias(f"{side}_{value.lower()}"), F.lit(True).alias(side))
+        for t, side in zip((left, right), sides, strict=True)
+    )
+    both = a.join(b, key, "full")
+    values = [f"{side}_{value.lower()}" for side in sides]
+    status = (
+        F.when(F.col(sides[1]).isNull(), f"{sides[0]}s_only").when(F.col(sides[0]).isNull(), f"{sides[1]}_only")
+        .when(F.col(values[0]).eqNullSafe(F.col(values[1])), "equal").otherwise("different")
+    )
+    return both.select(key, *values, status.alias("status"))
+
+
+def car_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the car topic and the car records agree on each car's latest horsepower, and what either lacks."""
+    recorded = latest_by_key(cars(spark, data_dir), ["Name"], ["rec_id"], ["Horsepower"])
+    return compare_latest(recorded, topic_car_upsert(spark, data_dir), "Name", "Horsepower", ("record", "topic"))
+
+
 # ---- streaming jobs ----
 
 

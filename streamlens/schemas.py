@@ -17,6 +17,16 @@ CAR_FIELDS = [
 CAR_SCHEMA = T.StructType(CAR_FIELDS)
 CAR_COLUMNS = [f.name for f in CAR_FIELDS]
 
+# A band record.
+BAND_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("hometown", T.StringType()),
+        T.StructField("year", T.LongType()),
+    ]
+)
+
 # A purchase record as sent in JSON.
 PURCHASE_SCHEMA = T.StructType(
     [

@@ -7,6 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+def _messages(df: DataFrame, topic: str) -> DataFrame:
+    return df.select(
+        F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
+    )
+
+
 def write_topic(
     df: DataFrame,
     topic: str,
@@ -22,12 +30,7 @@ def write_topic(
     Parquet topic log at ``path`` holding ``key``, ``value`` (bytes) and ``topic``,
     which :func:`read_topic_log` reads back.
     """
-    msgs = df.select(
-        F.col("key").cast("binary").alias("key"),
-        F.col("value").cast("binary").alias("value"),
-        F.lit(topic).alias("topic"),
-    )
-    w = msgs.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    w = _messages(df, topic).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if trigger:
         w = w.trigger(**trigger)
     if servers:
@@ -42,6 +45,17 @@ def write_topic(
     return w.format("parquet").start(path)
 
 
+def publish(df: DataFrame, topic: str, servers: str | None = None, path: str | None = None) -> None:
+    """Send the ``key`` and ``value`` rows of a table to ``topic`` once, to the same targets as :func:`write_topic`."""
+    out = _messages(df, topic).write.mode("append")
+    if servers:
+        out.format("kafka").option("kafka.bootstrap.servers", servers).save()
+    elif path:
+        out.parquet(path)
+    else:
+        raise ValueError("publish needs servers or a path")
+
+
 def read_topic_log(spark: SparkSession, path: str) -> DataFrame:
     """Messages of a Parquet topic log as text ``key`` and ``value``."""
     return spark.read.parquet(path).select(

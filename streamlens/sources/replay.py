@@ -43,6 +43,9 @@ class Replay:
         )
         self._fs.mkdirs(self._path(self.feed))
         self.slices = self._list_slices()
+        if not self.slices:  # an empty table is one micro-batch without rows, so that jobs still give a result
+            df.limit(0).write.parquet(f"{self.staging}/{_SLICE}=0")
+            self.slices = [0]
 
     def _list_slices(self) -> list[int]:
         values = []

@@ -43,12 +43,12 @@ def start_late_rows(
             # As epoch microseconds: a timestamp round trip through Python would
             # depend on the driver's local time zone.
             latest = before.agg(F.max("max_time")).first()[0]
-        if latest is not None:
-            wm = F.timestamp_micros(F.lit(latest)) - interval
-            micros = F.unix_micros(F.col(time))
-            end = F.timestamp_micros(micros - F.pmod(micros, F.lit(size_us)) + F.lit(size_us))
-            late = batch.where(F.col(time).isNotNull() & (end <= wm)).withColumn("watermark", wm)
-            late.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        # No row is late before a first time is seen; the slice is written all the same, so the table exists.
+        wm = F.timestamp_micros(F.lit(latest).cast("long")) - interval
+        micros = F.unix_micros(F.col(time))
+        end = F.timestamp_micros(micros - F.pmod(micros, F.lit(size_us)) + F.lit(size_us))
+        late = batch.where(F.col(time).isNotNull() & (end <= wm)).withColumn("watermark", wm)
+        late.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
         so_far = F.greatest(F.unix_micros(F.max(time)), F.lit(latest).cast("long"))
         batch.agg(so_far.alias("max_time")).write.mode("overwrite").parquet(f"{marks}/batch_id={batch_id}")
 
