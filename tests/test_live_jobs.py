@@ -38,6 +38,28 @@ def folder(spark, tmp_path_factory):
     return out
 
 
+@pytest.fixture(scope="module", params=["empty", "one batch"])
+def small_folder(spark, folder, tmp_path_factory, request):
+    """The same tables without rows, and with all rows in one batch."""
+    out = str(tmp_path_factory.mktemp("small"))
+    for name in ["purchases", "purchase_lines", "text_lines", "color_lines", "cars", "bands", "guitar_players", "topic_records"]:
+        table = spark.read.parquet(f"{folder}/{name}.parquet")
+        if request.param == "empty":
+            table = table.limit(0)
+        elif name == "topic_records":
+            table = table.where(F.dayofmonth("timestamp") == 9)
+        elif "arrival_batch" in table.columns:
+            table = table.withColumn("arrival_batch", F.lit(3))
+        table.write.parquet(f"{out}/{name}.parquet")
+    return out
+
+
+@pytest.mark.parametrize("module,name", JOBS, ids=[name for _, name in JOBS])
+def test_stream_of_no_rows_or_one_batch(spark, small_folder, module, name):
+    expected = getattr(module, name)(spark, small_folder)
+    assert_same_rows(rows_of(getattr(live, name)(spark, small_folder)), rows_of(expected))
+
+
 @pytest.mark.parametrize("module,name", JOBS, ids=[name for _, name in JOBS])
 def test_stream_keeps_the_result_of_one_pass(spark, folder, module, name):
     expected = getattr(module, name)(spark, folder)
