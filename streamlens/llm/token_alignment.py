@@ -30,7 +30,7 @@ from streamlens.llm.bpe import byte_letters
 from streamlens.llm.storing import stored
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
-_BLOCK = 16_000_000  # characters of text in a block
+_BLOCK = 40_000_000  # characters of text in a block
 _AT_ONCE = 200_000  # characters given to the tokenizers at once
 _SLICE = 1_000_000  # characters of a text that are cut at once
 _ROWS = 2000  # rows handed to Spark at once
