@@ -174,24 +174,26 @@ def band_lines_with_players(spark: SparkSession, data_dir: str, static_json: str
 
 
 def start_stream_static_join(
-    band_stream: DataFrame, player_table: DataFrame, target: str, checkpoint: str, salt: int = 1
+    band_stream: DataFrame, player_table: DataFrame, target: str, checkpoint: str, salt: int = 1,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append the players of each arriving band row; the player table is static.
 
     Stateless: Spark broadcasts the static side when its size allows.
     """
-    return append_to_table(band_members(player_table, band_stream, salt), target, checkpoint)
+    return append_to_table(band_members(player_table, band_stream, salt), target, checkpoint, trigger)
 
 
 def start_stream_stream_join(
-    player_stream: DataFrame, band_stream: DataFrame, target: str, checkpoint: str, salt: int = 1
+    player_stream: DataFrame, band_stream: DataFrame, target: str, checkpoint: str, salt: int = 1,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append player-band pairs as soon as both rows have arrived, in any order.
 
     Both sides stay in the checkpointed state forever (no watermark), so state
     grows with the input; use the RocksDB state store for large inputs.
     """
-    return append_to_table(band_members(player_stream, band_stream, salt), target, checkpoint)
+    return append_to_table(band_members(player_stream, band_stream, salt), target, checkpoint, trigger)
 
 
 # ---- SQL of the expected result (DuckDB, tables as views), for checking the results ----

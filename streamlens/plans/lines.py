@@ -146,10 +146,11 @@ def start_line_ingest(
 
 
 def start_upper_relay(
-    stream: DataFrame, topic: str, checkpoint: str, servers: str | None = None, path: str | None = None
+    stream: DataFrame, topic: str, checkpoint: str, servers: str | None = None, path: str | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Publish every line upper-cased, with no key, to ``topic``."""
-    return write_topic(upper_lines(stream), topic, checkpoint, servers=servers, path=path)
+    return write_topic(upper_lines(stream), topic, checkpoint, servers, path, trigger)
 
 
 def line_stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:

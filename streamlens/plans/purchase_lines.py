@@ -12,7 +12,7 @@ from streamlens.operators.quarantine import json_line_reason
 from streamlens.operators.windows import window_totals
 from streamlens.schemas import PURCHASE_SCHEMA
 from streamlens.session import use_utc
-from streamlens.sinks.tables import append_to_table, snapshot_to_table
+from streamlens.sinks.tables import append_to_table, for_each_batch, snapshot_to_table
 from streamlens.sources.tables import read_table
 
 PURCHASE_FIELDS = [f.name for f in PURCHASE_SCHEMA.fields]
@@ -93,7 +93,7 @@ def purchase_tumbling_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_quarantine(
-    stream: DataFrame, good_target: str, bad_target: str, checkpoint: str
+    stream: DataFrame, good_target: str, bad_target: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Pass fully parsed rows to one table and rejected lines to a quarantine table."""
 
@@ -102,7 +102,7 @@ def start_quarantine(
         good.write.mode("overwrite").parquet(f"{good_target}/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{bad_target}/batch={batch_id}")
 
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(route).start()
+    return for_each_batch(stream, route, checkpoint, trigger)
 
 
 def start_sliding_totals(

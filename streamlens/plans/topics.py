@@ -17,7 +17,7 @@ from streamlens.plans.cars import cars
 from streamlens.schemas import CAR_COLUMNS, CAR_SCHEMA, TOPIC_RECORD_SCHEMA
 from streamlens.session import use_utc
 from streamlens.sinks.keyed import upsert_by_key
-from streamlens.sinks.tables import append_to_table, snapshot_to_table
+from streamlens.sinks.tables import append_to_table, for_each_batch, snapshot_to_table
 from streamlens.sinks.topics import read_topic_log, write_topic
 from streamlens.sources.tables import read_table
 from streamlens.sources.topics import only_topic
@@ -201,7 +201,7 @@ def start_purchase_leaderboard(
 
 
 def start_car_quarantine(
-    records: DataFrame, good_target: str, bad_target: str, checkpoint: str
+    records: DataFrame, good_target: str, bad_target: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Pass decodable car messages on and set the others aside with a reason."""
 
@@ -211,7 +211,7 @@ def start_car_quarantine(
         named.write.mode("overwrite").parquet(f"{good_target}/batch={batch_id}")
         car_rejects(decoded).write.mode("overwrite").parquet(f"{bad_target}/batch={batch_id}")
 
-    return records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(route).start()
+    return for_each_batch(records, route, checkpoint, trigger)
 
 
 def start_car_upsert(

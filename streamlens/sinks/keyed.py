@@ -1,14 +1,8 @@
-"""Keyed tables: keep the latest row per key, upserting each micro-batch.
+"""Keyed tables: the latest row per key of a stream.
 
-The table is a log of per-batch slices under ``<path>/log``. Each micro-batch
-is reduced to its latest row per key and written as slice ``batch=<id>``
-(overwritten if the batch is retried, so retries change nothing). Reading
-resolves the latest row per key with the same ``max_by`` the batches use, so
-the order of arrival never matters: the row with the greatest ordering value
-wins, even when it arrived first. Writing costs one batch, not a table
-rewrite. With ``compact_every=n`` every n-th batch also folds everything so far
-into a base ``<path>/base/upto=<id>``; readers take the newest base plus the
-log slices after it, so reads stay proportional to the keys, not the batches.
+Micro-batches are appended to a plain Parquet table, each once, and :func:`read_keyed` takes the latest row
+of each key. The order of arrival never matters: the row with the greatest ordering value wins, even when it
+arrived first.
 """
 
 from __future__ import annotations
@@ -20,39 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamlens.operators.upsert import latest_by_key
-
-
-def _stored(values: Sequence[str], order_by: Sequence[str]) -> list[str]:
-    return list(values) + [c for c in order_by if c not in values]
-
-
-def _newest_base(spark: SparkSession, path: str) -> int | None:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(f"{path}/base")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    uptos = [
-        int(s.getPath().getName().split("=", 1)[1])
-        for s in fs.listStatus(root)
-        if s.isDirectory() and s.getPath().getName().startswith("upto=")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{s.getPath()}/_SUCCESS"))
-    ]
-    return max(uptos) if uptos else None
-
-
-def _stored_rows(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
-    """Log slices (and the newest base) holding every row up to batch ``upto``."""
-    base = _newest_base(spark, path)
-    if upto is not None and base is not None and base > upto:
-        base = None
-    log = spark.read.parquet(f"{path}/log")
-    if upto is not None:
-        log = log.where(F.col("batch") <= upto)
-    if base is None:
-        return log.drop("batch")
-    newer = log.where(F.col("batch") > base).drop("batch")
-    return spark.read.parquet(f"{path}/base/upto={base}").unionByName(newer)
+from streamlens.sinks.tables import append_to_table
 
 
 def upsert_by_key(
@@ -63,28 +25,16 @@ def upsert_by_key(
     values: Sequence[str],
     checkpoint: str,
     trigger: dict | None = None,
-    compact_every: int = 0,
 ) -> StreamingQuery:
-    """Upsert each micro-batch into the keyed table at ``path``.
+    """Add the rows of each micro-batch to the keyed table at ``path``.
 
     ``order_by`` columns must be unique per key; the greatest wins, compared
     across all batches, and a NULL value on the winning row replaces an earlier
     value. Rows with a NULL key are not stored.
     """
-    stored = _stored(values, order_by)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest = latest_by_key(batch, keys, order_by, stored)
-        latest.write.mode("overwrite").parquet(f"{path}/log/batch={batch_id}")
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            folded = latest_by_key(_stored_rows(spark, path, batch_id), keys, order_by, stored)
-            folded.write.mode("overwrite").parquet(f"{path}/base/upto={batch_id}")
-
-    w = df.writeStream.option("checkpointLocation", checkpoint)
-    if trigger:
-        w = w.trigger(**trigger)
-    return w.foreachBatch(upsert).start()
+    for key in keys:
+        df = df.where(F.col(key).isNotNull())
+    return append_to_table(df.select(*dict.fromkeys([*keys, *order_by, *values])), path, checkpoint, trigger)
 
 
 def read_keyed(
@@ -95,7 +45,7 @@ def read_keyed(
     values: Sequence[str],
 ) -> DataFrame:
     """The current content of a keyed table: ``keys`` and ``values``, one row per key."""
-    return latest_by_key(_stored_rows(spark, path), keys, order_by, values)
+    return latest_by_key(spark.read.parquet(path), keys, order_by, values)
 
 
 def upsert_cassandra(

@@ -1,10 +1,7 @@
-"""Row-by-row delivery to a keyed store with an open/process/close writer.
+"""Row-by-row delivery with an open/process/close writer.
 
-Spark opens one writer per partition and micro-batch on the executors. Rows are
-written as upserts with bound parameters (never pasted into statement text),
-so names with quotes are safe, and replaying a batch rewrites the same rows.
-The store is pluggable: anything with ``connect(partition_id, epoch_id)``
-returning an object with ``upsert(rows)`` and ``close()``.
+Spark opens one writer per partition and micro-batch on the executors. Values are bound, never pasted into
+statement text, so names with quotes are safe, and a batch delivered again writes the same rows again.
 """
 
 from __future__ import annotations
@@ -17,145 +14,121 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
-class FileRowStore:
-    """A keyed store kept as files on the shared file system, one per writer.
+class RowWriter:
+    """Inserts the rows of a partition, some thousand at a time.
 
-    Each writer (one partition of one micro-batch) writes its rows to
-    ``epoch=<id>/part-<partition>.parquet``, replacing that file when a batch is
-    retried. An insert replaces the row of the same key: :meth:`read` keeps,
-    per key, the row from the latest epoch (within one partition the last row
-    written wins; between partitions of the same epoch either may).
+    Rows whose key (the first column) is NULL are rejected. Writers for a certain target define
+    ``connect``, ``insert`` and ``disconnect``.
     """
 
-    def __init__(self, path: str, columns: Sequence[str], types: Sequence):
-        self.path = path.rstrip("/")
-        if self.path.startswith("file:"):
-            self.path = "/" + self.path[len("file:"):].lstrip("/")
-        self.columns, self.types = list(columns), list(types)
+    def __init__(self, columns: Sequence[str], batch_rows: int = 5_000):
+        self.columns, self.batch_rows = list(columns), batch_rows
 
-    def connect(self, partition_id: int, epoch_id: int) -> _FileConnection:
-        return _FileConnection(self, partition_id, epoch_id)
+    def open(self, partition_id: int, epoch_id: int) -> bool:
+        self.pending: list[tuple] = []
+        self.rejected = 0
+        self.connect(partition_id, epoch_id)
+        return True
+
+    def process(self, row) -> None:
+        values = tuple(row[c] for c in self.columns)
+        if values[0] is None:
+            self.rejected += 1
+            return
+        self.pending.append(values)
+        if len(self.pending) >= self.batch_rows:
+            self.insert(self.pending)
+            self.pending = []
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Current content: one row per key."""
-        # Imported here: this module is shipped to executors by value and must
-        # not make them import the package.
-        from streamlens.operators.upsert import latest_by_key
+    def close(self, error) -> None:
+        try:
+            if error is None and self.pending:
+                self.insert(self.pending)
+        finally:
+            self.disconnect()
 
-        rows = spark.read.parquet(self.path)
-        return latest_by_key(rows, self.columns[:1], ["epoch"], self.columns[1:])
 
+class FileRowWriter(RowWriter):
+    """Writes each partition of a micro-batch to a Parquet file of its own, replaced when the batch is retried.
 
-class _FileConnection:
-    def __init__(self, store: FileRowStore, partition_id: int, epoch_id: int):
-        self.store, self.partition_id, self.epoch_id = store, partition_id, epoch_id
-        self.rows: dict = {}
+    ``types`` maps columns to their Arrow types. :func:`read_written_rows` reads the files.
+    """
 
-    def upsert(self, rows: list[tuple]) -> None:
-        for row in rows:
-            self.rows[row[0]] = row
+    def __init__(self, path: str, types: dict, batch_rows: int = 5_000):
+        super().__init__(list(types), batch_rows)
+        self.path, self.types = path, types
 
-    def close(self) -> None:
-        if not self.rows:
-            return
+    def connect(self, partition_id: int, epoch_id: int) -> None:
         import pyarrow as pa
         import pyarrow.parquet as pq
         from pyarrow import fs
 
-        cols = list(zip(*self.rows.values(), strict=True))
-        table = pa.table(
-            {
-                name: pa.array(list(values), type=t)
-                for name, values, t in zip(self.store.columns, cols, self.store.types, strict=True)
-            }
+        path = "/" + self.path[len("file:"):].lstrip("/") if self.path.startswith("file:") else self.path
+        filesystem, root = fs.FileSystem.from_uri(path)
+        filesystem.create_dir(f"{root}/epoch={epoch_id}", recursive=True)
+        self.schema = pa.schema([*self.types.items(), ("place", pa.int64())])
+        self.file = pq.ParquetWriter(
+            f"{root}/epoch={epoch_id}/part-{partition_id:05d}.parquet", self.schema, filesystem=filesystem
         )
-        filesystem, root = fs.FileSystem.from_uri(self.store.path)
-        folder = f"{root}/epoch={self.epoch_id}"
-        filesystem.create_dir(folder, recursive=True)
-        pq.write_table(table, f"{folder}/part-{self.partition_id:05d}.parquet", filesystem=filesystem)
-
+        self.written = 0
 
-class CassandraRowStore:
-    """A Cassandra table; an INSERT there replaces the row with the same primary key.
+    def insert(self, rows: list[tuple]) -> None:
+        import pyarrow as pa
 
-    Needs the ``cassandra-driver`` package on the executors.
-    """
+        places = range(self.written, self.written + len(rows))
+        self.file.write_table(pa.table([*map(list, zip(*rows, strict=True)), list(places)], schema=self.schema))
+        self.written += len(rows)
 
-    def __init__(self, hosts: Sequence[str], keyspace: str, table: str, columns: Sequence[str]):
-        self.hosts, self.keyspace, self.table = list(hosts), keyspace, table
-        self.columns = list(columns)
-
-    def connect(self, partition_id: int, epoch_id: int) -> _CassandraConnection:
-        return _CassandraConnection(self)
+    def disconnect(self) -> None:
+        self.file.close()
 
 
-class _CassandraConnection:
-    def __init__(self, store: CassandraRowStore):
-        from cassandra.cluster import Cluster
+def read_written_rows(spark: SparkSession, path: str, key: str, values: Sequence[str]) -> DataFrame:
+    """One row per key of what :class:`FileRowWriter` wrote: the last one of the latest micro-batch.
 
-        self.cluster = Cluster(store.hosts)
-        self.session = self.cluster.connect(store.keyspace)
-        cols = ", ".join(f'"{c}"' for c in store.columns)
-        marks = ", ".join("?" for _ in store.columns)
-        self.stmt = self.session.prepare(f"INSERT INTO {store.table} ({cols}) VALUES ({marks})")
-
-    def upsert(self, rows: list[tuple]) -> None:
-        for row in rows:
-            self.session.execute(self.stmt, row)
+    If several partitions of that batch hold the key, the row comes from any of them.
+    """
+    # Imported here: this module is shipped to executors by value and must not make them import the package.
+    from streamlens.operators.upsert import latest_by_key
 
-    def close(self) -> None:
-        self.cluster.shutdown()
+    return latest_by_key(spark.read.parquet(path), [key], ["epoch", "place"], values)
 
 
-class KeyedRowWriter:
-    """``ForeachWriter``-style writer: buffer a partition's rows, upsert them on close.
+class CassandraRowWriter(RowWriter):
+    """Writes to a Cassandra table; an INSERT there replaces the row with the same primary key.
 
-    Rows whose key (the first column) is NULL are rejected. A failed partition
-    is retried by Spark, and since every write is an upsert the retry leaves the
-    same content.
+    Needs the ``cassandra-driver`` package on the executors.
     """
 
-    def __init__(self, store, columns: Sequence[str], batch_rows: int = 5_000):
-        self.store, self.columns, self.batch_rows = store, list(columns), batch_rows
+    def __init__(self, hosts: Sequence[str], keyspace: str, table: str, columns: Sequence[str]):
+        super().__init__(columns)
+        self.hosts, self.keyspace, self.table = list(hosts), keyspace, table
 
-    def open(self, partition_id: int, epoch_id: int) -> bool:
-        self.conn = self.store.connect(partition_id, epoch_id)
-        self.pending: list[tuple] = []
-        self.rejected = 0
-        return True
+    def connect(self, partition_id: int, epoch_id: int) -> None:
+        from cassandra.cluster import Cluster
 
-    def process(self, row) -> None:
-        values = tuple(row[c] for c in self.columns)
-        if values[0] is None:
-            self.rejected += 1
-            return
-        self.pending.append(values)
-        if len(self.pending) >= self.batch_rows:
-            self.conn.upsert(self.pending)
-            self.pending = []
+        self.cluster = Cluster(self.hosts)
+        self.session = self.cluster.connect(self.keyspace)
+        names = ", ".join(f'"{c}"' for c in self.columns)
+        marks = ", ".join("?" for _ in self.columns)
+        self.statement = self.session.prepare(f"INSERT INTO {self.table} ({names}) VALUES ({marks})")
 
-    def close(self, error) -> None:
-        try:
-            if error is None and self.pending:
-                self.conn.upsert(self.pending)
-        finally:
-            self.conn.close()
+    def insert(self, rows: list[tuple]) -> None:
+        for row in rows:
+            self.session.execute(self.statement, row)
+
+    def disconnect(self) -> None:
+        self.cluster.shutdown()
 
 
-def write_rows(
-    df: DataFrame,
-    store,
-    columns: Sequence[str],
-    checkpoint: str,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Deliver ``columns`` of every row to ``store`` through a per-partition writer.
+def write_rows(df: DataFrame, writer: RowWriter, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Deliver every row of a stream through ``writer``, one per partition and micro-batch.
 
     The writer classes of this module are shipped with the query by value, so
     executors run them without having the package installed.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    w = df.select(*columns).writeStream.option("checkpointLocation", checkpoint)
+    w = df.select(*writer.columns).writeStream.option("checkpointLocation", checkpoint)
     if trigger:
         w = w.trigger(**trigger)
-    return w.foreach(KeyedRowWriter(store, columns)).start()
+    return w.foreach(writer).start()

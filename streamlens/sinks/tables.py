@@ -61,6 +61,14 @@ def _folder(spark: SparkSession, path: str) -> tuple:
     return folder, folder.getFileSystem(context._jsc.hadoopConfiguration())
 
 
+def for_each_batch(
+    df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None = None,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Call ``write(batch, batch_id)`` for each micro-batch; a retried one comes again with the same id."""
+    return _writer(df, checkpoint, mode, trigger).foreachBatch(write).start()
+
+
 def append_batches(
     df: DataFrame,
     path: str,
@@ -79,4 +87,4 @@ def append_batches(
         out = shape(batch, batch_id) if shape else batch
         out.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-    return _writer(df, checkpoint, mode, trigger).foreachBatch(write).start()
+    return for_each_batch(df, write, checkpoint, trigger, mode)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from streamlens.operators.windows import top_per_window
 from streamlens.plans import purchases
-from streamlens.sinks.keyed import read_keyed
+from streamlens.sinks.keyed import read_keyed, upsert_by_key
+from streamlens.sources.replay import Replay, run_in_batches
 from tests.conftest import assert_same_rows, data_dir, rows_of
 
 
@@ -31,31 +32,21 @@ def test_two_stage_top_k_equals_plain_rank(spark, k, buckets):
     assert_same_rows(rows_of(got.select(*expected.columns)), rows_of(expected))
 
 
-def test_compacted_keyed_table_reads_the_same(spark, workdir):
-    from streamlens.sinks.keyed import upsert_by_key
-    from streamlens.sources.replay import Replay, run_in_batches
-
+def test_keyed_table_keeps_latest_across_batches(spark, workdir):
     # Made-up upserts over five batches, the latest row of "a" arriving before older ones.
     rows = [("a", 1, 10, 0), ("b", 2, 11, 0), ("a", None, 30, 1), ("a", 5, 20, 2), ("c", 7, 5, 2),
-            ("b", 9, 3, 3), ("c", 8, 6, 4)]
+            ("b", 9, 3, 3), ("c", 8, 6, 4), (None, 8, 99, 4)]
     df = spark.createDataFrame(rows, "Name string, Horsepower long, rec_id long, slot int")
     replay = Replay(spark, df, "slot", f"{workdir}/in")
-    plain, folded = f"{workdir}/plain", f"{workdir}/folded"
-    queries = [
-        upsert_by_key(replay.stream().drop("slot"), plain, ["Name"], ["rec_id"], ["Horsepower"],
-                      f"{workdir}/ck1"),
-        upsert_by_key(replay.stream().drop("slot"), folded, ["Name"], ["rec_id"], ["Horsepower"],
-                      f"{workdir}/ck2", compact_every=2),
-    ]
+    query = upsert_by_key(
+        replay.stream(), f"{workdir}/table", ["Name"], ["rec_id"], ["Horsepower"], f"{workdir}/checkpoint"
+    )
     try:
-        run_in_batches(queries, [replay])
+        run_in_batches(query, [replay])
     finally:
-        for q in queries:
-            q.stop()
-    expected = [("a", None), ("b", 2), ("c", 8)]
-    assert rows_of(read_keyed(spark, plain, ["Name"], ["rec_id"], ["Horsepower"])) == expected
-    assert rows_of(read_keyed(spark, folded, ["Name"], ["rec_id"], ["Horsepower"])) == expected
-    assert len(spark.read.parquet(f"{folded}/base").select("upto").distinct().collect()) == 2
+        query.stop()
+    stored = read_keyed(spark, f"{workdir}/table", ["Name"], ["rec_id"], ["Horsepower"])
+    assert rows_of(stored) == [("a", None), ("b", 2), ("c", 8)]
 
 
 def test_command_line_lists_every_job():

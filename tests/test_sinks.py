@@ -9,11 +9,14 @@ from streamlens.plans import cars, lines
 from streamlens.schemas import CAR_COLUMNS
 from streamlens.sinks.jdbc import jdbc_batch_writer, read_jdbc
 from streamlens.sinks.keyed import read_keyed
-from streamlens.sinks.rows import FileRowStore
+from streamlens.sinks.rows import FileRowWriter, read_written_rows
 from streamlens.sources.replay import Replay, run_in_batches
 from tests.conftest import assert_same_rows, data_dir, rows_of
 
 
+CAR_TYPES = {"Name": pa.string(), "Horsepower": pa.int64()}
+
+
 def _car_rows(spark):
     # Made-up cars: an apostrophe, a NULL name, NULL horsepower, a name updated out of order.
     rows = [
@@ -75,13 +78,13 @@ def test_keyed_upsert_keeps_greatest_order_across_batches(spark, workdir):
 def test_row_writer_keeps_last_batch_per_name(spark, workdir):
     table = _car_rows(spark)
     replay = Replay(spark, table, "arrival_batch", f"{workdir}/input")
-    store = FileRowStore(f"{workdir}/store", ["Name", "Horsepower"], [pa.string(), pa.int64()])
-    q = cars.start_row_writer(replay.stream(), store, f"{workdir}/checkpoint")
+    path = f"{workdir}/table"
+    q = cars.start_row_writer(replay.stream(), FileRowWriter(path, CAR_TYPES), f"{workdir}/checkpoint")
     try:
         run_in_batches(q, [replay])
     finally:
         q.stop()
-    assert rows_of(store.read(spark)) == [("ford", None), ("plymouth 'cuda", None), ("vw", None)]
+    assert rows_of(read_written_rows(spark, path, "Name", ["Horsepower"])) == [("ford", None), ("plymouth 'cuda", None), ("vw", None)]
 
 
 def test_append_table_restart_keeps_each_line_once(spark, workdir):
@@ -123,16 +126,14 @@ def test_topic_log_restart_resends_nothing(spark, workdir):
 
 
 def test_row_writer_retry_of_a_partition_rewrites_same_content(spark, workdir):
-    from streamlens.sinks.rows import KeyedRowWriter
-
-    store = FileRowStore(f"{workdir}/store", ["Name", "Horsepower"], [pa.string(), pa.int64()])
     # Made-up rows: a name written twice and a NULL name.
     rows = [{"Name": "a", "Horsepower": 1}, {"Name": None, "Horsepower": 2}, {"Name": "a", "Horsepower": 3}]
     for _attempt in range(2):
-        writer = KeyedRowWriter(store, ["Name", "Horsepower"])
+        writer = FileRowWriter(f"{workdir}/table", CAR_TYPES, batch_rows=1)
         writer.open(0, 4)
         for r in rows:
             writer.process(r)
         writer.close(None)
     assert writer.rejected == 1
-    assert rows_of(store.read(spark)) == [("a", 3)]
+    assert spark.read.parquet(f"{workdir}/table").count() == 2
+    assert rows_of(read_written_rows(spark, f"{workdir}/table", "Name", ["Horsepower"])) == [("a", 3)]
