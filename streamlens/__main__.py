@@ -10,9 +10,11 @@ import argparse
 import inspect
 import sys
 
-from streamlens.plans import bands, cars, colors, lines, purchase_lines, purchases, sales, topics
+from streamlens.plans import (
+    bands, cars, changes, colors, feeds, guitars, lines, mileage, purchase_lines, purchases, sales, topics,
+)
 
-_MODULES = [purchases, sales, purchase_lines, lines, colors, cars, bands, topics]
+_MODULES = [purchases, changes, sales, purchase_lines, lines, colors, cars, mileage, bands, guitars, feeds, topics]
 
 
 def jobs() -> dict:

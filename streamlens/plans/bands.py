@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from streamlens.functions.json import record_to_json
+from streamlens.functions.json import json_record, record_to_json
 from streamlens.operators.joins import equi_join
 from streamlens.operators.records import conform, encode_records, parse_json_lines
 from streamlens.schemas import BAND_SCHEMA
 from streamlens.session import new_work_dir
-from streamlens.sinks.tables import append_to_table
+from streamlens.sinks.tables import append_to_table, read_snapshot, snapshot_to_table
 from streamlens.sinks.topics import publish, read_topic_log
 from streamlens.sources.files import read_json, reusable_schema
 from streamlens.sources.tables import read_table
@@ -102,6 +102,47 @@ def infer_schema(spark: SparkSession, static_json: str) -> T.StructType:
     return reusable_schema(read_json(spark, static_json))
 
 
+# ---- refreshing the band table ----
+
+_BAND_FACTS = ["name", "hometown", "year"]
+
+
+def band_updates(lines: DataFrame) -> DataFrame:
+    """The newest name, hometown and year of each band that JSON lines name, each from the last line that has it."""
+    records = lines.select("seq", json_record("value", BAND_SCHEMA).alias("band")).select("seq", "band.*")
+    newest = (F.max_by(c, F.when(F.col(c).isNotNull(), F.col("seq"))).alias(f"new_{c}") for c in _BAND_FACTS)
+    return records.where(F.col("id").isNotNull()).groupBy("id").agg(*newest)
+
+
+def refreshed_bands(band_rows: DataFrame, updates: DataFrame) -> DataFrame:
+    """The band table with what :func:`band_updates` found, and a row for each new band.
+
+    Values that no line gives stay as they are; all rows of an id are updated alike.
+    """
+    return band_rows.join(updates, "id", "full").select(
+        "id", *(F.coalesce(f"new_{c}", c).alias(c) for c in _BAND_FACTS)
+    )
+
+
+def start_band_refresh(
+    lines: DataFrame, band_rows: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Replace the refreshed band table after each micro-batch of band lines."""
+    return snapshot_to_table(
+        band_updates(lines), target, checkpoint, trigger, lambda updates: refreshed_bands(band_rows, updates)
+    )
+
+
+def band_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the band lines over the band table; returns the table as it is in the end."""
+    static = bands(spark, data_dir)
+    job = replay_job(
+        spark, read_table(spark, data_dir, "band_lines").select("seq", "arrival_batch", "value"), "arrival_batch",
+        lambda s, d: start_band_refresh(s, static, f"{d}/table", f"{d}/checkpoint"), "band-refresh",
+    )
+    return read_snapshot(spark, f"{job}/table")
+
+
 # ---- player profiles ----
 
 PROFILE_SCHEMA = (

@@ -26,19 +26,20 @@ def append_to_table(
 
 
 def snapshot_to_table(
-    df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+    df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+    shape: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Replace the snapshot under ``path`` with the full result after each micro-batch.
 
     For complete-mode aggregations, whose every batch carries the whole answer. Each
     snapshot is a folder of its own, so :func:`read_snapshot` never finds a part of
-    one. The last two of a run stay, for readers that still hold the one before.
+    one. ``shape`` can reshape the result first, for example join it to a table. The last two of a run stay, for readers that still hold the one before.
     """
     written: list[str] = []
 
     def replace(batch: DataFrame, batch_id: int) -> None:
         written.append(f"{path}/snapshot-{batch_id:012d}-{uuid.uuid4().hex[:12]}")
-        batch.write.parquet(written[-1])
+        (shape(batch) if shape else batch).write.parquet(written[-1])
         if len(written) > 2:
             old, fs = _folder(batch.sparkSession, written.pop(0))
             fs.delete(old, True)

@@ -20,7 +20,7 @@ from streamlens.sinks.tables import read_snapshot
 
 TABLES = [
     "purchases", "purchase_lines", "text_lines", "color_lines", "cars",
-    "bands", "guitar_players", "guitars", "topic_records",
+    "bands", "band_lines", "guitar_players", "guitars", "topic_records",
 ]
 
 
