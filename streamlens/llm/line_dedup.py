@@ -51,9 +51,10 @@ def _all_keys(line: Column, length: Column, edits: int, least_chars: int, long_c
 
 
 def _lines(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    lines = rows.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
-    plain = F.trim(F.regexp_replace(F.lower("line"), r"[\x20\x09-\x0D]+", " "))
-    return lines.withColumn("plain", plain).withColumn("node", F.unhex(F.md5("plain")))
+    # White space and case are levelled before lines are cut: once per text, however often later steps use a line.
+    text = F.regexp_replace(F.lower(text_col), r"[\x20\x09\x0B-\x0D]+", " ")
+    lines = rows.select(F.col(id_col).alias("id"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+    return lines.withColumn("plain", F.trim("line")).withColumn("node", F.unhex(F.md5("plain")))
 
 
 def repeated_lines(
