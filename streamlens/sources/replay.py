@@ -4,7 +4,7 @@ The table is written once, in one distributed job, as one Parquet slice per
 value of a batch column. Rows are range-partitioned by (batch value, row hash)
 first, so each task writes one or two slices and a large slice is spread over
 many tasks: the file count stays near the task count instead of tasks times
-slices. A streaming file source watches a feed folder; the
+slices. A file is read by one task, so a large slice gets a file for each core. A streaming file source watches a feed folder; the
 slices are moved into it one at a time, and after each move the running query
 processes everything available, so micro-batch k holds exactly the k-th
 smallest batch value's rows. Moving a slice is a single directory rename on
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 _SLICE = "_slice"
+_FILE_ROWS = 10_000  # at least, where a slice has several files
 
 
 class Replay:
@@ -32,7 +33,7 @@ class Replay:
         self.root = root.rstrip("/")
         self.staging = f"{self.root}/staging"
         self.feed = f"{self.root}/feed"
-        spread = df.repartitionByRange(F.col(batch_col), F.xxhash64(*df.columns))
+        spread = df.repartitionByRange(self._files(df, batch_col), F.col(batch_col), F.xxhash64(*df.columns))
         spread.withColumn(_SLICE, F.col(batch_col)).write.partitionBy(_SLICE).parquet(
             self.staging
         )
@@ -47,6 +48,12 @@ class Replay:
             df.limit(0).write.parquet(f"{self.staging}/{_SLICE}=0")
             self.slices = [0]
 
+    def _files(self, df: DataFrame, batch_col: str) -> int:
+        """How many files to write: one per core and slice, but fewer if they would be small."""
+        rows, slices = df.agg(F.count("*"), F.approx_count_distinct(batch_col)).first()
+        cores = self.spark.sparkContext.defaultParallelism
+        return max(min(slices * cores, rows // _FILE_ROWS), min(cores, slices), 1)
+
     def _list_slices(self) -> list[int]:
         values = []
         for status in self._fs.listStatus(self._path(self.staging)):

@@ -191,3 +191,11 @@ def test_running_aggregate_takes_any_aggregate(spark):
     df = spark.createDataFrame([(" 7 ",), ("x",), ("-3",), ("1.9",)], "value string")
     assert running_aggregate(df, "value", F.avg, "mean").collect()[0][0] == 5 / 3
     assert running_aggregate(df, "value", F.max, "top").collect()[0][0] == 7
+
+
+def test_large_slices_are_read_by_several_tasks(spark, workdir):
+    rows = spark.range(0, 90_000, numPartitions=1).withColumn("arrival_batch", (F.col("id") % 2).cast("int"))
+    replay = Replay(spark, rows, "arrival_batch", workdir)
+    staged = spark.read.parquet(replay.staging).withColumn("file", F.input_file_name())
+    slices = staged.groupBy("_slice").agg(F.count("*").alias("rows"), F.countDistinct("file").alias("files")).collect()
+    assert len(slices) == 2 and all(r.rows == 45_000 and r.files >= 3 for r in slices)
