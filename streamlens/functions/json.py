@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ def _col(col: Column | str) -> Column:
 _ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)\z"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 #: A member put behind a text: it is read as one only if the text is one whole JSON value.
 _END = "~end"
 
@@ -31,8 +36,11 @@ def _only_object(text: Column, names: Sequence[str] = ()) -> Column:
     found = F.from_json(
         F.concat(F.lit("["), text, F.lit(f',{{"{_END}":7}}]')), T.ArrayType(members), {"allowSingleQuotes": "false"}
     )
-    whole = (F.size(found) == 2) & F.get(found, F.lit(1))[_END].isNotNull()
-    return F.when(whole, F.get(found, F.lit(0)))
+
+    def only(parts: Column) -> Column:
+        return F.when((F.size(parts) == 2) & F.get(parts, F.lit(1))[_END].isNotNull(), F.get(parts, F.lit(0)))
+
+    return _once(found, only)
 
 
 def is_json_object(col: Column | str) -> Column:
@@ -72,8 +80,11 @@ def json_record(col: Column | str, schema: T.StructType, epoch_times: bool = Tru
     with a zone (converted to UTC) and, with ``epoch_times``, JSON numbers of epoch seconds.
     """
     found = _only_object(_col(col), [f.name for f in schema.fields])
-    # A plain struct lets the optimizer drop the fields (and checks) a query never reads.
-    return F.struct(*(_typed(found[f.name], f.dataType, epoch_times).alias(f.name) for f in schema.fields))
+
+    def fields(members: Column) -> Column:
+        return F.struct(*(_typed(members[f.name], f.dataType, epoch_times).alias(f.name) for f in schema.fields))
+
+    return _once(found, fields)
 
 
 def record_to_json(fields: Sequence[str | Column]) -> Column:

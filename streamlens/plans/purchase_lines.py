@@ -38,10 +38,13 @@ def purchase_json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase_lines(spark, data_dir).select("seq", "record.*")
 
 
-def split_purchase_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(fully parsed rows, rejected lines with a ``reason``)."""
-    reason = json_line_reason(F.col("value"), F.col("record"), PURCHASE_FIELDS)
-    tagged = parsed.withColumn("reason", reason)
+def with_reason(parsed: DataFrame) -> DataFrame:
+    """Parsed lines with the ``reason`` for setting them aside, NULL if they are complete."""
+    return parsed.withColumn("reason", json_line_reason(F.col("value"), F.col("record"), PURCHASE_FIELDS))
+
+
+def split_purchase_lines(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(fully parsed rows, rejected lines with a ``reason``) of lines that have a reason."""
     good = tagged.where(F.col("reason").isNull()).select("seq", "record.*")
     bad = tagged.where(F.col("reason").isNotNull()).select("seq", "value", "reason")
     return good, bad
@@ -49,7 +52,7 @@ def split_purchase_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def purchase_json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that do not parse completely, with 'malformed' or 'incomplete'."""
-    return split_purchase_lines(purchase_lines(spark, data_dir))[1]
+    return split_purchase_lines(with_reason(purchase_lines(spark, data_dir)))[1]
 
 
 # The window totals read only these two fields of each line.
@@ -98,9 +101,13 @@ def start_quarantine(
     """Pass fully parsed rows to one table and rejected lines to a quarantine table."""
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        good, bad = split_purchase_lines(parse_purchase_lines(batch))
-        good.write.mode("overwrite").parquet(f"{good_target}/batch={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{bad_target}/batch={batch_id}")
+        tagged = with_reason(parse_purchase_lines(batch)).persist()  # both tables need every line parsed
+        good, bad = split_purchase_lines(tagged)
+        try:
+            good.write.mode("overwrite").parquet(f"{good_target}/batch={batch_id}")
+            bad.write.mode("overwrite").parquet(f"{bad_target}/batch={batch_id}")
+        finally:
+            tagged.unpersist()
 
     return for_each_batch(stream, route, checkpoint, trigger)
 

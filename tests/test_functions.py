@@ -123,3 +123,9 @@ def test_final_line_breaks_are_not_ignored(spark):
     assert [r[0] for r in frame.select(lenient_int("value")).collect()] == [None, None, 7]
     lines = spark.createDataFrame([("7000\n,blue",), ("7000,blue",)], "value string")
     assert [r[0] is None for r in lines.select(epoch_millis_time("value")).collect()] == [True, False]
+
+
+def test_json_text_is_parsed_once_for_all_fields(spark):
+    record = json_record("value", PURCHASE_SCHEMA)
+    plan = spark.createDataFrame([("{}",)], "value string").select(record.alias("r"))
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
