@@ -14,29 +14,34 @@ from streamlens.plans.purchases import purchases
 from streamlens.sinks.tables import append_to_table
 from streamlens.streaming.run import day_number, replay_job
 
-_KEYS = ["arrival_batch", "day", "item"]
+_KEYS = ["arrival_batch", "day", "part", "item"]
+_CHANGE = ["arrival_batch", "day", "Products", "previousQuantity", "totalQuantity"]
+_PARTS = 32  # of the items of a day; each keeps its totals together
 
 
 def _added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Quantities summed within each part of the input, so a frequent item sends few rows to its state."""
     for batch in batches:
-        yield batch.groupby(_KEYS, dropna=False, as_index=False)["quantity"].sum(min_count=1)
-
-
-def _changed(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The new total of a day and item, if it is the first or another than before."""
-    before = state.get[0] if state.exists else None
-    total, latest = before, None
-    for part in parts:
-        latest = max(int(part["arrival_batch"].max()), latest or 0)
-        for quantity in part["quantity"].dropna():
-            total = (total or 0) + int(quantity)
-    if not state.exists or total != before:
-        change = pd.DataFrame({"arrival_batch": [latest], "day": [key[0]], "Products": [key[1]]})
-        change["previousQuantity"] = pd.array([before], dtype="Int64")
-        change["totalQuantity"] = pd.array([total], dtype="Int64")
-        yield change
-    state.update((total,))
+        yield batch.groupby(_KEYS, dropna=False, as_index=False)[["quantity", "filled"]].sum()
+
+
+def _changed(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The new totals of some items of a day, where they are the first or others than before."""
+    totals = dict(zip(*state.get, strict=True)) if state.exists else {}
+    added = pd.concat(batches).groupby("item", dropna=False)
+    added = added.agg({"arrival_batch": "max", "quantity": "sum", "filled": "sum"})
+    changes = []
+    for item, latest, quantity, filled in added.itertuples():
+        item = None if pd.isna(item) else item
+        before = totals.get(item)
+        total = (before or 0) + quantity if filled else before
+        if item not in totals or total != before:
+            changes.append((latest, key[0], item, before, total))
+        totals[item] = total
+    state.update((list(totals), list(totals.values())))
+    if changes:
+        changes = pd.DataFrame(changes, columns=_CHANGE, dtype=object)
+        yield changes.astype({c: "Int64" for c in _CHANGE if c != "Products"})
 
 
 def total_changes(stream: DataFrame) -> DataFrame:
@@ -45,14 +50,16 @@ def total_changes(stream: DataFrame) -> DataFrame:
     Late purchases change the total of their own day. Rows without a time are left out. ``arrival_batch`` is
     that of the micro-batch.
     """
+    quantity = F.col("quantity").cast("bigint")
     timed = stream.where(F.col("time").isNotNull()).select(
-        "arrival_batch", day_number("time").alias("day"), "item", F.col("quantity").cast("bigint")
+        "arrival_batch", day_number("time").alias("day"), F.pmod(F.xxhash64("item"), F.lit(_PARTS)).cast("int").alias("part"),
+        "item", F.coalesce(quantity, F.lit(0)).alias("quantity"), quantity.isNotNull().cast("bigint").alias("filled"),
     )
-    added = timed.mapInPandas(_added, "arrival_batch int, day int, item string, quantity bigint")
-    changes = added.groupBy("day", "item").applyInPandasWithState(
+    added = timed.mapInPandas(_added, timed.schema)
+    changes = added.groupBy("day", "part").applyInPandasWithState(
         _changed,
         "arrival_batch int, day int, Products string, previousQuantity bigint, totalQuantity bigint",
-        "total bigint", "append", GroupStateTimeout.NoTimeout,
+        "items array<string>, totals array<bigint>", "append", GroupStateTimeout.NoTimeout,
     )
     start = F.col("day").cast("bigint") * 86_400
     return changes.select(
