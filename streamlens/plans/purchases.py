@@ -15,7 +15,7 @@ from streamlens.session import use_utc
 from streamlens.sinks.tables import append_batches, append_to_table, snapshot_to_table
 from streamlens.sources.tables import read_table
 from streamlens.streaming.late_rows import start_late_rows
-from streamlens.streaming.run import one_watermark, replay_job
+from streamlens.streaming.run import one_watermark, replay_job, state_on_disk
 
 PURCHASE_COLUMNS = ["id", "time", "item", "quantity", "arrival_batch"]
 
@@ -264,7 +264,8 @@ def start_id_dedup(
     stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Append each new purchase id once; the checkpointed state remembers seen ids."""
-    return append_to_table(first_per_key(stream, "id", "arrival_batch"), target, checkpoint, trigger)
+    with state_on_disk(stream.sparkSession):
+        return append_to_table(first_per_key(stream, "id", "arrival_batch"), target, checkpoint, trigger)
 
 
 def start_purchase_ingest(

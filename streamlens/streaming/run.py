@@ -81,6 +81,33 @@ def one_watermark(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, not as objects of the executors' heaps.
+
+    For state that grows with all input ever seen. Only the changes of a micro-batch are written to the
+    checkpoint at its end, and keys aren't looked up once more just to count them. A query keeps its
+    provider for life.
+    """
+    store = "spark.sql.streaming.stateStore"
+    wanted = {
+        f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{store}.rocksdb.trackTotalNumberOfRows": "false",
+    }
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def day_number(col: str) -> F.Column:
     """Days since the epoch of a timestamp: a batch column for replaying by day."""
     return F.floor(F.unix_seconds(F.col(col)) / F.lit(86_400)).cast("int")

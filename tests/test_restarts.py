@@ -42,6 +42,23 @@ def test_known_ids_survive_a_restart(spark, workdir):
     assert_same_rows(rows_of(spark.read.parquet(f"{workdir}/table").select("id", "arrival_batch")), rows_of(expected))
 
 
+def test_known_ids_are_kept_on_disk(spark, workdir):
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    query = purchases.start_id_dedup(
+        Replay(spark, _purchases_in_four(spark), "arrival_batch", f"{workdir}/input").stream(),
+        f"{workdir}/table", f"{workdir}/checkpoint",
+    )
+    try:
+        assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+    finally:
+        query.stop()
+    _stopped_midway(
+        lambda s: purchases.start_id_dedup(s, f"{workdir}/table-2", f"{workdir}/checkpoint-2"),
+        [Replay(spark, _purchases_in_four(spark), "arrival_batch", f"{workdir}/input-2")],
+    )
+    assert any("RocksDBStateStoreProvider" in r.value for r in spark.read.text(f"{workdir}/checkpoint-2/offsets").collect())
+
+
 def test_open_windows_and_watermark_survive_a_restart(spark, workdir):
     table = _purchases_in_four(spark)
     replay = Replay(spark, table, "arrival_batch", f"{workdir}/input")
