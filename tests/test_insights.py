@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from statistics import median
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +39,16 @@ def test_suggestions_leave_out_owned_and_unknown_guitars(spark):
     assert rows_of(got) == [(1, 1, 3, 2)]
 
 
+def test_only_the_best_guitars_of_a_set_leave_its_group(monkeypatch):
+    monkeypatch.setattr(guitars, "_SCORES", 4)  # so that the sets are worked off in several parts
+    sets = pd.DataFrame({"plays": [[1], [1, 2], [9]]})
+    pairs = pd.DataFrame(
+        [(1, 2, 5), (1, 3, 2), (1, 4, 2), (2, 1, 5), (2, 4, 1), (2, 5, 1)], columns=["plays_too", "guitar", "both"]
+    )
+    got = guitars.best_of_block(sets, pairs, 2)
+    assert [tuple(r) for r in got.itertuples(index=False)] == [([1], 2, 5), ([1], 3, 2), ([1, 2], 4, 3), ([1, 2], 3, 2)]
+
+
 # ---- fields of feeds ----
 
 #: Made-up messages, some damaged, with the fields and types that count.
@@ -142,6 +153,24 @@ def test_changes_of_totals_match_sql_after_a_restart(spark, workdir):
     assert_same_rows(rows_of(result_table(spark, f"{workdir}/table")), sql_rows(con, changes.DAILY_TOTAL_CHANGES_SQL))
 
 
+def test_totals_of_many_items_share_their_state(spark, workdir):
+    # Made-up purchases: 5,000 items of one day, of which the second batch changes every other one.
+    rows = spark.range(10_000).selectExpr(
+        "CAST(id AS string) AS id", "timestamp'2025-03-01 10:00:00' AS time", "concat('item ', id % 5000) AS item",
+        "CAST(IF(id >= 5000, id % 2, 3) AS int) AS quantity", "CAST(id >= 5000 AS int) AS arrival_batch",
+    )
+    replay = Replay(spark, rows, "arrival_batch", f"{workdir}/input")
+    query = changes.start_total_changes(replay.stream(), f"{workdir}/table", f"{workdir}/checkpoint")
+    try:
+        run_in_batches(query, [replay])
+        kept = sum(op["numRowsTotal"] for op in query.lastProgress["stateOperators"])
+    finally:
+        query.stop()
+    got = result_table(spark, f"{workdir}/table").groupBy("arrival_batch", "previousQuantity", "totalQuantity").count()
+    assert rows_of(got) == [(0, None, 3, 5000), (1, 3, 4, 2500)]
+    assert kept <= 32
+
+
 def test_no_purchases_change_nothing(spark, workdir):
     spark.read.parquet(f"{data_dir('odd')}/purchases.parquet").limit(0).write.parquet(f"{workdir}/purchases.parquet")
     assert changes.daily_total_changes(spark, workdir).collect() == []
