@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_AT_ONCE = 500  # texts whose results are in memory together; they can be as long as the texts
+
 
 def text_columns(
     rows: DataFrame, id_col: str, text_col: str, schema: str, start: Callable[[], Callable[[str | None], tuple]]
@@ -24,6 +26,7 @@ def text_columns(
     def columns(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         made = start()
         for texts in batches:
-            yield pd.DataFrame.from_records([made(t) for t in texts], columns=names)
+            for k in range(0, len(texts), _AT_ONCE):
+                yield pd.DataFrame.from_records([made(t) for t in texts[k : k + _AT_ONCE]], columns=names)
 
     return rows.select(F.col(id_col), columns(F.col(text_col)).alias("made")).select(id_col, "made.*")

@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from streamlens.llm import text_columns as text_columns_module
 from streamlens.llm.bpe import WordEndBpe, bpe_round_trip
 from streamlens.llm.chat import chat_digests, format_chats
 from streamlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
@@ -386,3 +387,10 @@ def test_reserved_rights_are_no_licence_beside_others(spark):
     unknown = "Copyright (c) 2020 The Authors. All rights reserved.\n\nThis file is licensed on terms to be agreed."
     rows = spark.createDataFrame([(1, known), (2, unknown)], "doc_id long, text string")
     assert {r.doc_id: r.licenses for r in license_scan(rows).collect()} == {1: ["MIT"], 2: []}
+
+
+def test_results_of_many_texts_stay_with_their_rows(spark):
+    rows = spark.range(1200, numPartitions=1).selectExpr("id", "repeat('x', CAST(id AS int)) AS text")
+    assert text_columns_module._AT_ONCE < 1200  # so they come in several pieces
+    got = text_columns_module.text_columns(rows, "id", "text", "n long", lambda: lambda text: (len(text),))
+    assert got.where("n = id").count() == 1200
