@@ -20,14 +20,51 @@ from pyspark.sql import functions as F
 
 from streamlens.llm.storing import stored
 
+_MOST_BITS = 26  # 64 million marks, at most about 70 MB when sent to a task
+
+
+def levelled(text: Column, space: str = r"\x20\x09-\x0D") -> Column:
+    """A text in lower case, with one space for each run of the characters ``space``."""
+    # A single space is no match: most are single, and to replace them takes longer than all the rest.
+    return F.regexp_replace(F.lower(text), rf"[{space}](?:[{space}]+|(?<!\x20))", " ")
+
+
+def text_node(text: Column) -> Column:
+    """The node of a text that isn't missing: its digest.
+
+    It is declared as never missing. Otherwise a join on it would first look for missing ones, which
+    does the work on the text twice.
+    """
+    return F.coalesce(F.unhex(F.md5(text)), F.lit(b""))
+
+
+def likely_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, and a few others.
+
+    Before a join this spares moving most rows that have no partner. Every task gets a mark for each hash
+    of a wanted key; there are 16 or more places for each key, up to a limit, beyond which more
+    of the other rows stay.
+    """
+    places = 1 << min(max((16 * wanted.count()).bit_length(), 6), _MOST_BITS)
+
+    def marked(table: DataFrame) -> DataFrame:
+        place = F.xxhash64(key).bitwiseAND(F.lit(places - 1))
+        return table.withColumn("place", place).withColumns(
+            {"word": F.shiftright("place", 6), "place": F.col("place").bitwiseAND(F.lit(63)).cast("int")}
+        )
+
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place"))
+    marks = marked(wanted.select(key)).groupBy("word").agg(F.bit_or(mark).alias("marks"))
+    return marked(rows).join(F.broadcast(marks), "word").filter(F.getbit("marks", "place") == 1).select(*rows.columns)
+
 
 def crowded_buckets(entries: DataFrame) -> DataFrame:
     """The (bucket, node) entries whose bucket holds two nodes or more, written to the work folder."""
     short = entries.select("bucket", F.xxhash64("node").alias("node"))
     ends = short.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b"))
-    # Written first: if they are few, they are sent to the entries instead of moving all of these.
     crowded = stored(ends.filter("a != b").select("bucket"), "buckets")
-    return stored(entries.join(crowded, "bucket").select("bucket", "node").distinct(), "crowded")
+    found = likely_in(entries, crowded, "bucket").join(crowded, "bucket")
+    return stored(found.select("bucket", "node").distinct(), "crowded")
 
 
 def candidate_pairs(members: DataFrame, leaders: DataFrame, *also: Column) -> DataFrame:

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.llm.links import blocks, candidate_pairs, crowded_buckets, link_groups
+from streamlens.llm.links import blocks, candidate_pairs, crowded_buckets, levelled, likely_in, link_groups, text_node
 from streamlens.llm.storing import stored
 
 WINDOW, SKETCHES, TAKEN = 5, 32, 6
@@ -131,7 +131,7 @@ def block_links(rows: pd.DataFrame, near: float) -> pd.DataFrame:
 
 
 def _plain(text: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+", " "))
+    return F.trim(levelled(F.coalesce(text, F.lit(""))))
 
 
 def near_duplicates(
@@ -152,13 +152,13 @@ def near_duplicates(
         return texts.map(lambda t: sketches(t.split(" ")))
 
     plain = rows.select(F.col(id_col).alias("id"), _plain(F.col(text_col)).alias("plain")).withColumn(
-        "node", F.unhex(F.md5("plain"))
+        "node", text_node(F.col("plain"))
     )
     signed = stored(plain.select("id", "node", sketch("plain").alias("sketches")), "sketches")
     texts = signed.groupBy("node").agg(F.first("sketches").alias("sketches"))
     entries = crowded_buckets(texts.select("node", F.explode("sketches").alias("bucket")))
-    nodes = stored(entries.select("node").distinct(), "nodes")  # so their size is known before texts are moved
-    needed = plain.select("node", "plain").join(nodes, "node")
+    nodes = stored(entries.select("node").distinct(), "nodes")
+    needed = likely_in(plain.select("node", "plain"), nodes, "node").join(nodes, "node")
     needed = stored(needed.groupBy("node").agg(F.min("plain").alias("plain")), "candidates")
 
     @F.pandas_udf("double")

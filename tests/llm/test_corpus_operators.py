@@ -19,6 +19,7 @@ from streamlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from streamlens.llm.language_id import identify_languages, keep_languages
 from streamlens.llm.licenses import license_scan
 from streamlens.llm.line_dedup import repeated_lines
+from streamlens.llm.links import levelled, likely_in, text_node
 from streamlens.llm.mixing import mix_documents, source_mix
 from streamlens.llm.near_dedup import block_links, distance, drop_near_duplicates, near_duplicates
 from streamlens.llm.quality import quality_rules, repeated_words
@@ -170,6 +171,20 @@ def test_near_copies_of_odd_rows(docs):
     assert near_duplicates(docs.limit(0)).count() == drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_few_rows_without_a_partner_are_moved_to_a_join(spark):
+    rows = spark.range(20_000).select("id", text_node(F.col("id").cast("string")).alias("node"))
+    wanted = rows.filter("id % 100 = 0").select("node")
+    found = {r.id for r in likely_in(rows, wanted, "node").collect()}
+    assert found.issuperset(range(0, 20_000, 100)) and len(found) < 2_000
+    assert likely_in(rows, wanted.limit(0), "node").isEmpty()
+
+
+def test_white_space_is_levelled(spark):
+    texts = ["a b", "A  b", " a", "a \t", "\t", "a\tb \t c\n \n\x0b", "é\x0c\x0c b ", " ", ""]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", levelled(F.col("text")))
+    assert all(plain == re.sub(r"[\x20\x09-\x0D]+", " ", text.lower()) for text, plain in found.collect())
+
+
 def test_repeated_lines_match_all_pairs(spark):
     def apart(a, b):
         row = list(range(len(b) + 1))
