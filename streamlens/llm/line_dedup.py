@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.llm.links import candidate_pairs, crowded_buckets, link_groups
+from streamlens.llm.links import candidate_pairs, crowded_buckets, levelled, likely_in, link_groups, text_node
 from streamlens.llm.storing import stored
 
 
@@ -52,9 +52,9 @@ def _all_keys(line: Column, length: Column, edits: int, least_chars: int, long_c
 
 def _lines(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
     # White space and case are levelled before lines are cut: once per text, however often later steps use a line.
-    text = F.regexp_replace(F.lower(text_col), r"[\x20\x09\x0B-\x0D]+", " ")
+    text = levelled(F.col(text_col), r"\x20\x09\x0B-\x0D")
     lines = rows.select(F.col(id_col).alias("id"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    return lines.withColumn("plain", F.trim("line")).withColumn("node", F.unhex(F.md5("plain")))
+    return lines.withColumn("plain", F.trim("line")).withColumn("node", text_node(F.col("plain")))
 
 
 def repeated_lines(
@@ -77,8 +77,8 @@ def repeated_lines(
     measured = whole.withColumn("length", F.length("plain"))
     lines = stored(measured.select("id", "line_no", "node", (F.col("length") == 0).alias("blank"), keys.alias("keys")), "lines")
     entries = crowded_buckets(lines.select("node", F.explode("keys").alias("bucket")))
-    nodes = stored(entries.select("node").distinct(), "nodes")  # so their size is known before texts are moved
-    texts = whole.select("node", "plain").join(nodes, "node")
+    nodes = stored(entries.select("node").distinct(), "nodes")
+    texts = likely_in(whole.select("node", "plain"), nodes, "node").join(nodes, "node")
     texts = stored(texts.groupBy("node").agg(F.min("plain").alias("plain")), "candidates")
 
     scale = max(edits, 1)
