@@ -10,6 +10,9 @@ distance within a band. Only Spark expressions are used.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,11 +53,21 @@ def _all_keys(line: Column, length: Column, edits: int, least_chars: int, long_c
     )
 
 
+def _plain(line: Column) -> Column:
+    """A line in lower case, with single spaces and none around it."""
+    # Most lines have single spaces only. To see that takes far less time than the pattern that levels the others.
+    uneven = reduce(or_, (F.contains(line, F.lit(space)) for space in ("  ", "\t", "\x0b", "\x0c", "\r")))
+    return F.trim(F.when(uneven, levelled(line, r"\x20\x09\x0B-\x0D")).otherwise(F.lower(line)))
+
+
 def _lines(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    # White space and case are levelled before lines are cut: once per text, however often later steps use a line.
-    text = levelled(F.col(text_col), r"\x20\x09\x0B-\x0D")
-    lines = rows.select(F.col(id_col).alias("id"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    return lines.withColumn("plain", F.trim("line")).withColumn("node", text_node(F.col("plain")))
+    """Every line as it stands, with its hash."""
+    lines = F.posexplode(F.split(F.col(text_col), "\n")).alias("line_no", "line")
+    return rows.select(F.col(id_col).alias("id"), lines).withColumn("written", F.xxhash64("line"))
+
+
+def _with_plain(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("plain", _plain(F.col("line"))).withColumn("node", text_node(F.col("plain")))
 
 
 def repeated_lines(
@@ -73,12 +86,19 @@ def repeated_lines(
     id come last; rows equal in id and line number are kept together.
     """
     whole = _lines(rows, id_col, text_col)
-    keys = _all_keys(F.col("plain"), F.col("length"), edits, least_chars, long_chars)
-    measured = whole.withColumn("length", F.length("plain"))
-    lines = stored(measured.select("id", "line_no", "node", (F.col("length") == 0).alias("blank"), keys.alias("keys")), "lines")
+    measured = _with_plain(whole).withColumns({"length": F.length("plain"), "bytes": F.col("plain").cast("binary")})
+    by_char, by_byte = (
+        _all_keys(F.col(x), F.col("length"), edits, least_chars, long_chars) for x in ("plain", "bytes")
+    )
+    # Both give the same keys if each character is one byte, but bytes are cut without walking through the line.
+    keys = F.when(F.octet_length("bytes") == F.col("length"), by_byte).otherwise(by_char)
+    blank = (F.col("length") == 0).alias("blank")
+    lines = stored(measured.select("id", "line_no", "written", "node", blank, keys.alias("keys")), "lines")
     entries = crowded_buckets(lines.select("node", F.explode("keys").alias("bucket")))
     nodes = stored(entries.select("node").distinct(), "nodes")
-    texts = likely_in(whole.select("node", "plain"), nodes, "node").join(nodes, "node")
+    # The candidates are found again by the hash of what is written, so that only they are levelled a second time.
+    written = stored(likely_in(lines.select("node", "written"), nodes, "node").select("written").distinct(), "written")
+    texts = _with_plain(likely_in(whole.select("line", "written"), written, "written")).join(nodes, "node")
     texts = stored(texts.groupBy("node").agg(F.min("plain").alias("plain")), "candidates")
 
     scale = max(edits, 1)

@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from streamlens.llm import line_dedup, near_dedup
 from streamlens.llm import text_columns as text_columns_module
 from streamlens.llm.bpe import WordEndBpe, bpe_round_trip
 from streamlens.llm.chat import chat_digests, format_chats
@@ -171,6 +172,20 @@ def test_near_copies_of_odd_rows(docs):
     assert near_duplicates(docs.limit(0)).count() == drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_two_texts_are_compared_once(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+
+    def counted(a, b, most):
+        compared.add(1)
+        return distance(a, b, most)
+
+    monkeypatch.setattr(near_dedup, "distance", counted)
+    texts = [(1, prose(1, 60)), (2, prose(1, 60) + " more"), (3, prose(2, 60))]
+    found = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {1: 1, 2: 1, 3: 3}
+    assert compared.value == 1
+
+
 def test_few_rows_without_a_partner_are_moved_to_a_join(spark):
     rows = spark.range(20_000).select("id", text_node(F.col("id").cast("string")).alias("node"))
     wanted = rows.filter("id % 100 = 0").select("node")
@@ -219,6 +234,28 @@ def test_repeated_lines_match_all_pairs(spark):
         assert got == dict(enumerate(group))
 
 
+def test_repeated_lines_differ_in_white_space_and_case(spark):
+    texts = ["ΛΟΓΟΣ\n a  b\n\x0b\x0cc\r", "λογος\nA\tB \nC", "\t \r\nA B\n c"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.line_no): (r.first_id, r.first_line) for r in repeated_lines(rows).collect()}
+    assert found == {(k, n): (0 if n or k < 2 else 2, n) for k in range(3) for n in range(3)}
+
+
+@pytest.mark.parametrize("words", [5, 9, 40])
+def test_repeated_lines_differ_in_an_accent(spark, words):
+    line = prose(words, words)
+    texts = [line[:k] + x + line[k + 1 :] for k in (0, len(line) // 2, len(line) - 1) for x in "eé"]
+    rows = spark.createDataFrame([(k // 2, "\n".join(texts[k : k + 2])) for k in (0, 2, 4)], "doc_id long, text string")
+    found = repeated_lines(rows).collect()
+    assert len(found) == 6 and all(r.first_line == 0 for r in found)
+
+
+def test_only_lines_of_uneven_white_space_are_levelled(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "levelled", lambda *_: F.raise_error(F.lit("levelled")).cast("string"))
+    rows = spark.createDataFrame([(1, prose(1, 9) + "\n" + prose(1, 9).upper() + " ")], "doc_id long, text string")
+    assert [r.first_line for r in repeated_lines(rows).collect()] == [0, 0]
+
+
 @pytest.mark.skipif(not VOCABULARIES, reason="needs the tokenizer files")
 def test_encoding_matches_the_library(docs):
     from tokenizers import Tokenizer
