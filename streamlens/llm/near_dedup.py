@@ -172,6 +172,9 @@ def near_duplicates(
                 found.append(distance(words, other.split(" "), 2 * near))
             yield pd.Series(found, dtype="float64")
 
+    # Spark would work out a deterministic function once more for the filter on its result.
+    apart = apart.asNondeterministic()
+
     def compare(members: DataFrame, leaders: DataFrame) -> DataFrame:
         pairs = candidate_pairs(members, leaders)
         pairs = stored(pairs.select("bucket", F.col("node_a").alias("a"), F.col("node").alias("b")), "pairs")
